@@ -3,7 +3,6 @@
 Spark's casts alone are too forgiving for validation: they accept padding, `1d`, `0x1p3` and `2025-1`.
 """
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -47,10 +46,15 @@ def parse_day_first_time(text: Column) -> Column:
 
 
 def parse_word(text: Column, meanings: Mapping[str, object]) -> Column:
-    """The meaning of one of the given words, written in any case."""
-    return F.coalesce(
-        *(F.when(matches(text, "(?iu)" + re.escape(word)), F.lit(meaning)) for word, meaning in meanings.items())
-    )
+    """The meaning of one of the given words, written in any case.
+
+    The usual, capitalised spelling is looked up as it is. Only other text has its letters folded first.
+    """
+    spellings = {spell(word): meaning for spell in (str.capitalize, str.lower) for word, meaning in meanings.items()}
+    known = F.create_map(*(F.lit(part) for entry in spellings.items() for part in entry))
+    letters = "".join(sorted(set("".join(meanings).lower())))
+    folded = F.translate(text, letters.upper(), letters)
+    return F.coalesce(F.try_element_at(known, text), F.try_element_at(known, folded))
 
 
 def parse_boolean(text: Column) -> Column:

@@ -16,17 +16,18 @@ def from_market_time(local: Column) -> Column:
     return F.convert_timezone(F.lit(MARKET_ZONE), F.lit("UTC"), local)
 
 
-def clock_change_problem(local: Column) -> Column:
+def clock_change_problem(local: Column, utc: Column) -> Column:
     """'skipped' for a time the market's clock never showed, 'ambiguous' for one it showed twice, else null.
 
-    Spark resolves both silently with the offset from before the change. A skipped time then does not convert
-    back, and an ambiguous one also converts back under the offset of the day after.
+    `utc` is `from_market_time(local)`, which silently resolves both with the offset from before the change. A skipped
+    time then does not convert back, and an ambiguous one also converts back under the offset of the day after.
+    Conversions are costly, so times with no change in the day ahead are let through after one.
     """
     day = F.expr("INTERVAL 1 DAY")
-    first = from_market_time(local)
-    second = from_market_time(local + day) - day
-    return F.when(to_market_time(first) != local, "skipped").when(
-        (second != first) & (to_market_time(second) == local), "ambiguous"
+    return (
+        F.when(to_market_time(utc + day) == local + day, None)
+        .when(to_market_time(utc) != local, "skipped")
+        .when(to_market_time(from_market_time(local + day) - day) == local, "ambiguous")
     )
 
 

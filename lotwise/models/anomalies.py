@@ -7,7 +7,7 @@ scale, that of standard deviations of a normal distribution.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.money import is_positive_finite
+from lotwise.functions.money import is_positive_finite, sum_where
 from lotwise.functions.parsing import first_true
 from lotwise.functions.times import month_start, to_market_time
 from lotwise.models.market_state import with_state_before_submission
@@ -16,7 +16,8 @@ from lotwise.schemas import POSITION
 
 _SHOWN = ("row_id", *POSITION, "submission_time", "price", "quantity")
 _HOURS = 24
-_QUANTILE_ACCURACY = 500
+# Logarithms are counted in bins of this width, about 2%, which bounds the values that one group can have.
+_BIN_WIDTH = 0.02
 # The quartiles of a normal distribution are this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
 
@@ -70,25 +71,34 @@ def _with_habits(orders: DataFrame, quotes: DataFrame) -> DataFrame:
         month_start(F.col("submission_time")).alias("month"),
         F.hour(to_market_time(F.col("submission_time"))).alias("hour"),
     )
-    per_hour = F.array(*(F.count_if(F.col("hour") == hour) for hour in range(_HOURS)))
-    size_and_hours = F.struct(_quartiles("log_value"), per_hour.alias("per_hour"), F.count("*").alias("orders"))
     rows = with_state_before_submission(described, quotes)
-    for name, keys, summary in (
-        ("going_rate", ["instrument", "month"], F.struct(_quartiles("log_price"))),
-        ("of_instrument", ["instrument"], size_and_hours),
-        ("of_account", ["account_id"], size_and_hours),
+    for name, keys, value, by_hour in (
+        ("going_rate", ["instrument", "month"], "log_price", False),
+        ("of_instrument", ["instrument"], "log_value", True),
+        ("of_account", ["account_id"], "log_value", True),
     ):
-        rows = salted_join(rows, described.groupBy(*keys).agg(summary.alias(name)), keys, ["row_id"], "left")
+        habit = _habit(described, keys, value, by_hour).withColumnRenamed("habit", name)
+        rows = salted_join(rows, habit, keys, ["row_id"], "left")
     return rows
 
 
-def _quartiles(name: str) -> Column:
-    quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
-    return F.when(F.count(name) >= _MIN_HABIT, quartiles).alias(name)
+def _habit(described: DataFrame, keys: list[str], value: str, by_hour: bool) -> DataFrame:
+    """Per key, the `quartiles` of a value and the number of `orders`, if wanted also `per_hour` of the day."""
+    cell = [(F.rint(F.col(value) / _BIN_WIDTH) * _BIN_WIDTH).alias("bin"), *(["hour"] if by_hour else [])]
+    enough = sum_where(F.isnotnull("bin"), F.col("orders")) >= _MIN_HABIT
+    figures = [
+        F.when(enough, F.percentile("bin", [0.25, 0.5, 0.75], F.col("orders"))).alias("quartiles"),
+        F.sum("orders").alias("orders"),
+    ]
+    if by_hour:
+        per_hour = (sum_where(F.col("hour") == hour, F.col("orders")) for hour in range(_HOURS))
+        figures.append(F.array(*per_hour).alias("per_hour"))
+    histogram = described.groupBy(*keys, *cell).agg(F.count("*").alias("orders"))
+    return histogram.groupBy(*keys).agg(F.struct(*figures).alias("habit"))
 
 
 def _departure(name: str, summary: Column, least_spread: float) -> Column:
-    low, median, high = (summary[name][index] for index in range(3))
+    low, median, high = (summary["quartiles"][index] for index in range(3))
     return F.abs(F.col(name) - median) / F.greatest((high - low) / _QUARTILE_SPAN, F.lit(least_spread))
 
 

@@ -86,7 +86,7 @@ def quote_quality_audit(quotes: DataFrame) -> DataFrame:
 
 
 def limit_price_check(orders: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Judge every priced fill against the range and volume that its instrument traded on that market day."""
+    """Check every priced fill against the range and volume that its instrument traded on that market day."""
     price, low, high, volume = F.col("price"), F.col("min_price"), F.col("max_price"), F.col("volume")
     verdicts = {
         "no_quote": F.isnull("closing_price"),

@@ -75,10 +75,9 @@ def check_orders(raw: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
         parse_day_first_time(F.col("order_date")).alias("local_time"),
         is_empty(F.col("price_limit")).alias("unpriced"),
     )
-    local_time = F.col("local_time")
-    timed = parsed.withColumn(
-        "time_problem", F.when(local_time.isNull(), "unreadable").otherwise(clock_change_problem(local_time))
-    )
+    local, utc = F.col("local_time"), F.col("utc_time")
+    time_problem = F.when(local.isNull(), "unreadable").otherwise(clock_change_problem(local, utc))
+    timed = parsed.withColumn("utc_time", from_market_time(local)).withColumn("time_problem", time_problem)
     failed = {
         "type": F.isnull("order_type"),
         "side": F.isnull("order_side"),
@@ -92,7 +91,7 @@ def check_orders(raw: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     checked = timed.withColumns(
         {
             "commission": F.when(traded_value().isNotNull(), tariff.commission(traded_value())),
-            "submission_time": F.when(F.isnull("time_problem"), from_market_time(local_time)),
+            "submission_time": F.when(F.isnull("time_problem"), utc),
             "first_error": first_true(failed),
             "errors": F.concat_ws(",", *(F.when(condition, name) for name, condition in failed.items())),
         }

@@ -1,9 +1,8 @@
 """Sums over an account's positions for every step of a timeline, such as its value on every session.
 
 Joining each position to each day's price would shuffle one row per position and day, twice. Instead an instrument's
-series is packed into arrays of consecutive steps. Positions are joined to those blocks and unpacked only in the
-task that sums them, so a position and day costs eight shuffled bytes. The block number is part of both shuffle
-keys, which also spreads a hot instrument and a hot account.
+series is packed into blocks of consecutive steps, and a whole block is joined, shuffled and summed as one row. The
+block is part of both shuffle keys, which also spreads a hot instrument and a hot account.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lotwise.schemas import POSITION
 
-_BLOCK_STEPS = 64
+# Three aggregates per step must stay below the hundred fields for which Spark still generates code.
+BLOCK_STEPS = 24
 
 
 def whole_paths(points: DataFrame) -> DataFrame:
@@ -29,37 +29,31 @@ def whole_paths(points: DataFrame) -> DataFrame:
 
 
 def sum_along_paths(spells: DataFrame, paths: DataFrame) -> DataFrame:
-    """Per `account_id` and `step`: the `positions` held, how many are `valued`, and their weighted `total`.
+    """One row per `account_id` and block of steps from `block_start`, with three arrays of one entry per step.
 
-    A spell says that an account holds an `instrument` with a `weight` from `first_step` to `last_step`.
+    A spell says that an account holds an `instrument` with a `weight` from `first_step` to `last_step`. `held`
+    counts the spells of a step, `valued` those whose path has a value there, and `totals` is the weighted sum of
+    these values, null without any.
     """
-    block_start = F.col("block") * _BLOCK_STEPS
-    blocks = paths.withColumn("block", _each_block(F.lit(0), F.size("path") - 1)).select(
-        "instrument", "block", F.slice("path", block_start + 1, _BLOCK_STEPS).alias("values")
+
+    def per_step(aggregate: str) -> Column:
+        steps = ({"within": f"low <= {i} AND high >= {i}", "value": f"get(part, {i})"} for i in range(BLOCK_STEPS))
+        return F.expr(f"array({', '.join(aggregate.format(**step) for step in steps)})")
+
+    block_start = F.col("block_start")
+    parts = _with_blocks(paths, F.lit(0), F.size("path") - 1).select(
+        "instrument", block_start, F.slice("path", block_start + 1, BLOCK_STEPS).alias("part")
     )
-    start = F.greatest("first_step", block_start)
-    length = F.least("last_step", block_start + _BLOCK_STEPS - 1) - start + 1
     return (
-        spells.withColumn("block", _each_block(F.col("first_step"), F.col("last_step")))
-        .join(blocks, ["instrument", "block"], "left")
-        .select(
-            "account_id",
-            "block",
-            "weight",
-            start.alias("start"),
-            length.alias("length"),
-            F.slice("values", start - block_start + 1, length).alias("values"),
-        )
-        .repartition("account_id", "block")
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
-        .withColumn("value", F.get("values", F.col("offset")))
-        .groupBy("account_id", "block", (F.col("start") + F.col("offset")).alias("step"))
+        _with_blocks(spells, F.col("first_step"), F.col("last_step"))
+        .withColumns({"low": F.col("first_step") - block_start, "high": F.col("last_step") - block_start})
+        .join(parts, ["instrument", "block_start"], "left")
+        .groupBy("account_id", block_start)
         .agg(
-            F.count("*").alias("positions"),
-            F.count("value").alias("valued"),
-            F.coalesce(F.sum(F.col("weight") * F.col("value")), F.lit(0.0)).alias("total"),
+            per_step("count_if({within})").alias("held"),
+            per_step("count(if({within}, {value}, NULL))").alias("valued"),
+            per_step("sum(if({within}, weight * {value}, NULL))").alias("totals"),
         )
-        .drop("block")
     )
 
 
@@ -80,5 +74,11 @@ def value_by_step(trades: DataFrame, closes: DataFrame, steps: int) -> DataFrame
     return sum_along_paths(spells, whole_paths(prices))
 
 
-def _each_block(first_step: Column, last_step: Column) -> Column:
-    return F.explode(F.sequence(*(F.floor(step / _BLOCK_STEPS).cast("int") for step in (first_step, last_step))))
+def start_of_block(step: Column) -> Column:
+    """The first step of the block that holds `step`."""
+    return step - F.pmod(step, F.lit(BLOCK_STEPS))
+
+
+def _with_blocks(rows: DataFrame, first_step: Column, last_step: Column) -> DataFrame:
+    starts = F.sequence(start_of_block(first_step), last_step, F.lit(BLOCK_STEPS))
+    return rows.withColumn("block_start", F.explode(starts))

@@ -14,7 +14,7 @@ from lotwise.functions.money import sum_where
 from lotwise.functions.times import month_start
 from lotwise.operators.fills import fills, is_buy, is_sell, priced_fills, share_change, submission_day, traded_value
 from lotwise.operators.holdings import valued_positions, with_instrument_facts
-from lotwise.operators.paths import sum_along_paths, value_by_step, whole_paths
+from lotwise.operators.paths import BLOCK_STEPS, start_of_block, sum_along_paths, value_by_step, whole_paths
 from lotwise.operators.quotes import daily_closes, daily_returns, usable_quotes
 from lotwise.operators.sessions import Calendar
 from lotwise.schemas import POSITION
@@ -34,13 +34,18 @@ def daily_portfolio_value(orders: DataFrame, quotes: DataFrame) -> DataFrame:
         .agg(F.sum(share_change()).alias("shares"))
     )
     closes = calendar.with_session_no(daily_closes(quotes)).withColumnRenamed("session_no", "step")
-    values = value_by_step(trades, closes, calendar.length).withColumnRenamed("step", "session_no")
+    values = (
+        value_by_step(trades, closes, calendar.length)
+        .select("*", F.posexplode("held").alias("offset", "positions"))
+        .where(F.col("positions") > 0)
+        .withColumn("session_no", F.col("block_start") + F.col("offset"))
+    )
     return calendar.with_session_date(values).select(
         "account_id",
         "session_date",
         "positions",
-        (F.col("positions") - F.col("valued")).alias("unpriced_positions"),
-        F.col("total").alias("market_value"),
+        (F.col("positions") - F.get("valued", "offset")).alias("unpriced_positions"),
+        _or_zero(F.get("totals", "offset")).alias("market_value"),
     )
 
 
@@ -50,22 +55,28 @@ def time_weighted_return(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     Purchases count from the start of their day and sales until its end.
     """
     book = _measurable_book(orders, quotes)
-    values = value_by_step(book.trades, book.closes, book.days).select("account_id", "step", "total")
-    payments = book.trades.groupBy("account_id", "step").agg(*_totals("paid_in", "paid_out"))
-    # A day without a row ends with no value, and so does the row before it.
-    value_before = F.lag("total", 1, 0.0).over(Window.partitionBy("account_id").orderBy("step"))
+    block_start, offset, step = F.col("block_start"), F.col("offset"), F.col("step")
+    payments = (
+        book.trades.groupBy("account_id", step)
+        .agg(F.struct(*_totals("paid_in", "paid_out")).alias("paid"))
+        .groupBy("account_id", start_of_block(step).alias("block_start"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(step, "paid"))).alias("payments"))
+    )
+    # An account's blocks have a gap only after one that ends without holdings, so the row before is always right.
+    carried = F.lag(F.get("totals", BLOCK_STEPS - 1)).over(Window.partitionBy("account_id").orderBy(block_start))
+    value_before = F.when(offset == 0, F.col("carried")).otherwise(F.get("totals", offset - 1))
     return (
-        values.unionByName(payments, allowMissingColumns=True)
-        .repartition("account_id")
-        .groupBy("account_id", "step")
-        .agg(*_totals("total", "paid_in", "paid_out"))
-        .withColumn("invested", value_before + F.col("paid_in"))
-        .where(F.col("invested") > 0)
-        .groupBy("account_id", month_start(F.date_add(F.lit(book.first_day), F.col("step"))).alias("month"))
-        .agg(
-            F.count("*").alias("invested_days"),
-            F.product((F.col("total") + F.col("paid_out")) / F.col("invested")).alias("growth"),
-        )
+        value_by_step(book.trades, book.closes, book.days)
+        .join(payments, ["account_id", "block_start"], "full")
+        .withColumn("carried", carried)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_STEPS - 1))))
+        .withColumn("step", block_start + offset)
+        .withColumn("paid", F.try_element_at("payments", step))
+        .withColumn("invested", _or_zero(value_before) + _or_zero(F.col("paid.paid_in")))
+        .withColumn("returned", _or_zero(F.get("totals", offset)) + _or_zero(F.col("paid.paid_out")))
+        .where((F.col("invested") > 0) & (step < book.days))
+        .groupBy("account_id", month_start(F.date_add(F.lit(book.first_day), step)).alias("month"))
+        .agg(F.count("*").alias("invested_days"), F.product(F.col("returned") / F.col("invested")).alias("growth"))
     )
 
 
@@ -113,8 +124,12 @@ def portfolio_value_at_risk(orders: DataFrame, quotes: DataFrame, tail_percent:
     gains = sum_along_paths(spells, whole_paths(calendar.as_points(returns, "daily_return")))
 
     tail_days = max(1, math.ceil(calendar.length * tail_percent / 100))
-    losses = F.sort_array(F.collect_list(0.0 - F.col("total")), asc=False)
-    tails = gains.groupBy("account_id").agg(F.slice(losses, 1, tail_days).alias("tail"))
+    on_record = F.slice("totals", 1, calendar.length - F.col("block_start"))
+    tails = (
+        gains.withColumn("losses", F.transform(on_record, lambda gain: 0.0 - _or_zero(gain)))
+        .groupBy("account_id")
+        .agg(F.slice(F.reverse(F.sort_array(F.flatten(F.collect_list("losses")))), 1, tail_days).alias("tail"))
+    )
     return (
         positions.groupBy("account_id")
         .agg(*_totals("market_value"))
@@ -183,5 +198,9 @@ def _surplus_sign(growth: Column) -> Column:
     )
 
 
+def _or_zero(amount: Column) -> Column:
+    return F.coalesce(amount, F.lit(0.0))
+
+
 def _totals(*names: str) -> list[Column]:
-    return [F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in names]
+    return [_or_zero(F.sum(name)).alias(name) for name in names]

@@ -1,22 +1,23 @@
 """The trading calendar. It has at most one row per day, which is what makes it safe to broadcast."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.storage.scratch import checkpoint
-
 
 class Calendar:
     """The distinct `quote_date`s of some rows, numbered in order by `session_no` from 0."""
 
     def __init__(self, dated: DataFrame):
-        dates = F.col("dates")
-        self._sessions = checkpoint(
-            dated.agg(F.sort_array(F.collect_set("quote_date")).alias("dates"))
-            .select(dates, F.posexplode(dates).alias("session_no", "session_date"))
-            .select("session_no", "session_date", F.get(dates, F.col("session_no") - 1).alias("previous_date"))
-        )
-        self.length, self._first_date = self._sessions.agg(F.count("*"), F.min("session_date")).first()
+        dates = dated.agg(F.sort_array(F.collect_set("quote_date"))).first()[0]
+        sessions = {
+            "session_no": pa.array(range(len(dates)), pa.int32()),
+            "session_date": pa.array(dates, pa.date32()),
+            "previous_date": pa.array([None, *dates][:-1], pa.date32()),
+        }
+        self.length = len(dates)
+        self._first_date = min(dates, default=None)
+        self._sessions = dated.sparkSession.createDataFrame(pa.table(sessions))
 
     def with_session_no(self, rows: DataFrame) -> DataFrame:
         """Add the number of each row's `quote_date`."""

@@ -1,5 +1,7 @@
 """Reading the stored files and feeds."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,9 +60,18 @@ def workbook_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised order files as one typed table. Columns that the profit report does not need may be absent."""
-    files = read_table(spark, data_dir, "csv_files").where(F.col("kind") == "orders")
-    layout = csv_files.Layout(ORDER, optional=ORDER.keys() - REPORT_INPUTS)
-    return csv_files.load_csv_files(files.select("file_id", "account_id", "content"), layout).rows
+    files = _csv_files(spark, data_dir, "orders").select("file_id", "account_id", "content")
+    return csv_files.load_csv_files(files, csv_files.Layout(ORDER, optional=ORDER.keys() - REPORT_INPUTS)).rows
+
+
+def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on every order, target and quote CSV file, with the record and column that stop its load."""
+    layouts = {"orders": csv_files.ORDER_LAYOUT, "targets": csv_files.TARGET_LAYOUT, "quotes": csv_files.QUOTE_LAYOUT}
+    audits = (
+        csv_files.audit_csv_files(_csv_files(spark, data_dir, kind).select("file_id", "kind", "content"), layout)
+        for kind, layout in layouts.items()
+    )
+    return reduce(DataFrame.unionByName, audits)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,5 +106,9 @@ def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "broker_exports").select("export_id", "account_id", "content")
 
 
+def _csv_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return read_table(spark, data_dir, "csv_files").where(F.col("kind") == kind)
+
+
 def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quote_workbooks").select("workbook_id", "content")

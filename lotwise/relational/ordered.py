@@ -20,7 +20,7 @@ from lotwise.storage.scratch import checkpoint
 
 # Session setting: groups with at most this many rows are never sliced.
 GROUP_ROWS_SETTING = "spark.lotwise.unslicedGroupRows"
-_DEFAULT_GROUP_ROWS = "100000"
+_DEFAULT_GROUP_ROWS = "250000"
 
 _SLICE = "_slice"
 
@@ -75,8 +75,8 @@ class OrderedGroups:
             .limit(partitions)
             .select(*keys)
         )
-        found = oversized.collect()
-        if not found:
+        found = oversized.toArrow()
+        if found.num_rows == 0:
             return cls(keys, order, rows)
         hot = F.broadcast(spark.createDataFrame(found, oversized.schema))
         sliced = (

@@ -1,15 +1,9 @@
-"""Control over where, and how often, costly row-wise work runs."""
+"""Control over how often costly row-wise work runs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal freshly scanned rows by `keys` to as many tasks as the scan has, and at least one per core."""
-    tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
-
-
 def computed_once(rows: DataFrame) -> DataFrame:
     """The same rows, behind a step that filters are not pushed through.
 

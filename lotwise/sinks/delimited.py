@@ -1,6 +1,7 @@
 """Tables as folders of headed, semicolon-separated UTF-8 files that read back to the same values."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.delimited import SEPARATOR
 from lotwise.functions.times import iso_text
 from lotwise.schemas import Columns, ddl
+from lotwise.storage.folders import listed_files
 
 _DIALECT = {
     "sep": SEPARATOR,
@@ -36,7 +38,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     times = {name: iso_text(F.col(name)) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
     writer = balanced.withColumns(times).write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+    writer.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE, partitionOverwriteMode="static").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
@@ -45,8 +47,8 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     Other columns are ignored. All files must have the same header; one that differs fails the scan. For folders
     of mixed layouts see `lotwise.sources.csv_files`.
     """
-    sample = spark.read.text(path).inputFiles()[:1]
-    header = spark.read.options(**_DIALECT).csv(sample).columns if sample else []
+    sample = listed_files(spark.read.text(path)).first()
+    header = spark.read.options(**_DIALECT).csv(unquote(sample.path)).columns if sample else []
     in_file_order = {**dict.fromkeys(header, "string"), **columns}
     return _scan(spark, path, in_file_order).select(*columns)
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.errors import InvalidInputError
-from lotwise.relational.shaping import spread
+from lotwise.session import shuffle_partitions
+from lotwise.storage.folders import listed_files
 from lotwise.storage.scratch import checkpoint
 
 ACCEPTED = "accepted"
@@ -31,10 +31,11 @@ def read_files(spark: SparkSession, folder: str, id_column: str, labels: Sequenc
     2 GB.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    filled = scan.select(_plain_uri(F.col("_metadata.file_path")).alias("path"), "content")
+    # Spark would start a task for every few dozen files, however small they are.
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    filled = scan.select(_plain_uri(F.col("_metadata.file_path")).alias("path"), "content").coalesce(tasks)
     # Spark's scan skips files without bytes, but they need a verdict too.
-    names = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
-    listed = names.select(_plain_uri(F.col("path")).alias("path"))
+    listed = listed_files(scan).select(_plain_uri(F.col("path")).alias("path"))
     empty = listed.join(filled.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
 
     path = F.col("path")
@@ -52,7 +53,7 @@ def origin_columns(files: DataFrame) -> list[str]:
 
 def spread_lines(lines: DataFrame, id_column: str, number: str) -> DataFrame:
     """Deal the lines of all files to tasks in blocks, so that one huge file is parsed by many."""
-    return spread(lines, id_column, F.floor(F.col(number) / _LINES_PER_BLOCK))
+    return lines.repartition(id_column, F.floor(F.col(number) / _LINES_PER_BLOCK))
 
 
 @dataclass(frozen=True)

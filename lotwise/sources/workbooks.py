@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.delimited import header_index
 from lotwise.functions.parsing import first_true, parse_as
-from lotwise.relational.shaping import spread
 from lotwise.schemas import QUOTE, SHEET_ROW
 from lotwise.sources.files import ACCEPTED, FileLoad, origin_columns, read_files
 from lotwise.sources.xls import unpack_sheets
@@ -70,7 +69,7 @@ def _checked_rows(files: DataFrame) -> DataFrame:
     missing = first_true({column: F.col("index")[column].isNull() for column in HEADERS})
     data_rows = F.when(F.isnull("file_error"), F.slice(F.arrays_zip("texts", "numbers"), 2, F.size("texts")))
     typed = (
-        unpack_sheets(spread(files, "workbook_id"), SHEET_NAME)
+        unpack_sheets(files, SHEET_NAME)
         .withColumn("index", indexes)
         .withColumn("file_error", F.coalesce("file_error", F.when(missing.isNotNull(), "header")))
         .select(*origin, "file_error", "index", F.posexplode_outer(data_rows).alias("offset", "cells"))

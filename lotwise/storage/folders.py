@@ -1,6 +1,6 @@
 """Folder operations on any file system that Spark itself can write to."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -22,6 +22,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `path` of every file that a scan has listed. `inputFiles` would fetch them into Python one by one."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 def create_temporary(spark: SparkSession, folder: str) -> None:
     """Make a new folder that is removed when the application ends."""
     file_system, path = _resolve(spark, folder)

@@ -16,6 +16,7 @@ from lotwise.relational.ranking import latest_per_key
 from lotwise.storage.folders import child_names, exists
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +25,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     Rebalancing gives every partition few files, and still splits a large partition over several tasks.
     """
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    balanced.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    balanced.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -63,7 +64,7 @@ class _NumberedWrites:
             # A replayed batch must still be read to its end, or its stream would not save its state.
             rows.write.format("noop").mode("append").save()
         else:
-            rows.write.mode("overwrite").parquet(folder)
+            rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(folder)
 
     def _next_version(self) -> int:
         last = self.last_version()

@@ -49,7 +49,8 @@ class TradingBurstStream(StreamJob):
         )
         if batch_id > 0:
             stored = self.bursts.read(up_to=batch_id - 1, matching=orders.select("account_id").distinct())
-            pieces = pieces.unionByName(stored.drop("instruments"), allowMissingColumns=True)
+            in_reach = F.col("ended_at") >= orders.select(F.min("submission_time") - self._gap()).scalar()
+            pieces = pieces.unionByName(stored.where(in_reach).drop("instruments"), allowMissingColumns=True)
 
         chained = checkpoint(self._with_burst_start(pieces))
         is_stored = F.isnull("slot")
@@ -65,23 +66,28 @@ class TradingBurstStream(StreamJob):
             .drop("unchanged")
         )
         absorbed = chained.where(is_stored & (F.col("started_at") != F.col("burst_start"))).select(*_BURST)
-        changes = self._with_instruments(changed, batch_id).unionByName(absorbed, allowMissingColumns=True)
+        first_slot = chained.select(F.min(self._slot_of("started_at"))).scalar()
+        slots = self.slots.read(up_to=batch_id).where(F.col("slot") >= first_slot)
+        changes = self._with_instruments(changed, slots).unionByName(absorbed, allowMissingColumns=True)
         self.bursts.upsert(changes, batch_id, delete_when=F.isnull("ended_at"))
 
     def _with_burst_start(self, pieces: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("account_id").orderBy("started_at", "slot")
         silence = F.col("started_at") - F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        opens = silence.isNull() | (silence > F.make_dt_interval(mins=F.lit(self.gap_minutes)))
+        opens = silence.isNull() | (silence > self._gap())
         last_opening = F.max("opening").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
         return pieces.withColumn("opening", F.when(opens, F.col("started_at"))).withColumn("burst_start", last_opening)
 
-    def _with_instruments(self, bursts: DataFrame, batch_id: int) -> DataFrame:
+    def _with_instruments(self, bursts: DataFrame, slots: DataFrame) -> DataFrame:
         return (
             bursts.withColumn("slot", F.explode(F.sequence(self._slot_of("started_at"), self._slot_of("ended_at"))))
-            .join(self.slots.read(up_to=batch_id), list(_SLOT))
+            .join(slots, list(_SLOT))
             .groupBy(*bursts.columns)
             .agg(F.count_distinct("instrument").alias("instruments"))
         )
 
+    def _gap(self) -> Column:
+        return F.make_dt_interval(mins=F.lit(self.gap_minutes))
+
     def _slot_of(self, time: str) -> Column:
         return F.floor(epoch_seconds(F.col(time)) / (60 * self.gap_minutes))
