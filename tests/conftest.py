@@ -9,10 +9,23 @@ from lotwise.relational.ordered import GROUP_ROWS_SETTING
 from tests.support.awkward import write_awkward_tables
 
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "3",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    # The tests run many tiny plans, on which the JVM's optimising compiler costs more than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # The default writer of stream checkpoints starts several processes for every local file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("lotwise-tests", "local[*]", settings)
+    session = build_session("lotwise-tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -44,7 +44,7 @@ def _with_repeats(random: Random, rows: list[dict]) -> list[dict]:
 def _orders(random: Random) -> list[dict]:
     rows = [{}]
     for _ in range(1200):
-        time = datetime(2025, 8, 15) + timedelta(days=random.randrange(DAYS + 10), minutes=30 * random.randrange(44, 48))
+        time = datetime(2025, 8, 15, 22) + timedelta(days=random.randrange(DAYS + 10), minutes=30 * random.randrange(4))
         time = _mostly(random, time, time + timedelta(microseconds=1500), time - timedelta(days=400), share=0.03)
         account = _mostly(random, random.randrange(2, 40), 1, share=0.4)
         shares = _mostly(random, random.randrange(1, 9) * 5, 0, -5)
@@ -109,16 +109,12 @@ def _order_messages(random: Random) -> list[dict]:
         "instrument_symbol": ["", None, ' A;"B" ', "two\r\nlines"],
         "side": [" s ", "S", "B", None],
         "quantity": ["+10", "007", "-3", "1.5", "1 000", "9223372036854775808", "١", None],
-        "filled_quantity": ["0", " 5\n", "", "1,0"],
+        "filled_quantity": ["0", "\u20035\n", "", "1,0"],
         "price_limit": ["1e1", ",5", "5.", " 10 ", "1d", "0x1p3", "NaN", "1e999", " ", "", None],
         "activation_limit": [" ", "9", None],
         "order_date": ["1.4.2025 5:9:1", "26.10.2025 02:30:00", "30.03.2025 02:30:00", "31.02.2025 10:00:00", None],
     }
-    rows = [
-        {"message_id": number, **{name: random.choice(odd) for name, odd in odd_values.items() if random.random() < 0.2}}
-        for number in range(400)
-    ]
-    return _with_repeats(random, rows)
+    return _messages(random, 400, odd_values, 0.2)
 
 
 def _quote_messages(random: Random) -> list[dict]:
@@ -129,8 +125,12 @@ def _quote_messages(random: Random) -> list[dict]:
         "volume": ["+7", "1.0", "-"],
         "turnover": ["2E3", "b/d"],
     }
+    return _messages(random, 300, odd_values, 0.3)
+
+
+def _messages(random: Random, count: int, odd_values: dict[str, list], share: float) -> list[dict]:
     rows = [
-        {"message_id": number, **{name: random.choice(odd) for name, odd in odd_values.items() if random.random() < 0.3}}
-        for number in range(300)
+        {"message_id": n, **{name: random.choice(odd) for name, odd in odd_values.items() if random.random() < share}}
+        for n in range(count)
     ]
     return _with_repeats(random, rows)

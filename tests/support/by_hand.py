@@ -22,6 +22,7 @@ _READERS = {
     "date": (r"\d{4}-\d\d-\d\d", date.fromisoformat),
     "timestamp_ntz": (r".{10}T.{8}(\.\d+)?Z", lambda text: datetime.fromisoformat(text[:-1])),
 }
+_NAMES = {"boolean": "boolean", "bigint": "integer", "double": "double", "date": "date", "timestamp_ntz": "timestamp"}
 
 
 def read_value(text: str, kind: str):
@@ -90,7 +91,7 @@ def load_export(content: bytes) -> tuple[tuple, list[tuple]]:
 
 def csv_records(text: str) -> list[list[str]]:
     """The header and the records of a CSV file."""
-    reader = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""), delimiter=";")
+    reader = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""), delimiter=";")
     return [record for record in reader if record]
 
 
@@ -112,13 +113,12 @@ def load_csv(text: str, layout) -> list[tuple]:
 
 def inferred_columns(text: str) -> list[tuple]:
     """Number, name, type, filled and empty values of each column of a CSV file."""
-    names = {"boolean": "boolean", "bigint": "integer", "double": "double", "date": "date", "timestamp_ntz": "timestamp"}
     header, *records = csv_records(text) or [[]]
     columns = []
     for index, name in enumerate(header):
         values = [record[index] for record in records if len(record) == len(header)]
         filled = [value for value in values if value]
-        fitting = (names[kind] for kind in names if filled and all(read_value(v, kind) is not None for v in filled))
+        fitting = (_NAMES[kind] for kind in _NAMES if filled and all(read_value(v, kind) is not None for v in filled))
         columns.append((index + 1, name, next(fitting, "string"), len(filled), len(values) - len(filled)))
     return columns
 

@@ -1,6 +1,5 @@
 """Analytics whose results are checked against brute force or against their stated error bounds."""
 
-import math
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from fractions import Fraction

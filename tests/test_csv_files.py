@@ -8,7 +8,14 @@ import pytest
 from lotwise.operators.profit import REPORT_INPUTS
 from lotwise.queries import loading
 from lotwise.schemas import ORDER, QUOTE, TARGET
-from lotwise.sources.csv_files import QUOTE_LAYOUT, TARGET_LAYOUT, Layout, infer_column_types, load_csv_files
+from lotwise.sources.csv_files import (
+    ORDER_LAYOUT,
+    QUOTE_LAYOUT,
+    TARGET_LAYOUT,
+    Layout,
+    infer_column_types,
+    load_csv_files,
+)
 from tests.support import by_hand
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import table
@@ -28,7 +35,7 @@ def stored(medium_dir):
 def test_every_file_is_bound_by_its_own_header(spark):
     contents = [
         HEADER + "ALFA;10.8;desk;2025-04-24",
-        '﻿\r\ncreated_at;note;"upside";created_by;instrument\r\n\r\n;"a\r\nb";-7;"x;""y""";"" \r\n;;;;\r\n',
+        '\ufeff\r\ncreated_at;note;"upside";created_by;instrument\r\n\r\n;"a\r\nb";-7;"x;""y""";"" \r\n;;;;\r\n',
     ]
     assert_same_rows(
         load_csv_files(files(spark, contents), TARGET_LAYOUT).rows.select("file_id", "row_no", *TARGET),
@@ -86,6 +93,13 @@ def test_stored_files_are_inferred_as_by_hand(spark, medium_dir, stored):
     assert_same_rows(loading.csv_schema_inference(spark, medium_dir), expected)
 
 
+def test_the_audit_accepts_the_stored_files_that_load_by_hand(spark, medium_dir, stored):
+    layouts = {"orders": ORDER_LAYOUT, "targets": TARGET_LAYOUT, "quotes": QUOTE_LAYOUT}
+    loaded = {file["file_id"]: len(by_hand.load_csv(file["content"], layouts[file["kind"]])) for file in stored}
+    verdicts = loading.csv_load_audit(spark, medium_dir).collect()
+    assert {row.file_id: row.records if row.verdict == "accepted" else 0 for row in verdicts} == loaded
+
+
 def test_stored_order_files_load_as_by_hand(spark, medium_dir, stored):
     layout = Layout(ORDER, optional=ORDER.keys() - REPORT_INPUTS)
     expected = [

@@ -65,7 +65,7 @@ def test_orders_do_not_depend_on_encoding_line_ends_or_preamble(spark):
     contents = [
         "\r\n".join(lines).encode("cp1250"),
         b'\x81\x98 "unclosed\n' + "\n".join([*lines, ""]).encode("cp1250"),
-        *(("﻿" + "\n".join(lines)).encode(encoding) for encoding in ("utf-8", "utf-16-le", "utf-16-be")),
+        *(("\ufeff" + "\n".join(lines)).encode(encoding) for encoding in ("utf-8", "utf-16-le", "utf-16-be")),
     ]
     bought, sold = datetime(2025, 10, 14, 13, 7, 19), datetime(2025, 4, 1, 13, 9, 10)
     orders = [
@@ -83,7 +83,8 @@ def test_stored_exports_decode_and_split_as_by_hand(spark, medium_dir, stored):
     lines = [(file, *line) for file in stored for line in by_hand.export_lines(file["content"])[1]]
     assert_same_rows(
         loading.export_order_lines(spark, medium_dir),
-        [(f["export_id"], n, *([True, *cells] if len(cells) == 10 else [False, *[None] * 10])) for f, n, cells in lines],
+        [(file["export_id"], n, True, *cells) for file, n, cells in lines if len(cells) == 10]
+        + [(file["export_id"], n, False, *[None] * 10) for file, n, cells in lines if len(cells) != 10],
     )
     assert_same_rows(
         loading.parse_order_lines(spark, medium_dir),
@@ -99,9 +100,8 @@ def test_stored_exports_get_the_verdicts_found_by_hand(spark, medium_dir, stored
 def test_stored_exports_merge_as_by_hand(spark, medium_dir, stored):
     holders = {}
     for file in sorted(stored, key=lambda file: (file["received_at"], file["export_id"])):
-        for number, name, _, _, side, quantity, filled, price, fee, status, time, *_ in by_hand.load_export(
-            file["content"]
-        )[1]:
+        _, orders = by_hand.load_export(file["content"])
+        for number, name, _, _, side, quantity, filled, price, fee, status, time, *_ in orders:
             order = (file["account_id"], name, side, quantity, price, time)
             line = (file["export_id"], number, *order, status, filled, fee)
             holders.setdefault(order, {}).setdefault(file["export_id"], []).append(line)

@@ -8,6 +8,7 @@ import pytest
 from lotwise import InvalidInputError
 from lotwise.cli import main
 from lotwise.plans import histories, ingest, reports
+from lotwise.schemas import QUOTE_NUMBERS
 from lotwise.sinks.delimited import read_csv
 from lotwise.sinks.profit_text import find_report
 from lotwise.sources.exports import read_export_files
@@ -48,7 +49,7 @@ def verdicts(spark, path, id_column):
 
 
 def test_exports_become_orders_and_reports_that_the_orders_alone_reproduce(spark, exports, out):
-    stale = write_files(Path(out), {"orders/part-stale.csv": "old", "reports/part-stale.txt": "old", "notes.txt": "mine"})
+    write_files(Path(out), {"orders/part-stale.csv": "old", "reports/part-stale.txt": "old", "notes.txt": "mine"})
     assert_same_rows(reports.report_exports(spark, exports, out), [(1, 7, *TRADED_FIGURES)])
 
     assert "1;7;4;ALFA;Stock;Limit;Buy;100;100;10.0;39.0;Filled;2025-01-15T09:00:00Z;PLN;MAIN" in written_lines(
@@ -57,7 +58,7 @@ def test_exports_become_orders_and_reports_that_the_orders_alone_reproduce(spark
     assert_same_rows(verdicts(spark, f"{out}/refused_exports", "export_id"), [(3, "side"), (4, "header")])
     assert_same_rows(read_csv(spark, f"{out}/idle_files", {"export_id": "bigint"}), [(2,)])
     assert "Net Profit: 92.50" in find_report(spark, f"{out}/reports", "export_id", 1)
-    assert not list(Path(stale).rglob("part-stale*")) and Path(stale, "notes.txt").exists()
+    assert not list(Path(out).rglob("part-stale*")) and Path(out, "notes.txt").exists()
 
     again = reports.report_order_files(spark, f"{out}/orders", f"{out}/again")
     assert_same_rows(again.drop("file_id"), [TRADED_FIGURES])
@@ -73,7 +74,7 @@ def test_workbooks_and_target_files_become_the_upside_report(spark, tmp_path, wo
         "ALFA;95.0;11.31;10.8;8.974;111.0;desk;2025-04-24",
     ]
     assert written_lines(f"{out}/quotes") == [
-        "date;instrument;opening_price;max_price;min_price;closing_price;volume;transaction_number;open_position_number",
+        ";".join(["date", "instrument", *QUOTE_NUMBERS]),
         "2025-10-16;ALFA;8.802;9.02;8.74;1.0;701712;2298;0",
         "2025-10-17;ALFA;8.802;9.02;8.74;8.974;701712;2298;0",
     ]

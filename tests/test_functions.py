@@ -100,7 +100,8 @@ def test_market_times_next_to_a_clock_change(spark):
 
     def read(text):
         local = parse_day_first_time(text)
-        return F.struct(clock_change_problem(local).alias("problem"), from_market_time(local).alias("utc"))
+        utc = from_market_time(local)
+        return F.struct(clock_change_problem(local, utc).alias("problem"), utc.alias("utc"))
 
     assert [r["problem"] or r["utc"] for r in evaluate(spark, read, "string", expected)] == list(expected.values())
 
@@ -117,7 +118,7 @@ def test_times_show_a_fraction_only_if_they_have_one(spark):
 
 
 def test_strip_removes_all_white_space_but_nothing_else(spark):
-    assert evaluate(spark, strip, "string", ["\xa0\t a b \r\n", "​a\x1f"]) == ["a b", "​a\x1f"]
+    assert evaluate(spark, strip, "string", ["\xa0\t a b\u2003\r\n", "\u200ba\x1f"]) == ["a b", "\u200ba\x1f"]
 
 
 def test_decoding_agrees_with_python_on_any_bytes(spark):
@@ -133,7 +134,8 @@ def test_decoding_agrees_with_python_on_any_bytes(spark):
 def test_splitting_agrees_with_the_csv_module_on_any_text(spark):
     # Made-up text with stray and unclosed quotes.
     random = Random(2)
-    texts = ["".join(random.choices(['"', '"', ";", "\n", "\r\n", "ż", " "], k=random.randrange(14))) for _ in range(4000)]
+    alphabet = ['"', '"', ";", "\n", "\r\n", "ż", " "]
+    texts = ["".join(random.choices(alphabet, k=random.randrange(14))) for _ in range(4000)]
     texts.append('a;"' + 'x""\n' * 30_000 + '"\n' + "b;c\n" * 50_000)
     split = evaluate(spark, lambda text: F.transform(split_records(text), split_fields), "string", texts)
     assert split == list(map(by_hand.csv_records, texts))

@@ -56,5 +56,6 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan):
 def test_nothing_that_grows_is_forced_into_a_broadcast(spark, small_dir, plan, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     inputs = read_targets(spark, small_dir), read_quotes(spark, small_dir)
-    for query in (upside.upside_report, targets.upside_history, targets.upside_at_publication, targets.consensus_targets):
+    joining = (upside.upside_report, targets.upside_history, targets.upside_at_publication, targets.consensus_targets)
+    for query in joining:
         assert not re.search("Broadcast|CartesianProduct", plan(query(*inputs)))

@@ -1,33 +1,49 @@
-"""Every query that has SQL beside it returns the same columns, types and rows as that SQL does in DuckDB."""
+"""Every query that has SQL beside it returns the same columns, types and rows as that SQL does in DuckDB.
+
+Each runs on the stored tables, and on awkward ones with hot groups cut into slices and an odd session time zone.
+"""
 
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import lotwise.queries
+from lotwise.relational.ordered import GROUP_ROWS_SETTING
 from tests.support.comparison import assert_same_table, run_sql
 
 
 def queries_with_sql():
-    for found in pkgutil.iter_modules(lotwise.queries.__path__):
-        name = found.name.removesuffix("_sql")
-        if name in (found.name, "common"):
-            continue
+    names = {found.name for found in pkgutil.iter_modules(lotwise.queries.__path__)}
+    for name in sorted(name for name in names if f"{name}_sql" in names):
         module = importlib.import_module(f"lotwise.queries.{name}")
-        statements = vars(importlib.import_module(f"lotwise.queries.{found.name}"))
+        statements = vars(importlib.import_module(f"lotwise.queries.{name}_sql"))
         for query_name, query in inspect.getmembers(module, inspect.isfunction):
             if query.__module__ == module.__name__ and query_name.upper() in statements:
                 yield pytest.param(query, statements[query_name.upper()], id=query_name)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_on_awkward_rows(spark, awkward_dir, tiny_slices, configure, query, sql):
-    configure("spark.sql.session.timeZone", "America/St_Johns")
-    assert_same_table(query(spark, awkward_dir), run_sql(awkward_dir, sql))
+@pytest.fixture(scope="module")
+def results(request, spark, small_dir, awkward_dir):
+    """Starts all selected cases, a few at a time, because a small query keeps only one core busy."""
+    awkward = spark.newSession()
+    awkward.conf.set(GROUP_ROWS_SETTING, 12)
+    awkward.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    inputs = {"stored": (spark.newSession(), small_dir), "awkward": (awkward, awkward_dir)}
+
+    def both_results(tables, query, sql):
+        session, folder = inputs[tables]
+        return query(session, folder).toArrow(), run_sql(folder, sql)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["tables"], case["query"]): pool.submit(both_results, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["stored", "awkward"])
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_on_stored_tables(spark, small_dir, query, sql):
-    assert_same_table(query(spark, small_dir), run_sql(small_dir, sql))
+def test_query_matches_its_sql(results, tables, query, sql):
+    assert_same_table(*results[tables, query].result())

@@ -63,7 +63,8 @@ def test_no_slice_holds_much_of_a_hot_group_even_if_its_times_are_equal(spark, t
 
 def test_nan_stays_within_its_own_group_of_a_recurrence(spark, configure):
     configure("spark.sql.shuffle.partitions", 1)
-    rows = spark.createDataFrame([("a", 1, math.nan), ("a", 2, 1.0), ("b", 1, 2.0), ("b", 2, 3.0)], ["key", "step", "term"])
+    terms = [("a", 1, math.nan), ("a", 2, 1.0), ("b", 1, 2.0), ("b", 2, 3.0)]
+    rows = spark.createDataFrame(terms, ["key", "step", "term"])
     solved = OrderedGroups.bounded(rows, ["key"], ["step"]).with_recurrence("level", F.lit(0.5), F.col("term"))
     assert_same_rows(solved.rows().select("key", "level"), [("a", math.nan), ("a", math.nan), ("b", 2.0), ("b", 4.0)])
 
@@ -101,7 +102,12 @@ def test_as_of_and_interval_joins(spark):
     )
     assert_same_rows(
         interval_join(asked, events, "key", "first", "last", "day"),
-        [(*row, day, value) for row in periods for key, day, value in series if key == row[0] and row[1] <= day <= row[2]],
+        [
+            (key, first, last, day, value)
+            for key, first, last in periods
+            for owner, day, value in series
+            if owner == key and first <= day <= last
+        ],
     )
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from lotwise import NoExecutedOrdersError, Tariff
 from lotwise.operators import profit, upside
+from lotwise.operators.targets import VALUATION
 from lotwise.plans import reports
 from lotwise.sinks.profit_text import describe_reports, find_report
 from tests.support.comparison import assert_same_rows, rows_of
@@ -131,7 +132,7 @@ def test_upside_of_ties_dear_shares_repeated_quotes_and_missing_prices(spark):
     quotes = [{"instrument": row[0], "closing_price": row[2]} for row in expected if row[2] is not None]
     quotes.append({"instrument": "STALE", "quote_date": date(2025, 1, 14)})
     report = upside.upside_report(table(spark, "price_targets", targets), table(spark, "quotes", quotes))
-    assert_same_rows(report.select("instrument", "upside", "actual_price", "quantity", "net_profit", "pct_change"), expected)
+    assert_same_rows(report.select("instrument", "upside", *VALUATION), expected)
 
 
 def test_the_upside_report_is_sorted_and_takes_its_parameters(spark, out):

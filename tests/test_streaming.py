@@ -103,8 +103,10 @@ def test_a_correction_revalues_a_target_but_a_late_quote_does_not(spark, run, ou
         {"quote_id": 5, "instrument": "BETA", "quote_date": day(-1), "closing_price": 1.0},
     ]
     targets = [{}, {"created_at": day(-30), "upside": 50.0}, {"instrument": "BETA"}, {"instrument": "ABROAD"}]
-    job = run(LiveUpsideStream(spark, out), table(spark, "price_targets", targets), quotes=batches("quotes", first, second))
-    assert_same_rows(job.read().select("instrument", "actual_price", "net_profit"), [("ALFA", 10.0, 93.0), ("BETA", 11.0, 8.0)])
+    feed = batches("quotes", first, second)
+    valued = run(LiveUpsideStream(spark, out), table(spark, "price_targets", targets), quotes=feed).read()
+    expected = [("ALFA", 10.0, 93.0), ("BETA", 11.0, 8.0)]
+    assert_same_rows(valued.select("instrument", "actual_price", "net_profit"), expected)
 
 
 def test_alerts_are_raised_once_whichever_side_comes_first(spark, run, out):
