@@ -37,31 +37,46 @@ def empty_as_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def decode_windows_1250(content: Column) -> Column:
-    """Decode bytes as Windows-1250, unless a byte order mark selects UTF-8 or UTF-16.
+def has_byte_order_mark(content: Column) -> Column:
+    """Whether bytes start with the mark of UTF-8 or UTF-16."""
+    return _is_marked(content, "UTF-8") | _is_marked(content, "UTF-16LE") | _is_marked(content, "UTF-16BE")
+
+
+def decode_by_mark(content: Column) -> Column:
+    """Decode bytes as their byte order mark says, or as Latin-1 without one.
 
-    The mark is dropped. Content that is malformed in the encoding of its mark gives null. Spark has no
-    Windows-1250 charset, so those bytes are read as Latin-1 and their upper half is translated.
+    The mark is dropped. Content that is malformed in the encoding of its mark gives null.
     """
 
     def marked(encoding: str) -> tuple[Column, Column]:
-        mark = BYTE_ORDER_MARK.encode(encoding)
-        body = F.substr(content, F.lit(len(mark) + 1))
+        body = F.substr(content, F.lit(len(BYTE_ORDER_MARK.encode(encoding)) + 1))
         if encoding in _VALID_UTF_16:
             text = F.when(F.decode(body, "ISO-8859-1").rlike(_VALID_UTF_16[encoding]), F.decode(body, encoding))
         else:
             text = F.try_validate_utf8(body.cast("string"))
-        return F.substring(content, 1, len(mark)) == F.lit(mark), text
+        return _is_marked(content, encoding), text
+
+    unicode = F.when(*marked("UTF-8")).when(*marked("UTF-16LE")).when(*marked("UTF-16BE"))
+    return unicode.otherwise(F.decode(content, "ISO-8859-1"))
+
 
-    return (
-        F.when(*marked("UTF-8"))
-        .when(*marked("UTF-16LE"))
-        .when(*marked("UTF-16BE"))
-        .otherwise(F.translate(F.decode(content, "ISO-8859-1"), _LATIN_1, _WINDOWS_1250))
-    )
+def as_windows_1250(text: Column, marked: Column) -> Column:
+    """Correct text from `decode_by_mark` that had no mark from Latin-1 to Windows-1250, a charset that Spark lacks."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(marked | is_ascii, text).otherwise(F.translate(text, _LATIN_1, _WINDOWS_1250))
+
+
+def decode_windows_1250(content: Column) -> Column:
+    """Decode bytes as Windows-1250, unless a byte order mark selects UTF-8 or UTF-16; null if malformed."""
+    return as_windows_1250(decode_by_mark(content), has_byte_order_mark(content))
 
 
 def decode_utf_8(content: Column) -> Column:
     """UTF-8 bytes or text without a leading byte order mark; null if malformed."""
     text = F.try_validate_utf8(content.cast("string"))
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def _is_marked(content: Column, encoding: str) -> Column:
+    mark = BYTE_ORDER_MARK.encode(encoding)
+    return F.substring(content, 1, len(mark)) == F.lit(mark)

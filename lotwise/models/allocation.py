@@ -1,14 +1,16 @@
 """Where each account should put its next investment.
 
-The budget is cut into equal tickets, at most one per instrument. A ticket buys as many whole shares as it can pay
-for, commission included. Its merit is the after-tax profit at the analysts' consensus target, less a charge for the
-yearly variance that it adds to the account's holdings. Each account gets its tickets of greatest positive merit.
-
-Variance follows the single-index model (Sharpe, "A Simplified Model for Portfolio Analysis", 1963). In it a ticket's
-merit depends on the account in only two ways: through the beta of its holdings, taken to one decimal, and through a
-further charge if it already holds the instrument. So the instruments are ranked once per beta. An account that holds
-h instruments and wants k tickets finds them among the first h + k of its ranking, because the further charge can only
-demote the h that it holds. The choice is thus exact, yet accounts are never paired with all instruments.
+The budget is cut into equal tickets. A ticket's merit is the after-tax profit that it earns if the price goes some
+of the way to the analysts' consensus, less a charge for the yearly variance that it adds to the account's holdings.
+Every further ticket in one instrument adds more variance than the one before, so taking the tickets of greatest
+positive merit gives the best mean-variance split. An instrument's tickets are then spent on whole shares.
+
+Variance follows the single-index model (Sharpe, "A Simplified Model for Portfolio Analysis", 1963), leaving out the
+covariance between the new purchases. Merit then depends on the account in only two ways: through the beta of its
+holdings, taken to one decimal, and through a further charge on an instrument that it already holds. So the
+instruments are ranked once per beta. An account that holds h instruments and has k tickets finds them among the first
+h + k of its ranking, because the further charge can only demote the h that it holds. The choice is thus exact, yet
+accounts are never paired with all instruments.
 """
 
 from dataclasses import dataclass
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from lotwise.models.market_state import plausible_return
 from lotwise.operators.holdings import valued_positions, with_instrument_facts
 from lotwise.operators.market import SESSIONS_PER_YEAR, session_returns, with_market_return
-from lotwise.operators.quotes import last_session_closes
+from lotwise.operators.quotes import last_session, last_session_closes
 from lotwise.operators.targets import median_targets
 from lotwise.relational.joins import salted_join
 from lotwise.relational.ordered import OrderedGroups, running_sum
@@ -31,22 +33,23 @@ from lotwise.tariff import STANDARD_TARIFF, Tariff
 # The betas of holdings that are told apart, in tenths.
 _LOWEST_BETA, _HIGHEST_BETA = 0, 30
 
-_TICKET = ("instrument", "shares", "closing_price", "cost", "consensus", "projected_profit", "risk_charge")
-
 
 @dataclass(frozen=True)
 class Mandate:
-    """How much to invest, in how many instruments, and how cautiously.
+    """How much to invest, in how many parts, and how cautiously.
 
-    An instrument needs `min_returns` daily returns for its risk to be known. A consensus above `max_target_ratio`
-    times the price is taken for a typing error.
+    `confidence` is the share of the way to the consensus that the price is expected to go. Targets older than
+    `target_days` are ignored, and a consensus above `max_target_ratio` times the price is taken for a typing error.
+    An instrument needs `min_returns` daily returns for its risk to be known.
     """
 
     budget: float = 10_000.0
-    tickets: int = 5
+    tickets: int = 10
     risk_aversion: float = 2.0
-    min_returns: int = 30
+    confidence: float = 0.7
+    target_days: int = 180
     max_target_ratio: float = 3.0
+    min_returns: int = 30
 
 
 DEFAULT_MANDATE = Mandate()
@@ -71,20 +74,12 @@ def instrument_risk(quotes: DataFrame, min_returns: int) -> DataFrame:
     )
 
 
-def priced_tickets(quotes: DataFrame, targets: DataFrame, mandate: Mandate, tariff: Tariff) -> DataFrame:
-    """Per targeted instrument quoted on the last session: the `shares` a ticket buys, their `cost` and profit."""
-    ticket = mandate.budget / mandate.tickets
-    spendable = min(ticket / (1 + tariff.commission_rate), ticket - tariff.minimum_commission)
-    price, shares = F.col("closing_price"), F.col("shares")
-    purchase, sale = shares * price, shares * F.col("consensus")
-    return (
-        last_session_closes(quotes)
-        .join(median_targets(targets), "instrument")
-        .select("instrument", price, "consensus", F.floor(spendable / price).alias("shares"))
-        .where((shares > 0) & (F.col("consensus") <= price * mandate.max_target_ratio))
-        .withColumn("cost", purchase + tariff.commission(purchase))
-        .withColumn("projected_profit", tariff.after_tax(sale - tariff.commission(sale) - F.col("cost")))
-    )
+def single_tickets(quotes: DataFrame, targets: DataFrame, mandate: Mandate, tariff: Tariff) -> DataFrame:
+    """What one ticket buys of each targeted instrument that is quoted on the last session and that it can afford."""
+    recent = targets.where(F.col("created_at") >= F.date_sub(last_session(quotes), mandate.target_days))
+    targeted = last_session_closes(quotes).join(median_targets(recent), "instrument")
+    plausible = targeted.where(F.col("consensus") <= F.col("closing_price") * mandate.max_target_ratio)
+    return _with_purchase(plausible, F.lit(1), mandate, tariff).where(F.col("shares") > 0)
 
 
 def allocate_budget(
@@ -94,43 +89,63 @@ def allocate_budget(
     mandate: Mandate = DEFAULT_MANDATE,
     tariff: Tariff = STANDARD_TARIFF,
 ) -> DataFrame:
-    """One row per account and instrument to buy, by `place`. Money for which no ticket has merit stays unspent."""
+    """One row per account and instrument to buy. Money for which no ticket has merit stays unspent."""
     risk = checkpoint(instrument_risk(quotes, mandate.min_returns))
     positions = checkpoint(valued_positions(orders, quotes))
-    rankings = _rankings(priced_tickets(quotes, targets, mandate, tariff).join(risk, "instrument"), mandate)
+    rankings = _rankings(single_tickets(quotes, targets, mandate, tariff).join(risk, "instrument"), mandate)
     wanted = _account_exposure(orders, positions, risk, mandate.budget).withColumn(
         "rank", F.explode(F.sequence(F.lit(1), F.col("positions") + mandate.tickets))
     )
+
+    def best(tickets: DataFrame, further_covariance: Column) -> DataFrame:
+        charged = tickets.withColumn("risk_charge", F.col("risk_charge") + _charge(further_covariance, mandate))
+        return top_per_key(charged.where(_merit() > 0), ["account_id"], [-_merit(), "instrument"], mandate.tickets)
+
+    shortlists = salted_join(wanted, rankings, ["beta_tenths", "rank"], ["account_id"])
     held_share = F.coalesce("market_value", F.lit(0.0)) / F.col("wealth")
-    shortlists = (
-        salted_join(wanted, rankings, ["beta_tenths", "rank"], ["account_id"])
-        .join(positions, list(POSITION), "left")
-        .withColumn("risk_charge", F.col("risk_charge") + _charge(F.col("own_variance") * held_share, mandate))
-        .where(_merit() > 0)
+    firsts = best(shortlists.join(positions, list(POSITION), "left"), F.col("own_variance") * held_share)
+    repeats = firsts.withColumn("earlier", F.explode(F.sequence(F.lit(0), mandate.tickets - F.col("place"))))
+    chosen = (
+        best(repeats, _variance() * F.col("earlier") / mandate.tickets)
+        .groupBy(*POSITION, "closing_price", "consensus")
+        .agg(F.count("*").alias("tickets"), F.sum("risk_charge").alias("risk_charge"))
+    )
+    return _with_purchase(chosen, F.col("tickets"), mandate, tariff)
+
+
+def _with_purchase(rows: DataFrame, tickets: Column, mandate: Mandate, tariff: Tariff) -> DataFrame:
+    """Add the whole `shares` that some tickets pay for, their `cost` with commission, and the `projected_profit`."""
+    money, price, shares = tickets * mandate.budget / mandate.tickets, F.col("closing_price"), F.col("shares")
+    spendable = F.least(money / (1 + tariff.commission_rate), money - tariff.minimum_commission)
+    sale = shares * (price + mandate.confidence * (F.col("consensus") - price))
+    return (
+        rows.withColumn("shares", F.floor(spendable / price))
+        .withColumn("cost", shares * price + tariff.commission(shares * price))
+        .withColumn("projected_profit", tariff.after_tax(sale - tariff.commission(sale) - F.col("cost")))
     )
-    chosen = top_per_key(shortlists, ["account_id"], [_merit().desc(), "instrument"], mandate.tickets)
-    return chosen.select("account_id", "place", *_TICKET)
 
 
 def _merit() -> Column:
     return F.col("projected_profit") - F.col("risk_charge")
 
 
+def _variance() -> Column:
+    return F.col("beta") * F.col("beta") * F.col("market_variance") + F.col("own_variance")
+
+
 def _charge(covariance: Column, mandate: Mandate) -> Column:
     return mandate.risk_aversion * F.col("shares") * F.col("closing_price") * covariance
 
 
 def _rankings(tickets: DataFrame, mandate: Mandate) -> DataFrame:
-    """For each beta of holdings, the tickets with positive merit by `rank`.
+    """For each beta of holdings, the instruments whose first ticket has positive merit, by `rank`.
 
-    A ticket's variance with itself is charged at its share of the budget, which no account's wealth is below.
+    A purchase's variance with itself is charged at its share of the budget, which no account's wealth is below.
     """
-    beta, market_variance = F.col("beta"), F.col("market_variance")
-    with_holdings = beta * market_variance * F.col("beta_tenths") / 10
-    with_itself = (beta * beta * market_variance + F.col("own_variance")) / (2 * mandate.tickets)
+    with_holdings = F.col("beta") * F.col("market_variance") * F.col("beta_tenths") / 10
     offers = checkpoint(
         tickets.withColumn("beta_tenths", F.explode(F.sequence(F.lit(_LOWEST_BETA), F.lit(_HIGHEST_BETA))))
-        .withColumn("risk_charge", _charge(with_holdings + with_itself, mandate))
+        .withColumn("risk_charge", _charge(with_holdings + _variance() / (2 * mandate.tickets), mandate))
         .where(_merit() > 0)
         .withColumn("standing", -_merit())
     )

@@ -29,8 +29,8 @@ def trading_profiles(orders: DataFrame) -> DataFrame:
     )
 
 
-def segment_investors(orders: DataFrame, output_folder: str, segments: int = 5, attempts: int = 2) -> DataFrame:
-    """The trading profiles with their `segment`, from the tightest of several k-means runs on standardised traits.
+def segment_investors(orders: DataFrame, output_folder: str, segments: int = 5) -> DataFrame:
+    """The trading profiles with their `segment`, found by k-means on the standardised traits.
 
     Writes `segment_scaling`, with each trait's mean and deviation, and `segment_centres`, in standardised units.
     """
@@ -44,11 +44,8 @@ def segment_investors(orders: DataFrame, output_folder: str, segments: int = 5,
     if profiles.isEmpty():
         assigned = points.withColumn("segment", F.lit(0))
     else:
-        runs = (
-            KMeans(k=segments, seed=seed, initSteps=3, maxIter=50, tol=0.02, predictionCol="segment").fit(points)
-            for seed in range(attempts)
-        )
-        assigned = min(runs, key=lambda model: model.summary.trainingCost).transform(points)
+        clustering = KMeans(k=segments, seed=0, initSteps=3, maxIter=50, tol=0.02, predictionCol="segment")
+        assigned = clustering.fit(points).transform(points)
     centres = assigned.groupBy("segment").agg(
         F.count("*").alias("accounts"), *(F.avg(value).alias(trait) for trait, value in standardised.items())
     )

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.money import ieee_divide, round_cents, round_whole
+from lotwise.relational.ranking import sort_with_ties
+from lotwise.schemas import TARGET_IDENTITY
 from lotwise.tariff import STANDARD_TARIFF, Tariff
 
 DEFAULT_INVESTMENT = 1000.0
@@ -92,4 +94,4 @@ def upside_report(
 
 def in_report_order(report: DataFrame) -> DataFrame:
     """Sort by instrument, author and date, nulls first."""
-    return report.orderBy("instrument", "created_by", "created_at")
+    return sort_with_ties(report, TARGET_IDENTITY)

@@ -119,9 +119,8 @@ def report_upside_from_files(
 
     priced = upside.join_targets_to_quotes(targets.rows, upside.latest_day(quotes), "workbook_id")
     valued = upside.with_projected_profit(priced, investment, tariff)
-    report = checkpoint(valued.select("file_id", "row_no", "workbook_id", *upside.REPORT_COLUMNS))
-    write_csv(upside.in_report_order(report.select(*upside.REPORT_COLUMNS)), f"{output_folder}/upside_report")
-    return report
+    write_csv(upside.in_report_order(valued.select(*upside.REPORT_COLUMNS)), f"{output_folder}/upside_report")
+    return valued.select("file_id", "row_no", "workbook_id", *upside.REPORT_COLUMNS)
 
 
 def require_executed(orders: DataFrame) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.relational.joins import salted_join
 from lotwise.relational.ordered import OrderedGroups, running_sum
+from lotwise.storage.scratch import checkpoint
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -18,6 +19,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return rows.groupBy(*keys).agg(*others).select(*rows.columns)
 
 
+def sort_with_ties(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort a table in which very many rows may be equal in `order`.
+
+    A plain sort gives all of those to one task. Numbering the rows lets it cut between them, and the checkpoint fixes
+    the numbers, so that a retried task sends each row where it went before.
+    """
+    return checkpoint(rows.withColumn("_tie", F.monotonically_increasing_id())).orderBy(*order, "_tie").drop("_tie")
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each key, with their `place` from 1.
 

@@ -4,8 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.delimited import LINE_END, split_fields
-from lotwise.functions.text import NO_BREAK_SPACE, decode_windows_1250, empty_as_null, strip
+from lotwise.functions.text import (
+    NO_BREAK_SPACE,
+    as_windows_1250,
+    decode_by_mark,
+    decode_windows_1250,
+    empty_as_null,
+    has_byte_order_mark,
+    strip,
+)
 from lotwise.operators.orders import check_orders
+from lotwise.relational.shaping import computed_once
 from lotwise.schemas import ORDER, RAW_ORDER_FIELDS
 from lotwise.sources.files import ACCEPTED, FileLoad, origin_columns, read_files, spread_lines
 from lotwise.storage.scratch import checkpoint
@@ -27,7 +36,7 @@ def decode_exports(files: DataFrame) -> DataFrame:
 
 def order_lines(files: DataFrame) -> DataFrame:
     """The cleaned, non-empty `line`s after each file's header. `line_no` counts all of a file's lines from 1."""
-    return _lines(files).where(F.isnotnull("line")).drop("file_error")
+    return computed_once(_lines(files)).where(F.isnotnull("line")).drop("file_error")
 
 
 def split_order_lines(lines: DataFrame) -> DataFrame:
@@ -59,23 +68,26 @@ def load_exports(files: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> FileLoad
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """The lines after the header, null if empty. A file without any keeps one row, so that it gets a verdict."""
+    """The lines after the header, null if empty. A file without any keeps one row, so that it gets a verdict.
+
+    The task that holds a file only cuts it up. The slow translation of its characters is done line by line.
+    """
     origin = origin_columns(files)
-    lines, header_no = F.col("lines"), F.col("header_no")
+    content, marked, lines, header_no = map(F.col, ("content", "marked", "lines", "header_no"))
+    header = F.when(marked, HEADER).otherwise(HEADER.encode("cp1250").decode("latin-1"))
     after_header = F.when(header_no > 0, F.slice(lines, header_no + 1, F.size(lines)))
     numbered = (
-        decode_exports(files)
-        .withColumn("lines", F.split("text", LINE_END))
-        .withColumn("header_no", F.array_position(lines, HEADER).cast("int"))
-        .select(*origin, header_no, F.posexplode_outer(after_header).alias("offset", "line"))
+        files.withColumns({"marked": has_byte_order_mark(content), "lines": F.split(decode_by_mark(content), LINE_END)})
+        .withColumn("header_no", F.array_position(lines, header).cast("int"))
+        .select(*origin, marked, header_no, F.posexplode_outer(after_header).alias("offset", "line"))
         .withColumn("line_no", header_no + F.col("offset") + 1)
     )
-    cleaned = strip(F.replace("line", F.lit(NO_BREAK_SPACE), F.lit(" ")))
-    return spread_lines(numbered, "export_id", "line_no").select(
-        *origin,
-        F.when(header_no.isNull(), "encoding").when(header_no == 0, "header").alias("file_error"),
-        "line_no",
-        empty_as_null(cleaned).alias("line"),
+    cleaned = strip(F.replace(as_windows_1250(F.col("line"), marked), F.lit(NO_BREAK_SPACE), F.lit(" ")))
+    file_error = F.when(header_no.isNull(), "encoding").when(header_no == 0, "header")
+    return (
+        spread_lines(numbered, "export_id", "line_no")
+        .withColumn("line", cleaned)
+        .select(*origin, file_error.alias("file_error"), "line_no", empty_as_null(F.col("line")).alias("line"))
     )
 
 

@@ -7,13 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from lotwise.operators.quotes import identified_quotes, latest_closes
 from lotwise.operators.targets import COVERAGE, VALUATION, current_targets, with_actual_price
 from lotwise.operators.upside import DEFAULT_INVESTMENT, with_projected_profit
-from lotwise.relational.joins import salted_join
 from lotwise.schemas import QUOTE_IDENTITY, TARGET, TARGET_IDENTITY
 from lotwise.storage.scratch import checkpoint
 from lotwise.storage.tables import AppendTable, UpsertTable
 from lotwise.streaming.job import StreamJob
 from lotwise.tariff import STANDARD_TARIFF, Tariff
 
+# A price band is about 10% wide. A quote is filed under each band that it touches, or, if those are too many, under
+# one extra band in which every target has a copy.
+_BAND_WIDTH = 0.1
+_MOST_BANDS = 8
+_WIDE_RANGES = -1
+
 
 class LiveUpsideStream(StreamJob):
     """Keeps every author's current target valued at the latest close, in `upside`.
@@ -55,15 +60,13 @@ class TargetAlertStream(StreamJob):
     """Appends to `alerts` each quote whose traded range holds a target published 1 to `watch_days` days before.
 
     Either side may come first and nothing is too late, so both stay in the stream's state. They are keyed by
-    instrument, period and a salt: a quote meets only the targets of its own weeks, and a hot instrument is spread.
+    instrument, period and price band. A quote thus meets only targets near it in both time and price, and a hot
+    instrument is spread over many keys.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, interval: str | None = None, watch_days: int = 30, salts: int = 2
-    ):
+    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, watch_days: int = 30):
         super().__init__(spark, folder, interval)
         self.watch_days = watch_days
-        self.salts = salts
         self.alerts = AppendTable(spark, f"{folder}/alerts")
 
     def start(self, quotes: DataFrame, targets: DataFrame) -> list[StreamingQuery]:
@@ -78,14 +81,18 @@ class TargetAlertStream(StreamJob):
             .dropna()
             .dropDuplicates()
             .withColumn("period", F.explode(F.sequence(period(first_day), period(last_day))))
+            .withColumn("band", F.explode(F.array(_price_band("upside"), F.lit(_WIDE_RANGES))))
         )
+        low, high = _price_band("min_price"), _price_band("max_price")
+        bands = F.when(high - low < _MOST_BANDS, F.sequence(low, high)).otherwise(F.array(F.lit(_WIDE_RANGES)))
         traded = (
             identified_quotes(quotes)
-            .where(F.col("volume") > 0)
+            .where((F.col("volume") > 0) & (F.col("min_price") <= F.col("max_price")))
             .select("quote_id", *QUOTE_IDENTITY, "min_price", "max_price", period(F.col("quote_date")).alias("period"))
+            .withColumn("band", F.explode(bands))
         )
         alerts = (
-            salted_join(traded, watched, ["instrument", "period"], ["quote_id"], salts=self.salts)
+            traded.join(watched, ["instrument", "period", "band"])
             .where(F.col("quote_date").between(first_day, last_day))
             .where(F.col("upside").between(F.col("min_price"), F.col("max_price")))
             .select(*TARGET_IDENTITY, "upside", "quote_id", "quote_date")
@@ -95,3 +102,8 @@ class TargetAlertStream(StreamJob):
     def read(self) -> DataFrame:
         """All alerts so far."""
         return self.alerts.read()
+
+
+def _price_band(price: str) -> Column:
+    """A number from 0 that never falls as the price rises, for any price."""
+    return F.floor(F.log(F.least(F.greatest(F.col(price) * 1e4, F.lit(1.0)), F.lit(1e16))) / _BAND_WIDTH)

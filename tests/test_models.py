@@ -1,7 +1,7 @@
 """Models are judged on rows they did not learn from, and on made-up rows whose answer is known."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -120,10 +120,10 @@ def test_planted_mistakes_are_the_only_orders_flagged(spark):
 
 
 def test_allocation_equals_weighing_every_instrument_for_every_account(spark, medium_dir):
-    mandate = allocation.Mandate(budget=6000, tickets=3, risk_aversion=1.5)
+    mandate = allocation.Mandate(budget=8000, tickets=4, risk_aversion=1.0, confidence=1.0)
     orders, quotes, targets = (read(spark, medium_dir) for read in (read_orders, read_quotes, read_targets))
     risks = {row.instrument: row for row in allocation.instrument_risk(quotes, mandate.min_returns).collect()}
-    tickets = allocation.priced_tickets(quotes, targets, mandate, STANDARD_TARIFF).collect()
+    tickets = allocation.single_tickets(quotes, targets, mandate, STANDARD_TARIFF).collect()
     holdings = defaultdict(dict, {account: {} for (account,) in orders.select("account_id").distinct().collect()})
     for account, instrument, value in valued_positions(orders, quotes).collect():
         holdings[account][instrument] = value
@@ -137,14 +137,15 @@ def test_allocation_equals_weighing_every_instrument_for_every_account(spark, me
         for ticket in (ticket for ticket in tickets if ticket.instrument in risks):
             _, beta, market, own = risks[ticket.instrument]
             added = beta * market * account_beta + own * held.get(ticket.instrument, 0) / wealth
-            added += (beta**2 * market + own) / (2 * mandate.tickets)
-            charge = mandate.risk_aversion * ticket.shares * ticket.closing_price * added
-            merits.append((charge - ticket.projected_profit, ticket.instrument, ticket.shares))
-        best = [entry[1:] for entry in sorted(merits)[: mandate.tickets] if entry[0] < 0]
-        expected += [(account, place, *entry) for place, entry in enumerate(best, 1)]
-
-    chosen = allocation.allocate_budget(orders, quotes, targets, mandate)
-    assert len({row[2] for row in expected}) > mandate.tickets
-    assert_same_rows(chosen.select("account_id", "place", "instrument", "shares"), expected)
-    for ticket in tickets:
-        assert ticket.cost <= 2000 < (ticket.shares + 1) * ticket.closing_price * 1.039
+            for earlier in range(mandate.tickets):
+                with_itself = (beta**2 * market + own) * (earlier + 0.5) / mandate.tickets
+                charge = mandate.risk_aversion * ticket.shares * ticket.closing_price * (added + with_itself)
+                merits.append((charge - ticket.projected_profit, ticket.instrument))
+        best = Counter(name for standing, name in sorted(merits)[: mandate.tickets] if standing < 0)
+        expected += [(account, *entry) for entry in best.items()]
+
+    chosen = allocation.allocate_budget(orders, quotes, targets, mandate).toArrow()
+    assert len({row[1:] for row in expected}) > mandate.tickets
+    assert_same_rows(chosen.select(["account_id", "instrument", "tickets"]), expected)
+    for row in chosen.to_pylist():
+        assert row["cost"] <= 2000 * row["tickets"] < (row["shares"] + 1) * row["closing_price"] * 1.039

@@ -35,12 +35,14 @@ def test_the_profit_report_is_one_shuffle_of_partial_sums_over_a_pruned_scan(spa
 
 def test_orders_are_typed_once_in_the_jvm_without_a_shuffle(spark, small_dir, plan):
     text = plan(orders.normalize_orders(read_table(spark, small_dir, "raw_orders")))
-    assert shuffles(text) == 0 and "Python" not in text and text.count("zrealizowane") == 1
+    assert shuffles(text) == 0 and "Python" not in text
+    assert text.count("regexp_replace(order_date") == text.count("translate(trim(status") == 1
 
 
 def test_exports_are_decoded_once_in_the_jvm(spark, small_dir, plan):
     text = plan(audit_exports(read_table(spark, small_dir, "broker_exports")))
-    assert "Python" not in text and "Arrow" not in text and text.count("translate(") == 1
+    assert "Python" not in text and "Arrow" not in text
+    assert text.count("tryValidateUTF8String") == text.count("translate(line") == 1
 
 
 def test_running_figures_share_one_shuffle_and_one_sort(spark, small_dir, plan):

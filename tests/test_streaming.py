@@ -113,12 +113,13 @@ def test_alerts_are_raised_once_whichever_side_comes_first(spark, run, out):
     early, late = {"upside": 11.0, "created_at": day(0)}, {"upside": 9.0, "created_at": day(1)}
     quotes = [{"quote_id": offset, "quote_date": day(offset)} for offset in (0, 30, 31, 1)]
     quotes.append({"quote_id": 2, "quote_date": day(2), "volume": 0})
+    quotes.append({"quote_id": 3, "quote_date": day(3), "min_price": 0.0, "max_price": 9.0})
     job = run(
         TargetAlertStream(spark, out),
         quotes=batches("quotes", quotes[:3], quotes[3:]),
         price_targets=batches("price_targets", [early], [early, late, {**early, "created_by": None}, {"upside": 11.1}]),
     )
-    assert_same_rows(job.read().select("upside", "quote_id"), [(11.0, 1), (11.0, 30), (9.0, 30), (9.0, 31)])
+    assert_same_rows(job.read().select("upside", "quote_id"), [(11.0, 1), (11.0, 30), (9.0, 30), (9.0, 31), (9.0, 3)])
 
 
 def test_a_late_order_joins_two_bursts(spark, run, out):
