@@ -1,19 +1,35 @@
 """Run the jobs from the command line or with spark-submit."""
 
 import argparse
+import importlib
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.errors import InvalidInputError, NoExecutedOrdersError
 from lotwise.plans import ingest, reports
 from lotwise.session import build_session
 from lotwise.sinks.profit_text import find_report
 from lotwise.sources.tables import read_orders
+from lotwise.storage.tables import replace_table
 from lotwise.tariff import STANDARD_TARIFF, Tariff
 
+
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module_name, _, function_name = f"lotwise.queries.{name}".rpartition(".")
+    try:
+        query = getattr(importlib.import_module(module_name), function_name, None)
+    except ModuleNotFoundError:
+        query = None
+    if not inspect.isfunction(query) or query.__module__ != module_name:
+        raise argparse.ArgumentTypeError(f"lotwise.queries has no query {name}")
+    return query
+
+
 _ARGUMENTS = {
+    "query": {"type": _find_query, "help": "a module and function of lotwise.queries, like lots.fifo_lot_matching"},
     "input_folder": {"help": "a file, or a folder of files"},
     "output_folder": {"help": "where the job keeps its results, each in a subfolder"},
     "data_dir": {"help": "the folder of the stored Parquet tables"},
@@ -52,6 +68,11 @@ def _show_report(spark: SparkSession, output_folder: str, key: str, value: int)
     print(text, end="")
 
 
+def _run_query(spark: SparkSession, query: Callable, data_dir: str, output_folder: str) -> None:
+    """Run a ready-made query on the stored tables, and write its result as a Parquet table of the same name."""
+    replace_table(query(spark, data_dir), f"{output_folder}/{query.__name__}")
+
+
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "trade-report": (reports.report_exports, (*_FOLDERS, *_COMMISSION, *_REPORT)),
     "upside-report": (
@@ -65,6 +86,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "ingest-quotes": (ingest.ingest_quotes, _FOLDERS),
     "ingest-target-files": (ingest.ingest_target_files, _FOLDERS),
     "ingest-quote-files": (ingest.ingest_quote_files, _FOLDERS),
+    "query": (_run_query, ("query", "data_dir", "output_folder")),
 }
 
 

@@ -59,3 +59,8 @@ def exact_sum(amount: Column) -> Column:
 def sum_where(condition: Column, value: Column) -> Column:
     """Aggregate: the plain sum of `value` over the rows that meet `condition`, and 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+
+
+def array_sum(numbers: Column) -> Column:
+    """The plain sum of an array of doubles."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -1,9 +1,9 @@
 """Instruments whose returns move together, found without comparing all instruments."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.money import is_positive_finite
+from lotwise.functions.money import array_sum, is_positive_finite
 from lotwise.operators.paths import whole_paths
 from lotwise.operators.quotes import daily_closes, daily_returns
 from lotwise.operators.sessions import Calendar
@@ -27,7 +27,7 @@ def correlated_instruments(
     def search(items: DataFrame) -> DataFrame:
         planes = Hyperplanes(calendar.length, items.count(), min_correlation)
         candidates = with_contents(candidate_pairs(planes.sign(items), planes.could_match, tile_rows), items)
-        cosine = _total(F.zip_with("content_a", "content_b", lambda one, other: one * other))
+        cosine = array_sum(F.zip_with("content_a", "content_b", lambda one, other: one * other))
         measured = candidates.select("item_a", "item_b", F.least(cosine, F.lit(1.0)).alias("correlation"))
         return computed_once(measured).where(F.col("correlation") >= min_correlation)
 
@@ -44,8 +44,8 @@ def _unit_series(returns: DataFrame, calendar: Calendar, min_returns: int) -> Da
         whole_paths(calendar.as_points(returns, "daily_return"))
         .where(F.col("points") >= min_returns)
         .select("instrument", F.transform(padded, lambda move: F.coalesce(move, F.lit(0.0))).alias("series"))
-        .withColumn("mean", _total(series) / F.size(series))
-        .withColumn("length", F.sqrt(_total(F.transform(series, lambda move: F.pow(move - F.col("mean"), 2)))))
+        .withColumn("mean", array_sum(series) / F.size(series))
+        .withColumn("length", F.sqrt(array_sum(F.transform(series, lambda move: F.pow(move - F.col("mean"), 2)))))
     )
     return (
         computed_once(moments)
@@ -55,7 +55,3 @@ def _unit_series(returns: DataFrame, calendar: Calendar, min_returns: int) -> Da
             F.transform(series, lambda move: (move - F.col("mean")) / F.col("length")).alias("content"),
         )
     )
-
-
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.functions.money import sum_where
+from lotwise.functions.money import array_sum, sum_where
 from lotwise.functions.times import month_start
 from lotwise.operators.fills import fills, is_buy, is_sell, priced_fills, share_change, submission_day, traded_value
 from lotwise.operators.holdings import valued_positions, with_instrument_facts
@@ -114,13 +114,14 @@ def portfolio_value_at_risk(orders: DataFrame, quotes: DataFrame, tail_percent:
     """Replay every past day's returns on each account's current positions, and look at the worst days.
 
     `value_at_risk` is the smallest loss among the worst `tail_percent` of the days, `expected_shortfall` their mean.
+    Both are null while there is no return at all.
     """
     returns = checkpoint(daily_returns(daily_closes(quotes)))
     calendar = Calendar(returns)
     positions = checkpoint(valued_positions(orders, quotes))
     spells = positions.withColumns(
-        {"weight": F.col("market_value"), "first_step": F.lit(0), "last_step": F.lit(calendar.length - 1)}
-    ).where(F.col("last_step") >= 0)
+        {"weight": F.col("market_value"), "first_step": F.lit(0), "last_step": F.lit(max(calendar.length - 1, 0))}
+    )
     gains = sum_along_paths(spells, whole_paths(calendar.as_points(returns, "daily_return")))
 
     tail_days = max(1, math.ceil(calendar.length * tail_percent / 100))
@@ -138,7 +139,7 @@ def portfolio_value_at_risk(orders: DataFrame, quotes: DataFrame, tail_percent:
             "account_id",
             "market_value",
             F.array_min("tail").alias("value_at_risk"),
-            (F.aggregate("tail", F.lit(0.0), lambda total, loss: total + loss) / tail_days).alias("expected_shortfall"),
+            F.try_divide(array_sum(F.col("tail")), F.array_size("tail")).alias("expected_shortfall"),
         )
     )
 

@@ -18,16 +18,21 @@ from lotwise.storage.tables import replace_table
 from lotwise.tariff import STANDARD_TARIFF, Tariff
 
 
-def quarantine_refused(load: FileLoad, path: str, strict: bool = False) -> None:
-    """List the refused files with their first error as CSV, or with `strict` fail on the first instead."""
+def record_verdicts(load: FileLoad, output_folder: str, kind: str, strict: bool = False) -> None:
+    """Quarantine the refused files with their first error in the CSV table `refused_<kind>`.
+
+    `accepted_<kind>` gives the path behind the number of every other file. With `strict`, fail on the first refused
+    file instead.
+    """
     if strict:
         load.require_all_accepted()
-    write_csv(load.refused, path)
+    write_csv(load.refused, f"{output_folder}/refused_{kind}")
+    write_csv(load.accepted, f"{output_folder}/accepted_{kind}")
 
 
 def write_orders(load: FileLoad, output_folder: str, strict: bool = False) -> DataFrame:
     """Write loaded exports as `orders` and `refused_exports`, and return the orders as written."""
-    quarantine_refused(load, f"{output_folder}/refused_exports", strict)
+    record_verdicts(load, output_folder, "exports", strict)
     return publish_csv(load.rows.select("export_id", "account_id", "line_no", *ORDER), f"{output_folder}/orders")
 
 
@@ -49,7 +54,7 @@ def ingest_quotes(spark: SparkSession, input_folder: str, output_folder: str, st
     refused workbook fails the job before anything is written.
     """
     load = load_workbooks(read_workbook_files(spark, input_folder))
-    quarantine_refused(load, f"{output_folder}/refused_workbooks", strict)
+    record_verdicts(load, output_folder, "workbooks", strict)
     write_csv(load.rows.select(*QUOTE).withColumnRenamed("quote_date", "date"), f"{output_folder}/quotes")
     return load.rows.select("workbook_id", "row_no", *QUOTE)
 
@@ -57,14 +62,14 @@ def ingest_quotes(spark: SparkSession, input_folder: str, output_folder: str, st
 def ingest_target_files(spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False) -> DataFrame:
     """Load a folder of price target CSV files into the Parquet table `targets`, and list `refused_targets`."""
     load = load_csv_files(read_csv_files(spark, input_folder), TARGET_LAYOUT)
-    quarantine_refused(load, f"{output_folder}/refused_targets", strict)
+    record_verdicts(load, output_folder, "targets", strict)
     return replace_table(load.rows.drop("path"), f"{output_folder}/targets")
 
 
 def ingest_quote_files(spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False) -> DataFrame:
     """Load quote CSV files of both layouts into the Parquet table `quotes_by_date`, and list `refused_quotes`."""
     load = load_csv_files(read_csv_files(spark, input_folder), QUOTE_LAYOUT)
-    quarantine_refused(load, f"{output_folder}/refused_quotes", strict)
+    record_verdicts(load, output_folder, "quotes", strict)
     return replace_table(load.rows.drop("path"), f"{output_folder}/quotes_by_date", ["quote_date"])
 
 
@@ -104,5 +109,5 @@ def build_order_history(exports: DataFrame, output_folder: str, tariff: Tariff =
     listed in `refused_exports`.
     """
     load = load_exports(exports.select("export_id", "account_id", "received_at", "content"), tariff)
-    quarantine_refused(load, f"{output_folder}/refused_exports")
+    record_verdicts(load, output_folder, "exports")
     return replace_table(merge_overlapping_exports(load.rows), f"{output_folder}/order_history")

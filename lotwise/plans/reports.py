@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from lotwise.errors import NoExecutedOrdersError
 from lotwise.operators import profit, upside
 from lotwise.operators.fills import is_executed
-from lotwise.plans.ingest import ingest_quotes, quarantine_refused, write_orders
+from lotwise.plans.ingest import ingest_quotes, record_verdicts, write_orders
 from lotwise.sinks.delimited import publish_csv, write_csv
 from lotwise.sinks.profit_text import read_reports, write_reports
 from lotwise.sources.csv_files import ORDER_LAYOUT, TARGET_LAYOUT, load_csv_files, read_csv_files
 from lotwise.sources.exports import load_exports, read_export_files
-from lotwise.sources.files import ACCEPTED, FileLoad
+from lotwise.sources.files import FileLoad
 from lotwise.storage.scratch import checkpoint
 from lotwise.tariff import STANDARD_TARIFF, Tariff
 
@@ -82,7 +82,7 @@ def report_order_files(
     Writes the text `reports`, `refused_orders` and `idle_files`.
     """
     load = load_csv_files(read_csv_files(spark, input_folder), ORDER_LAYOUT)
-    quarantine_refused(load, f"{output_folder}/refused_orders", strict)
+    record_verdicts(load, output_folder, "orders", strict)
     return _report_each_file(load, ["file_id"], output_folder, tariff, file_per_report)
 
 
@@ -115,7 +115,7 @@ def report_upside_from_files(
     if strict:
         targets.require_all_accepted()
     quotes = ingest_quotes(spark, workbook_folder, output_folder, strict)
-    quarantine_refused(targets, f"{output_folder}/refused_targets")
+    record_verdicts(targets, output_folder, "targets")
 
     priced = upside.join_targets_to_quotes(targets.rows, upside.latest_day(quotes), "workbook_id")
     valued = upside.with_projected_profit(priced, investment, tariff)
@@ -134,7 +134,6 @@ def _report_each_file(
 ) -> DataFrame:
     ledger = checkpoint(profit.instrument_ledger(load.rows, by, tariff))
     write_reports(ledger, f"{output_folder}/reports", load.id_column, file_per_report)
-    accepted = load.verdicts.where(F.col("verdict") == ACCEPTED).select(*by, "path")
-    idle = accepted.join(ledger.select(load.id_column).distinct(), load.id_column, "left_anti")
+    idle = load.accepted.select(*by, "path").join(ledger.select(load.id_column).distinct(), load.id_column, "left_anti")
     write_csv(idle, f"{output_folder}/idle_files")
     return profit.report_columns(ledger, by)

@@ -16,7 +16,7 @@ from lotwise.functions.text import (
 from lotwise.operators.orders import check_orders
 from lotwise.relational.shaping import computed_once
 from lotwise.schemas import ORDER, RAW_ORDER_FIELDS
-from lotwise.sources.files import ACCEPTED, FileLoad, origin_columns, read_files, spread_lines
+from lotwise.sources.files import ACCEPTED, FileLoad, origin_columns, read_files, spread_lines, stream_files
 from lotwise.storage.scratch import checkpoint
 from lotwise.tariff import STANDARD_TARIFF, Tariff
 
@@ -29,6 +29,11 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_files(spark, folder, "export_id", ["account_id"])
 
 
+def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of `read_export_files` as a stream of arriving exports."""
+    return stream_files(spark, folder, "export_id", ["account_id"])
+
+
 def decode_exports(files: DataFrame) -> DataFrame:
     """Replace each file's `content` by its `text`, which is null if the file is malformed in its encoding."""
     return files.select(*origin_columns(files), decode_windows_1250(F.col("content")).alias("text"))

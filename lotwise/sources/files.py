@@ -19,7 +19,9 @@ from lotwise.storage.scratch import checkpoint
 
 ACCEPTED = "accepted"
 
+_SCANNED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LINES_PER_BLOCK = 1024
+# Up to this many numbers of refused files, 8 MB, are broadcast. More are joined by a shuffle.
 _BROADCAST_IDS = 1_000_000
 
 
@@ -33,17 +35,21 @@ def read_files(spark: SparkSession, folder: str, id_column: str, labels: Sequenc
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     # Spark would start a task for every few dozen files, however small they are.
     tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    filled = scan.select(_plain_uri(F.col("_metadata.file_path")).alias("path"), "content").coalesce(tasks)
+    filled = _contents(scan).coalesce(tasks)
     # Spark's scan skips files without bytes, but they need a verdict too.
     listed = listed_files(scan).select(_plain_uri(F.col("path")).alias("path"))
     empty = listed.join(filled.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    _require_distinct_ids(_labelled(listed, id_column, ()), id_column)
+    return _labelled(filled.unionByName(empty), id_column, labels)
 
-    path = F.col("path")
-    file_id = F.coalesce(_label(F.substring_index(path, "/", -1), id_column), F.xxhash64(path)).alias(id_column)
-    _require_distinct_ids(listed.select(file_id, path), id_column)
-    return filled.unionByName(empty).select(
-        file_id, *(_label(path, name).alias(name) for name in labels), "path", "content"
-    )
+
+def stream_files(
+    spark: SparkSession, folder: str, id_column: str, labels: Sequence[str] = (), files_per_batch: int = 10_000
+) -> DataFrame:
+    """The rows of `read_files` for the files that arrive in a folder. A stream never sees a file without bytes."""
+    reader = spark.readStream.format("binaryFile").schema(_SCANNED_FILE)
+    scan = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder)
+    return _labelled(_contents(scan), id_column, labels)
 
 
 def origin_columns(files: DataFrame) -> list[str]:
@@ -73,6 +79,11 @@ class FileLoad:
             refused = F.broadcast(refused)
         return cls(id_column, rows.join(refused, id_column, "left_anti"), verdicts)
 
+    @property
+    def accepted(self) -> DataFrame:
+        """The verdicts on the files that were loaded."""
+        return self.verdicts.where(F.col("verdict") == ACCEPTED)
+
     @property
     def refused(self) -> DataFrame:
         """The verdicts on the files that gave no rows."""
@@ -86,6 +97,16 @@ class FileLoad:
             raise InvalidInputError(f"File refused: {details}")
 
 
+def _contents(scan: DataFrame) -> DataFrame:
+    return scan.select(_plain_uri(F.col("_metadata.file_path")).alias("path"), "content")
+
+
+def _labelled(files: DataFrame, id_column: str, labels: Sequence[str]) -> DataFrame:
+    path = F.col("path")
+    file_id = F.coalesce(_label(F.substring_index(path, "/", -1), id_column), F.xxhash64(path))
+    return files.select(file_id.alias(id_column), *(_label(path, name).alias(name) for name in labels), "*")
+
+
 def _label(path: Column, name: str) -> Column:
     return F.regexp_extract(path, rf".*\b{name}=(-?\d+)", 1).try_cast("bigint")
 

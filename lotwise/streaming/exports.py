@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.functions.money import sum_where
+from lotwise.relational.joins import null_safe_join
 from lotwise.sources.exports import load_exports
 from lotwise.storage.tables import AppendTable
 from lotwise.streaming.job import StreamJob
@@ -26,7 +27,7 @@ class ExportIngestStream(StreamJob):
         self.refused = AppendTable(spark, f"{folder}/refused")
 
     def start(self, exports: DataFrame) -> list[StreamingQuery]:
-        """Follow a stream with one row per file: a unique `export_id`, `account_id` and `content`."""
+        """Follow rows of a unique `export_id`, `account_id` and `content`, such as those of `stream_export_files`."""
         return [self._start(exports.writeStream.foreachBatch(self._load), "exports")]
 
     def read(self) -> DataFrame:
@@ -41,12 +42,10 @@ class ExportIngestStream(StreamJob):
             filled_shares=sum_where(F.col("status") == "Filled", F.col("filled_quantity")),
             last_submission=F.max("submission_time"),
         )
-        return (
-            per_account(self.files, files=F.count("*"), deliveries=F.count_distinct("digest"))
-            .join(per_account(self.refused, refused=F.count("*")), "account_id", "left")
-            .join(loaded, "account_id", "left")
-            .fillna(0, ["refused", "orders", "filled_shares"])
-        )
+        accounts = per_account(self.files, files=F.count("*"), deliveries=F.count_distinct("digest"))
+        for figures in (per_account(self.refused, refused=F.count("*")), loaded):
+            accounts = null_safe_join(accounts, figures, ["account_id"], "left")
+        return accounts.fillna(0, ["refused", "orders", "filled_shares"])
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
         # Deliveries are told apart on the small record of files, so the contents are never shuffled by digest.

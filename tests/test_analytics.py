@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lotwise.operators import activity, lots
 from lotwise.operators.correlations import correlated_instruments
 from lotwise.operators.peers import similar_portfolios
-from lotwise.operators.performance import money_weighted_return
+from lotwise.operators.performance import money_weighted_return, portfolio_value_at_risk
 from lotwise.plans.histories import write_trader_sketches
 from lotwise.queries import portfolios, portfolios_sql, similarity, similarity_sql
 from lotwise.sources.tables import read_orders
@@ -66,6 +66,11 @@ def test_a_thirty_year_holding_does_not_overflow_and_a_same_day_trade_is_unsolve
     assert (hasty.solved, hasty.daily_growth) == (False, None)
 
 
+def test_without_any_return_a_portfolio_has_a_value_but_no_known_risk(spark):
+    risk = portfolio_value_at_risk(table(spark, "trade_orders", [{}]), table(spark, "quotes", [{}]))
+    assert_same_rows(risk, [(1, 100.0, None, None)])
+
+
 @pytest.fixture
 def crowd(spark):
     """90,000 fills of one instrument by 50,000 accounts over three months, and one lone fill."""

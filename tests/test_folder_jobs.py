@@ -119,5 +119,14 @@ def test_one_file_goes_through_the_command_line(spark, tmp_path, out, capsys):
 
     assert main(["trade-report", str(tmp_path / "my orders.Csv"), out, "--tax-rate", "0", "--file-per-report"]) == 0
     (folder,) = Path(out, "reports").glob("export_id=*")
+    (listed,) = read_csv(spark, f"{out}/accepted_exports", {"export_id": "bigint", "path": "string"}).collect()
+    assert folder.name == f"export_id={listed.export_id}" and listed.path.endswith("orders.Csv")
     assert main(["show-report", out, *folder.name.split("=")]) == 0
     assert "Net Profit: 114.20" in capsys.readouterr().out
+
+
+def test_a_query_runs_by_its_name(spark, small_dir, out):
+    assert main(["query", "profit_steps.portfolio_totals", small_dir, out]) == 0
+    assert spark.read.parquet(f"{out}/portfolio_totals").count() == 1
+    with pytest.raises(SystemExit):
+        main(["query", "profit_steps.read_orders", small_dir, out])

@@ -8,6 +8,7 @@ import pytest
 
 from lotwise.queries import profit_sql
 from lotwise.queries.common_sql import FILLS
+from lotwise.sources.exports import stream_export_files
 from lotwise.sources.tables import stream_table
 from lotwise.streaming.bursts import TradingBurstStream
 from lotwise.streaming.exports import ExportIngestStream
@@ -17,7 +18,7 @@ from lotwise.streaming.profit import ProfitReportStream
 from lotwise.streaming.targets import LiveUpsideStream, TargetAlertStream
 from lotwise.streaming.turnover import DailyTurnoverStream
 from tests.support.comparison import assert_same_rows, assert_same_table, rows_of, run_sql
-from tests.support.rows import arrow_table, export, order_line, table
+from tests.support.rows import arrow_table, export, order_line, table, write_files
 
 NOON = datetime(2025, 1, 15, 12)
 
@@ -72,6 +73,13 @@ def test_each_delivery_loads_once(spark, run, out):
     assert_same_rows(job.refused.read().select("export_id", "verdict"), [(7, "shape"), (4, "header")])
 
 
+def test_exports_stream_from_a_folder_of_plain_files(spark, tmp_path, out):
+    inbox = write_files(tmp_path / "in", dict.fromkeys(["a.csv", "b.csv", "account_id=4/a.csv"], export(order_line())))
+    job = ExportIngestStream(spark, out)
+    await_all(job.start(stream_export_files(spark, inbox)))
+    assert_same_rows(job.read().select("account_id", "files", "deliveries", "orders"), [(None, 2, 1, 1), (4, 1, 1, 1)])
+
+
 def test_an_older_message_never_overwrites_a_newer_state(spark, run, out):
     filled, invalid = {"message_id": 5}, {"message_id": 6, "status": "?"}
     pending = {"message_id": 2, "status": "Przyjęte", "filled_quantity": "0"}
