@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and authority, which means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = _resolve(spark, location)
