@@ -1,6 +1,7 @@
 """NumPy and Arrow helpers for the work inside a task. Ragged data is a flat array with offsets, as in Arrow."""
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def chained(hashes: np.ndarray | np.uint64, values: np.ndarray) -> np.ndarray:
+    """The hashes of sequences, each extended by one more 64-bit value."""
+    return mix(hashes + values.view(np.uint64))
+
+
+def row_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """A hash of each row of several 64-bit columns."""
+    return reduce(chained, columns, GOLDEN)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several runs begins when they are laid end to end, and last their total length."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
@@ -139,11 +150,18 @@ def sized_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int) ->
         yield _drained(held)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, sorted by an integer column, in batches that never divide the rows of one value."""
+def whole_groups(batches: Iterable[pa.RecordBatch], group: str, column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Like `sized_batches` for rows sorted by an integer `group`, but never dividing the rows of one group."""
+    for batch in _ending_with_groups(batches, group):
+        bounds = np.append(run_starts(batch[group].to_numpy()), batch.num_rows)
+        sizes = np.add.reduceat(pc.binary_length(batch[column]).to_numpy(), bounds[:-1], dtype=np.int64)
+        yield from (batch[bounds[part.start] : bounds[part.stop]] for part in sized_slices(sizes, limit))
+
+
+def _ending_with_groups(batches: Iterable[pa.RecordBatch], group: str) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
-        last_group = int(run_starts(batch[column].to_numpy())[-1])
+        last_group = int(run_starts(batch[group].to_numpy())[-1])
         if last_group:
             held.append(batch[:last_group])
             yield _drained(held)

@@ -6,7 +6,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.llm.documents import unused_name
 from lotwise.session import shuffle_partitions
 from lotwise.storage.scratch import scratch_folder
 

@@ -1,21 +1,42 @@
 """Ready-made reports over a stored corpus: each runs one operator with its production settings on all documents."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm.decontamination import benchmark_overlaps, contamination_report
-from lotwise.llm.documents import read_benchmark, read_documents, text_or_empty
+from lotwise.llm.documents import fold, read_benchmark, read_documents, read_labels, text_or_empty
 from lotwise.llm.exact_dedup import exact_duplicates
 from lotwise.llm.frames import store
+from lotwise.llm.kneser_ney import train_language_model
 from lotwise.llm.mixing import cycled_weights, mix_sources
+from lotwise.llm.near_dedup import Similarity, near_duplicates
+from lotwise.llm.quality import train_quality_model
 from lotwise.llm.secret_scan import GENERIC_RULES, find_secrets
 from lotwise.llm.sharding import hilbert_shards
+from lotwise.llm.suffix_dedup import remove_repeats
+from lotwise.llm.token_files import read_token_files, write_token_files
+from lotwise.storage.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+QUALITY_THRESHOLD = 0.3
 SHARDS = 40
+TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
 _RECORD_HEADER_BYTES = 16
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte passages that occur more than once, and a digest of the rest."""
+    return remove_repeats(read_documents(spark, data_dir), depth=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of the corpus's own size, with sources weighted 5, 2, 1."""
     docs = read_documents(spark, data_dir)
@@ -28,6 +49,14 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_documents(spark, data_dir)).drop("key")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document, from a model that has not seen the labels of one fold in five."""
+    docs, held_out = read_documents(spark, data_dir), fold(5) == 0
+    model = train_quality_model(docs, read_labels(spark, data_dir).where(~held_out))
+    scores = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word runs of benchmark items, and a digest of those items' ids."""
     docs = read_documents(spark, data_dir)
@@ -41,6 +70,22 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of each document under a trigram model counted on six folds in seven."""
+    docs, held_out = read_documents(spark, data_dir), fold(7) == 2
+    model = train_language_model(docs.where(~held_out), scratch_folder(spark, "language-model"), order=3)
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of those that the generic rules find."""
     kinds = [rule.kind for rule in GENERIC_RULES]
@@ -77,3 +122,16 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of at least 80% similarity in four-word shingles, and whether it stays."""
+    groups = near_duplicates(read_documents(spark, data_dir), Similarity(shingle_words=4, percent=80))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, with a tokenizer from TOKENIZER_DIR, and list what they hold per document."""
+    folder, tokenizer = scratch_folder(spark, "tokens"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    write_token_files(read_documents(spark, data_dir), folder, tokenizer, END_ID)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
