@@ -20,15 +20,10 @@ def clock_change_problem(local: Column, utc: Column) -> Column:
     """'skipped' for a time the market's clock never showed, 'ambiguous' for one it showed twice, else null.
 
     `utc` is `from_market_time(local)`, which silently resolves both with the offset from before the change. A skipped
-    time then does not convert back, and an ambiguous one also converts back under the offset of the day after.
-    Conversions are costly, so times with no change in the day ahead are let through after one.
+    time then does not convert back, and an ambiguous one is shown again an hour later.
     """
-    day = F.expr("INTERVAL 1 DAY")
-    return (
-        F.when(to_market_time(utc + day) == local + day, None)
-        .when(to_market_time(utc) != local, "skipped")
-        .when(to_market_time(from_market_time(local + day) - day) == local, "ambiguous")
-    )
+    shown_again = to_market_time(utc + F.expr("INTERVAL 1 HOUR")) == local
+    return F.when(to_market_time(utc) != local, "skipped").when(shown_again, "ambiguous")
 
 
 def whole_days_between(start: Column, end: Column) -> Column:
