@@ -29,7 +29,8 @@ def exact_duplicates(docs: DataFrame, sentences_per_chunk: int = 32, fingerprint
     chunked = _chunked(docs, sentences_per_chunk, fingerprint_bits)
     listed = store(chunked.select("key", "fingerprints", F.sha2("text", 256).alias("text_sha256")))
     recipes = _with_recipes(listed, chunked)
-    groups = store(recipes.groupBy("recipe").agg(F.max("key.doc_id").alias("keep_id"), F.count("*").alias("group_size")))
+    figures = F.max("key.doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    groups = store(recipes.groupBy("recipe").agg(*figures))
     return counted_join(recipes, groups, "recipe", "group_size", ["key"]).select(
         "key",
         "key.doc_id",

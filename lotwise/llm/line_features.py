@@ -71,7 +71,8 @@ def _word_shares(words: Words, text_of_line: np.ndarray) -> np.ndarray:
     doubled[1:] = in_line[1:] == in_line[:-1]
     whole = np.flatnonzero(line[:-2] == line[2:])
     in_phrase[whole] = _repeated((in_text[whole] * GOLDEN + in_text[whole + 1]) * GOLDEN + in_text[whole + 2])
-    marks = (words.lengths <= _SHORT_WORD_BYTES, words.lengths > _LONG_WORD_BYTES, doubled, _repeated(in_line), in_phrase)
+    short, long = words.lengths <= _SHORT_WORD_BYTES, words.lengths > _LONG_WORD_BYTES
+    marks = (short, long, doubled, _repeated(in_line), in_phrase)
     counts = np.column_stack([np.diff(offsets_of(marked)[words.offsets]) for marked in marks])
     return counts / np.maximum(np.diff(words.offsets), 1)[:, None]
 

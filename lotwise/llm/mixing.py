@@ -38,7 +38,8 @@ class Mix:
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources, by code point and with null last, the weights of `cycle` over and over."""
-    ranked, _ = with_ranks(docs.select(_source().source.alias("source")).distinct(), [F.asc_nulls_last("source")], "rank")
+    sources = docs.select(_source().source.alias("source")).distinct()
+    ranked, _ = with_ranks(sources, [F.asc_nulls_last("source")], "rank")
     turn = (F.col("rank") % len(cycle)).cast("int")
     return ranked.select("source", F.get(F.lit([float(weight) for weight in cycle]), turn).alias("weight"))
 

@@ -26,7 +26,8 @@ def dealt_blocks(grams: Sequence[np.ndarray], counts: Sequence[np.ndarray], shar
     # One sort orders by shard, then by the leading ids as far as they are small, and brings equal n-grams together.
     key = hashes
     for ids in reversed(grams[:2]):
-        key = key >> _SORTED_ID_BITS | np.minimum(ids, (1 << _SORTED_ID_BITS) - 1).view(np.uint64) << 64 - _SORTED_ID_BITS
+        small_ids = np.minimum(ids, (1 << _SORTED_ID_BITS) - 1).view(np.uint64)
+        key = key >> _SORTED_ID_BITS | small_ids << 64 - _SORTED_ID_BITS
     order = np.argsort(key >> shards.bit_length() | shard.astype(np.uint64) << 64 - shards.bit_length())
     kept, sums = _summed(hashes, counts, order)
 

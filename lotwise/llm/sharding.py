@@ -53,7 +53,8 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def shard_ranges(sharded: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
     """Each shard's row count and, per dimension, its `low` and `high` value: what a reader prunes by."""
     ranges = (
-        F.struct(F.min(value).alias("low"), F.max(value).alias("high")).alias(name) for name, value in dimensions.items()
+        F.struct(F.min(value).alias("low"), F.max(value).alias("high")).alias(name)
+        for name, value in dimensions.items()
     )
     return sharded.groupBy("shard").agg(F.count("*").alias("rows"), *ranges)
 

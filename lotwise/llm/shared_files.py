@@ -1,23 +1,23 @@
-"""Binary files that tasks write to and read from a shared folder, given as a URI.
+"""Binary files that tasks write to and read from a shared folder, given by its qualified location.
 
 Every attempt of a task writes under a name of its own, and a file counts only once a table that Spark has
 committed names it. What a lost executor left half written is therefore never read.
 """
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 
+from lotwise.storage.task_files import resolve
+
 
 @contextmanager
 def new_file(folder: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile]]:
     """The name of a new file, and a stream that writes it."""
-    system, path = _resolve(folder)
+    system, path = resolve(folder)
     system.create_dir(path)
     name = f"{uuid.uuid4().hex}{suffix}"
     with system.open_output_stream(f"{path}/{name}", compression=None) as stream:
@@ -26,11 +26,7 @@ def new_file(folder: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile]]:
 
 def file_content(folder: str, name: str) -> pa.Buffer:
     """A file's bytes: memory-mapped from a mounted folder, and fetched from a store that cannot be mapped."""
-    system, path = _resolve(folder)
+    system, path = resolve(folder)
     opener = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
     with opener(f"{path}/{name}") as source:
         return source.read_buffer()
-
-
-def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe=":/@"))

@@ -57,7 +57,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one slice of the texts after another, their ids and how many each text has."""
         data, offsets = raw_bytes(texts)
-        return self._whole(data, offsets) if self.token_bytes is None or not len(data) else self._by_piece(data, offsets)
+        in_pieces = self.token_bytes is not None and len(data) > 0
+        return self._by_piece(data, offsets) if in_pieces else self._whole(data, offsets)
 
     def _whole(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         texts = binary_array(data, offsets).cast(pa.large_string())

@@ -89,7 +89,8 @@ def write_tables(folder, **tables: pa.Table) -> str:
 
 
 def stored_rows(data_dir: str, name: str = "documents", columns=("doc_id", "text")) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    stored = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
+    return list(zip(*stored.to_pydict().values(), strict=True))
 
 
 def run_sql(data_dir: str, sql: str, *names: str) -> pa.Table:

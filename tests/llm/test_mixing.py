@@ -46,7 +46,7 @@ def test_the_report_meets_capped_targets_on_odd_documents(spark, tmp_path):
 @pytest.fixture(scope="module")
 def planned(spark):
     docs = frame(spark, [(n, prose(n, 20 + n % 50), "hot" if n % 3 else f"s{n % 4}") for n in [*range(300), 1, 1]])
-    weights = spark.createDataFrame([("hot", 4), ("s0", 2), ("s1", 2), ("s2", 1), ("absent", 9)], "source string, weight int")
+    weights = spark.createDataFrame([("hot", 4), ("s0", 2), ("s1", 2), ("s2", 1), ("absent", 9)], ["source", "weight"])
     return docs, weights, mix_sources(docs, weights, block_words=16)
 
 

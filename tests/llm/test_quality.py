@@ -18,7 +18,8 @@ from tests.support.comparison import assert_same_rows, rows_of
 
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(1)
-    field, features, offsets = ChainCrf(rng.normal(size=3), rng.normal(size=(2, 2))), rng.normal(size=(9, 3)), [0, 1, 6, 9]
+    field = ChainCrf(rng.normal(size=3), rng.normal(size=(2, 2)))
+    features, offsets = rng.normal(size=(9, 3)), [0, 1, 6, 9]
     marginals, transitions, log_partition = [], np.zeros((2, 2)), 0
     for start, end in itertools.pairwise(offsets):
         labellings = np.array(list(itertools.product([0, 1], repeat=end - start)))
@@ -48,7 +49,8 @@ def test_held_out_documents_are_classified_well(spark, medium_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in report)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in report)
     for label, least in [(1, 0.97), (0, 0.7)]:
-        assert np.mean([row.predicted == label for row in report if row.held_out and labels.get(row.doc_id) == label]) >= least
+        judged = [row for row in report if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in judged]) >= least
 
 
 def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):

@@ -28,10 +28,9 @@ def test_the_report_has_equal_shards_with_gapless_slots_on_any_partitioning(spar
     rows = [*stored_rows(small_dir), *odd_rows(), *((n, "copy", "hot") for n in range(5000, 5200))]
     data_dir = write_tables(tmp_path, documents=table(rows))
     report = shard_assignment(spark, data_dir)
-    assert_same_rows(
-        report.drop("shard", "slot"),
-        [(doc_id, len(data := (text or "").encode()) + 16, zlib.crc32(data), "rows", None) for doc_id, text in rows],
-    )
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text, *_ in rows]
+    described = [(doc_id, len(data) + 16, zlib.crc32(data), "rows", None) for doc_id, data in encoded]
+    assert_same_rows(report.drop("shard", "slot"), described)
     slots = defaultdict(list)
     for shard, slot in sorted(rows_of(report.select("shard", "slot"))):
         slots[shard].append(slot)
@@ -42,7 +41,7 @@ def test_the_report_has_equal_shards_with_gapless_slots_on_any_partitioning(spar
 
 
 def test_a_filter_on_either_dimension_skips_most_written_shards(spark, out):
-    grid = spark.range(4096).select(F.col("id").alias("doc_id"), (F.col("id") % 64).alias("x"), F.expr("id div 64 AS y"))
+    grid = spark.range(4096).selectExpr("id AS doc_id", "id % 64 AS x", "id div 64 AS y")
     dimensions = {"x": F.col("x"), "y": F.format_string("%02d", "y")}
     sharded = hilbert_shards(grid, list(dimensions.values()), shards=16)
     boxes = shard_ranges(sharded, dimensions).collect()
