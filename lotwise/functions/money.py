@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# From here on a double cannot hold fractions of a cent, so there is nothing left to sum exactly.
-_EXACT_LIMIT = 1e13
+# From here on a double holds no fractions of a cent.
+_WHOLE_CENTS_ONLY = 2.0**53 / 100
 
 
 def round_whole(amount: Column) -> Column:
@@ -41,19 +41,16 @@ def exact_sum(amount: Column) -> Column:
     """Aggregate: the exact sum of amounts rounded to 8 decimals, and 0 if there are none.
 
     A plain sum of doubles depends on row order, and so moves by a cent when it lands on a half-cent tie.
-    Whole cents and the remainders are added as integers instead. NaN, infinities and huge amounts are added
-    as doubles, so they carry through.
+    Whole cents are added as decimals instead, and the remainders as integers. NaN and infinities carry through.
+    Only what 38 digits cannot hold is left to doubles, so no amounts make the sum fail.
     """
-    countable = F.abs(amount) < _EXACT_LIMIT
     cents = F.rint(amount * 100)
-    remainder = F.rint((amount - cents / 100) * 1e8)
-
-    def total(units: Column, unit: str) -> Column:
-        counted = F.sum(F.when(countable, units.cast("bigint")))
-        return counted.cast("decimal(19, 0)") * F.lit(unit).cast("decimal(8, 8)")
-
-    exact = (total(cents, "0.01") + total(remainder, "0.00000001")).cast("double")
-    return F.coalesce(exact, F.lit(0.0)) + sum_where(~countable, amount)
+    # The way through an integer gives the same decimal much faster.
+    whole = F.coalesce(cents.try_cast("bigint").cast("decimal(38, 0)"), cents.try_cast("decimal(38, 0)"))
+    remainder = F.when(F.abs(amount) < _WHOLE_CENTS_ONLY, F.rint((amount - cents / 100) * 1e8).cast("bigint"))
+    units = F.try_add(F.try_multiply(F.try_sum(whole), F.lit(10**6)), F.coalesce(F.sum(remainder), F.lit(0)))
+    exact = F.concat(units.cast("string"), F.lit("e-8")).cast("double")
+    return F.coalesce(F.when(F.max(F.abs(cents)) < 1e37, exact), F.sum(amount), F.lit(0.0))
 
 
 def sum_where(condition: Column, value: Column) -> Column:

@@ -3,6 +3,7 @@
 Spark's casts alone are too forgiving for validation: they accept padding, `1d`, `0x1p3` and `2025-1`.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from lotwise.functions.money import is_finite
 from lotwise.functions.text import empty_as_null
 
+DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches a pattern."""
@@ -25,7 +28,13 @@ def parse_integer(text: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number; sign, point and exponent are optional."""
     number = text.try_cast("double")
-    return F.when(matches(text, r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?") & is_finite(number), number)
+    return F.when(matches(text, DECIMAL_NUMBER) & is_finite(number), number)
+
+
+def parse_float(text: Column) -> Column:
+    """A decimal number, infinite if it overflows, or `inf`, `infinity` or `nan` in any case and with any sign."""
+    number = matches(text, rf"{DECIMAL_NUMBER}|(?i:[+-]?inf(?:inity)?)")
+    return F.when(number, text.try_cast("double")).when(matches(text, r"(?i:[+-]?nan)"), math.nan)
 
 
 def parse_date(text: Column) -> Column:

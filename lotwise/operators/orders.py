@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.parsing import first_true, parse_day_first_time, parse_decimal, parse_integer, parse_word
+from lotwise.functions.parsing import first_true, parse_day_first_time, parse_float, parse_integer, parse_word
 from lotwise.functions.text import empty_as_null, is_empty, strip
 from lotwise.functions.times import clock_change_problem, from_market_time
 from lotwise.operators.fills import traded_value
@@ -42,8 +42,8 @@ def share_count(text: Column) -> Column:
 
 
 def limit_price(text: Column) -> Column:
-    """A price written with a decimal comma or point; null if unreadable."""
-    return parse_decimal(F.replace(strip(text), F.lit(","), F.lit(".")))
+    """A price written with a decimal comma or point, or named as infinite or NaN; null if unreadable."""
+    return parse_float(F.replace(strip(text), F.lit(","), F.lit(".")))
 
 
 def order_type(price_limit: Column, activation_limit: Column) -> Column:

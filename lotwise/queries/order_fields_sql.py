@@ -1,5 +1,7 @@
 """DuckDB SQL for the queries of `order_fields`."""
 
+_DECIMAL = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+
 
 def _stripped(field: str) -> str:
     return rf"regexp_replace({field}, '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$', '', 'g')"
@@ -13,11 +15,13 @@ def whole_number(text: str) -> str:
 def decimal_number(text: str) -> str:
     """SQL that reads text as a finite decimal number, or gives null."""
     number = f"TRY_CAST({text} AS DOUBLE)"
-    pattern = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({number}) THEN {number} END"
+    return f"CASE WHEN regexp_full_match({text}, '{_DECIMAL}') AND isfinite({number}) THEN {number} END"
 
 
 _PRICE_TEXT = f"replace({_stripped('r.price_limit')}, ',', '.')"
+_PRICE = f"""
+CASE WHEN regexp_full_match({_PRICE_TEXT}, '{_DECIMAL}|(?i:[+-]?(inf|infinity|nan))')
+     THEN TRY_CAST({_PRICE_TEXT} AS DOUBLE) END"""
 
 # Warsaw is one or two hours ahead of UTC. A local time is valid if exactly one of the two readings leads back to it.
 CHECKED_ORDERS = rf"""
@@ -28,7 +32,7 @@ parsed_orders AS (
            CASE upper({_stripped("side")}) WHEN 'K' THEN 'Buy' WHEN 'S' THEN 'Sell' END AS order_side,
            {whole_number(_stripped("r.quantity"))} AS quantity,
            {whole_number(_stripped("r.filled_quantity"))} AS filled_quantity,
-           {decimal_number(_PRICE_TEXT)} AS price,
+           {_PRICE} AS price,
            CASE lower({_stripped("r.status")})
                WHEN 'przyjęte' THEN 'Pending' WHEN 'zamknięte' THEN 'Closed' WHEN 'zrealizowane' THEN 'Filled'
                WHEN 'anulowane' THEN 'Cancelled' WHEN 'odrzucone' THEN 'Rejected' END AS status,

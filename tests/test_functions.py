@@ -2,9 +2,10 @@
 
 import codecs
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from random import Random
+from zoneinfo import ZoneInfo
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.delimited import quote, split_fields, split_records
 from lotwise.functions.money import exact_sum, ieee_divide, round_cents, round_whole
-from lotwise.functions.parsing import parse_as, parse_day_first_time
+from lotwise.functions.parsing import parse_as, parse_day_first_time, parse_float
 from lotwise.functions.text import decode_windows_1250, strip
 from lotwise.functions.times import clock_change_problem, from_market_time, iso_text, whole_days_between
 from tests.support import by_hand
@@ -52,6 +53,9 @@ def test_exact_sum_equals_decimal_arithmetic(spark, amounts, partitions):
         ([None], 0.0),
         ([0.1] * 10, 1.0),
         ([4e12 + 0.25, 0.01, -4e12], 0.26),
+        ([9.9e12] * 10_000, 9.9e16),
+        ([1e25, 0.01, -1e25], 0.01),
+        ([2.0**115] * 64, 2.0**121),
         ([1e300, 1.0], 1e300),
         ([1.0, math.inf], math.inf),
         ([math.inf, -math.inf], math.nan),
@@ -80,6 +84,26 @@ def test_parsers_take_only_their_own_form(spark, kind, accepted, refused):
     assert parsed == [*accepted.values(), *[None] * (len(refused) + 2)]
 
 
+def test_a_price_may_be_infinite_or_not_a_number(spark):
+    texts = ["1e999", "-1e999", "INF", "-Infinity", "+inf", "nan", "-NaN", "1.5", "infinit", "na", "1d", "", None]
+    expected = ["inf", "-inf", "inf", "-inf", "inf", "nan", "nan", "1.5", *["None"] * 5]
+    assert list(map(str, evaluate(spark, parse_float, "string", texts))) == expected
+
+
+def test_every_half_hour_of_four_years_agrees_with_the_zone_database(spark):
+    def by_zone(time):
+        first, second = (time.replace(tzinfo=ZoneInfo("Europe/Warsaw"), fold=fold) for fold in (0, 1))
+        if first.utcoffset() == second.utcoffset():
+            return str(first.astimezone(timezone.utc).replace(tzinfo=None))
+        return "ambiguous" if first.utcoffset() > second.utcoffset() else "skipped"
+
+    def read(local):
+        return F.coalesce(clock_change_problem(local, from_market_time(local)), from_market_time(local).cast("string"))
+
+    times = [datetime(2023, 1, 1) + timedelta(minutes=30 * step) for step in range(48 * 1461)]
+    assert evaluate(spark, read, "timestamp_ntz", times) == list(map(by_zone, times))
+
+
 def test_market_times_next_to_a_clock_change(spark):
     expected = {
         "01.04.2025 15:09:10": datetime(2025, 4, 1, 13, 9, 10),
