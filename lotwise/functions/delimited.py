@@ -15,6 +15,20 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED_PART = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
 _FIELD_IN_FILE = rf"{_QUOTED_PART}(?:[^;\r\n]++|\r(?!\n))*+"
 
+# One record of text whose lines end in a line feed.
+RECORD_IN_LINES = rf"{_QUOTED_PART}[^;\n]*+(?:;{_QUOTED_PART}[^;\n]*+)*+"
+
+
+def join_quoted_lines(lines: Column) -> Column:
+    """Move each line that continues a quoted field up to where its record starts, leaving an empty line behind."""
+    text = F.concat(F.lit("\n"), F.array_join(lines, "\n"))
+    records = F.regexp_extract_all(text, F.lit(rf"\n({RECORD_IN_LINES})"), 1)
+
+    def padded(record: Column) -> Column:
+        return F.concat(F.array(record), F.array_repeat(F.lit(""), F.regexp_count(record, F.lit("\n"))))
+
+    return F.flatten(F.transform(records, padded))
+
 
 def split_records(text: Column) -> Column:
     """The records of a file, without their line ends and without empty lines."""

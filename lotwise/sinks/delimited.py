@@ -1,5 +1,6 @@
 """Tables as folders of headed, semicolon-separated UTF-8 files that read back to the same values."""
 
+import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from lotwise.functions.delimited import SEPARATOR
 from lotwise.functions.times import iso_text
 from lotwise.schemas import Columns, ddl
-from lotwise.storage.folders import listed_files
 
 _DIALECT = {
     "sep": SEPARATOR,
@@ -28,17 +28,19 @@ _READ_OPTIONS = {
     "mode": "FAILFAST",
     "enforceSchema": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]'Z'",
-    # An empty field is always null. Naming a non-character here keeps a quoted empty text from being null too.
-    "nullValue": "\uffff",
+    # An empty field is always null. Naming a text that no table holds keeps a quoted empty one from being null too.
+    "nullValue": uuid.uuid4().hex,
 }
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), records_per_file: int = _RECORDS_PER_FILE
+) -> None:
     """Replace the table at `path`. Sorted rows stay sorted, within each file and from one file name to the next."""
     times = {name: iso_text(F.col(name)) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
     writer = balanced.withColumns(times).write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE, partitionOverwriteMode="static").csv(path)
+    writer.options(**_DIALECT, maxRecordsPerFile=records_per_file, partitionOverwriteMode="static").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
@@ -47,8 +49,8 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     Other columns are ignored. All files must have the same header; one that differs fails the scan. For folders
     of mixed layouts see `lotwise.sources.csv_files`.
     """
-    sample = listed_files(spark.read.text(path)).first()
-    header = spark.read.options(**_DIALECT).csv(unquote(sample.path)).columns if sample else []
+    sample = spark.read.text(path).select("_metadata.file_path").first()
+    header = spark.read.options(**_DIALECT).csv(unquote(sample.file_path)).columns if sample else []
     in_file_order = {**dict.fromkeys(header, "string"), **columns}
     return _scan(spark, path, in_file_order).select(*columns)
 

@@ -1,21 +1,24 @@
 """Headed, semicolon-separated UTF-8 files, each with a column order of its own.
 
 Spark's CSV reader applies one layout to a whole folder and cannot number records or refuse a file. So the files
-are split into records as columns, and every file is bound by its own header.
+are split into records as columns, and every file is bound by its own header. A file may come as several rows, each a
+block of it that starts with the header and says in `rows_before` how many records precede it.
 """
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.delimited import header_index, split_fields, split_records
-from lotwise.functions.parsing import first_true, parse_as
+from lotwise.functions.parsing import DECIMAL_NUMBER, first_true, matches, parse_as, parse_float
 from lotwise.functions.text import decode_utf_8, is_empty
 from lotwise.operators.profit import REPORT_INPUTS
 from lotwise.schemas import ORDER, QUOTE, TARGET, Columns
-from lotwise.sources.files import ACCEPTED, FileLoad, origin_columns, read_files, spread_lines
+from lotwise.sources.csv_blocks import read_blocks
+from lotwise.sources.files import ACCEPTED, UNREADABLE, FileLoad, numbered_files, origin_columns, spread_lines
+from lotwise.sources.listing import Listing
 from lotwise.storage.scratch import checkpoint
 
 
@@ -26,6 +29,12 @@ class Layout:
     columns: Columns
     headers: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     optional: Collection[str] = ()
+    finite_only: bool = True
+
+    def parse(self, name: str, text: Column) -> Column:
+        """The value of a column; null if unreadable. NaN and infinities are read only if `finite_only` is off."""
+        kind = self.columns[name]
+        return parse_float(text) if kind == "double" and not self.finite_only else parse_as(text, kind)
 
 
 ORDER_LAYOUT = Layout({name: ORDER[name] for name in REPORT_INPUTS})
@@ -43,15 +52,16 @@ _INFERRED_TYPES = {
 
 
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in a folder, with the `file_id` that their names give."""
-    return read_files(spark, folder, "file_id")
+    """The blocks of the files in a folder, which may be of any size, with the `file_id` that their names give."""
+    listing = Listing.of(spark, folder)
+    return read_blocks(listing, numbered_files(listing, "file_id"))
 
 
 def audit_csv_files(files: DataFrame, layout: Layout) -> DataFrame:
     """One row per file: its `verdict`, the `error_row` and `error_column` behind it, and its `records`.
 
-    The verdict is 'encoding', 'header' (a column is missing), 'accepted', or what is wrong with the earliest bad
-    record: 'shape' (its field count differs from the header's) or 'value' (a field is unreadable).
+    The verdict is 'unreadable', 'encoding', 'header' (a column is missing), 'accepted', or what is wrong with the
+    earliest bad record: 'shape' (its field count differs from the header's) or 'value' (a field is unreadable).
     """
     return _verdicts(_checked_records(files, layout), origin_columns(files))
 
@@ -76,7 +86,9 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         .where(F.array_size("fields") == F.col("width"))
         .select("file_id", "row_no", F.posexplode("fields").alias("offset", "value"))
     )
-    fits = {name: F.every(F.when(filled, parse_as(value, kind).isNotNull())) for name, kind in _INFERRED_TYPES.items()}
+    readable = {name: parse_as(value, kind).isNotNull() for name, kind in _INFERRED_TYPES.items()}
+    readable["double"] = matches(value, DECIMAL_NUMBER)
+    fits = {name: F.every(F.when(filled, test)) for name, test in readable.items()}
     return cells.groupBy("file_id", (F.col("offset") + 1).alias("column_no")).agg(
         F.max(F.when(is_header, value)).alias("column_name"),
         F.coalesce(first_true(fits), F.lit("string")).alias("inferred_type"),
@@ -96,7 +108,11 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 def _fields(headed: DataFrame, carried: list[str]) -> DataFrame:
     """The `fields` of every record. The header is record 0, and a file without one keeps a row of nulls."""
-    records = headed.select(*carried, F.posexplode_outer("records").alias("row_no", "record"))
+    records = headed.select("*", F.posexplode_outer("records").alias("row_no", "record"))
+    if "rows_before" in headed.columns:
+        number = F.col("row_no")
+        records = records.withColumn("row_no", F.when(number > 0, number + F.col("rows_before")).otherwise(number))
+    records = records.select(*carried, "row_no", "record")
     return spread_lines(records, "file_id", "row_no").select(
         *carried, "row_no", split_fields(F.col("record")).alias("fields")
     )
@@ -108,7 +124,9 @@ def _checked_records(files: DataFrame, layout: Layout) -> DataFrame:
         *(header_index(F.col("header"), *layout.headers.get(name, [name])).alias(name) for name in layout.columns)
     )
     missing = first_true({name: index[name].isNull() for name in layout.columns if name not in layout.optional})
-    file_error = F.when(F.isnull("records"), "encoding").when(F.isnotnull("missing_column"), "header")
+    file_error = first_true(
+        {UNREADABLE: F.isnull("content"), "encoding": F.isnull("records"), "header": F.isnotnull("missing_column")}
+    )
     bound = (
         _with_header(files)
         .withColumn("index", indexes)
@@ -122,7 +140,7 @@ def _checked_records(files: DataFrame, layout: Layout) -> DataFrame:
     misshapen = F.array_size("fields") != F.col("width")
     return (
         _fields(bound, [*about_file, "index", "width"])
-        .withColumns({name: parse_as(texts[name], kind) for name, kind in layout.columns.items()})
+        .withColumns({name: layout.parse(name, text) for name, text in texts.items()})
         .select(
             *about_file,
             "row_no",
@@ -137,17 +155,22 @@ def _verdicts(checked: DataFrame, origin: list[str]) -> DataFrame:
     is_record = F.col("row_no") > 0
     is_bad = is_record & F.isnull("file_error") & (F.col("misshapen") | F.isnotnull("unreadable"))
     record_error = F.when(F.col("fault.misshapen"), "shape").when(F.isnotnull("fault"), "value")
+    file_error = {name: F.bool_or(F.col("file_error") == name) for name in (UNREADABLE, "encoding", "header")}
+    decoded = ~F.col("verdict").isin(UNREADABLE, "encoding")
     return (
-        checked.groupBy(*origin, "file_error", "missing_column")
+        checked.groupBy(*origin)
         .agg(
+            first_true(file_error).alias("file_error"),
+            F.max("missing_column").alias("missing_column"),
             F.min(F.when(is_bad, F.struct("row_no", "misshapen", "unreadable"))).alias("fault"),
             F.count_if(is_record).alias("records"),
         )
+        .withColumn("verdict", F.coalesce("file_error", record_error, F.lit(ACCEPTED)))
         .select(
             *origin,
-            F.coalesce("file_error", record_error, F.lit(ACCEPTED)).alias("verdict"),
-            F.col("fault.row_no").alias("error_row"),
-            F.coalesce("missing_column", "fault.unreadable").alias("error_column"),
-            "records",
+            "verdict",
+            F.when(decoded, F.col("fault.row_no")).alias("error_row"),
+            F.when(decoded, F.coalesce("missing_column", "fault.unreadable")).alias("error_column"),
+            F.when(decoded, F.col("records")).otherwise(0).alias("records"),
         )
     )

@@ -1,11 +1,12 @@
 """The broker's order history exports: Windows-1250 text with a free preamble, a header and one order per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.delimited import LINE_END, split_fields
+from lotwise.functions.delimited import LINE_END, join_quoted_lines, split_fields
 from lotwise.functions.text import (
     NO_BREAK_SPACE,
+    WHITE_SPACE,
     as_windows_1250,
     decode_by_mark,
     decode_windows_1250,
@@ -16,7 +17,7 @@ from lotwise.functions.text import (
 from lotwise.operators.orders import check_orders
 from lotwise.relational.shaping import computed_once
 from lotwise.schemas import ORDER, RAW_ORDER_FIELDS
-from lotwise.sources.files import ACCEPTED, FileLoad, origin_columns, read_files, spread_lines, stream_files
+from lotwise.sources.files import ACCEPTED, UNREADABLE, FileLoad, origin_columns, read_files, spread_lines, stream_files
 from lotwise.storage.scratch import checkpoint
 from lotwise.tariff import STANDARD_TARIFF, Tariff
 
@@ -40,7 +41,10 @@ def decode_exports(files: DataFrame) -> DataFrame:
 
 
 def order_lines(files: DataFrame) -> DataFrame:
-    """The cleaned, non-empty `line`s after each file's header. `line_no` counts all of a file's lines from 1."""
+    """The cleaned, non-empty `line`s after each file's header. A quoted field takes its line breaks along.
+
+    `line_no` is where a line starts, counting all of a file's lines from 1.
+    """
     return computed_once(_lines(files)).where(F.isnotnull("line")).drop("file_error")
 
 
@@ -58,8 +62,8 @@ def split_order_lines(lines: DataFrame) -> DataFrame:
 def audit_exports(files: DataFrame) -> DataFrame:
     """One row per file: its `verdict`, the `error_line` behind it, and its `order_lines` and `bad_lines`.
 
-    The verdict is the first that applies of 'encoding', 'header', 'shape' (a line without ten fields), the first
-    error of the earliest invalid line, and 'accepted'.
+    The verdict is the first that applies of 'unreadable', 'encoding', 'header', 'shape' (a line without ten
+    fields), the first error of the earliest invalid line, and 'accepted'.
     """
     return _verdicts(_checked_lines(files, STANDARD_TARIFF), origin_columns(files))
 
@@ -80,22 +84,33 @@ def _lines(files: DataFrame) -> DataFrame:
     origin = origin_columns(files)
     content, marked, lines, header_no = map(F.col, ("content", "marked", "lines", "header_no"))
     header = F.when(marked, HEADER).otherwise(HEADER.encode("cp1250").decode("latin-1"))
-    after_header = F.when(header_no > 0, F.slice(lines, header_no + 1, F.size(lines)))
+    file_error = F.when(content.isNull(), UNREADABLE).when(lines.isNull(), "encoding").when(header_no == 0, "header")
     numbered = (
         files.withColumns({"marked": has_byte_order_mark(content), "lines": F.split(decode_by_mark(content), LINE_END)})
         .withColumn("header_no", F.array_position(lines, header).cast("int"))
-        .select(*origin, marked, header_no, F.posexplode_outer(after_header).alias("offset", "line"))
+        .withColumn("file_error", file_error)
+        .withColumn("body", F.when(header_no > 0, F.slice(lines, header_no + 1, F.size(lines))))
+        .withColumn("body", _with_whole_records(F.col("body"), marked))
+        .select(*origin, "file_error", marked, header_no, F.posexplode_outer("body").alias("offset", "line"))
         .withColumn("line_no", header_no + F.col("offset") + 1)
     )
-    cleaned = strip(F.replace(as_windows_1250(F.col("line"), marked), F.lit(NO_BREAK_SPACE), F.lit(" ")))
-    file_error = F.when(header_no.isNull(), "encoding").when(header_no == 0, "header")
+    line = F.col("line")
     return (
         spread_lines(numbered, "export_id", "line_no")
-        .withColumn("line", cleaned)
-        .select(*origin, file_error.alias("file_error"), "line_no", empty_as_null(F.col("line")).alias("line"))
+        .withColumn("line", F.replace(as_windows_1250(line, marked), F.lit(NO_BREAK_SPACE), F.lit(" ")))
+        .withColumn("line", F.when(line.contains("\n"), line).otherwise(strip(line)))
+        .select(*origin, "file_error", "line_no", empty_as_null(line).alias("line"))
     )
 
 
+def _with_whole_records(lines: Column, marked: Column) -> Column:
+    """Join the lines that a quoted field spans. Whether a quote opens a field shows only on the trimmed line."""
+    # Text without a mark is still Latin-1 here, where the byte of an ellipsis looks like white space.
+    white_space = F.when(marked, WHITE_SPACE).otherwise(WHITE_SPACE.replace("\x85", ""))
+    joined = join_quoted_lines(F.transform(lines, lambda line: F.btrim(line, white_space)))
+    return F.when(F.exists(lines, lambda line: line.contains('"')), joined).otherwise(lines)
+
+
 def _checked_lines(files: DataFrame, tariff: Tariff) -> DataFrame:
     well_formed = F.col("well_formed")
     line_error = F.when(well_formed, F.col("first_error")).when(~well_formed, "shape")

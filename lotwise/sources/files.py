@@ -1,7 +1,8 @@
 """Folders of input files, and the outcome of loading them.
 
 The loaders take one row per file: its bytes in `content`, and any other columns, which say where it came from and
-are carried along. Such rows come from `read_files` or from a table that stores the files.
+are carried along. Such rows come from `read_files` or from a table that stores the files. A null `content` is a file
+that could not be read.
 """
 
 from __future__ import annotations
@@ -9,15 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.errors import InvalidInputError
-from lotwise.session import shuffle_partitions
-from lotwise.storage.folders import listed_files
+from lotwise.sources.listing import Listing, read_bytes
 from lotwise.storage.scratch import checkpoint
 
-ACCEPTED = "accepted"
+ACCEPTED, UNREADABLE = "accepted", "unreadable"
 
 _SCANNED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _LINES_PER_BLOCK = 1024
@@ -25,36 +26,41 @@ _LINES_PER_BLOCK = 1024
 _BROADCAST_IDS = 1_000_000
 
 
-def read_files(spark: SparkSession, folder: str, id_column: str, labels: Sequence[str] = ()) -> DataFrame:
-    """One row per file in or under `folder`: `id_column`, the `labels`, `path` and `content`.
+def numbered_files(listing: Listing, id_column: str, labels: Sequence[str] = ()) -> DataFrame:
+    """The listed files with their `id_column` and `labels`.
 
     A file is numbered by a part of its name like `export_id=12`, or else by a hash of its path. Labels such as
-    `account_id=7` may stand in its name or in its folders' names, and are null if absent. A file may have up to
-    2 GB.
+    `account_id=7` may stand in its name or in its folders' names, and are null if absent.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    # Spark would start a task for every few dozen files, however small they are.
-    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    filled = _contents(scan).coalesce(tasks)
-    # Spark's scan skips files without bytes, but they need a verdict too.
-    listed = listed_files(scan).select(_plain_uri(F.col("path")).alias("path"))
-    empty = listed.join(filled.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-    _require_distinct_ids(_labelled(listed, id_column, ()), id_column)
-    return _labelled(filled.unionByName(empty), id_column, labels)
+    files = _labelled(listing.files, id_column, labels)
+    _require_distinct_ids(files, id_column)
+    return files
+
+
+def read_files(spark: SparkSession, folder: str, id_column: str, labels: Sequence[str] = ()) -> DataFrame:
+    """One row per file in or under `folder`: `id_column`, the `labels`, `path` and the whole `content`."""
+    listing = Listing.of(spark, folder)
+    files = numbered_files(listing, id_column, labels)
+    contents = listing.read(files, "content", pa.binary(), lambda file, row: read_bytes(file, 0, row["length"]))
+    return contents.drop("length")
 
 
 def stream_files(
     spark: SparkSession, folder: str, id_column: str, labels: Sequence[str] = (), files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The rows of `read_files` for the files that arrive in a folder. A stream never sees a file without bytes."""
+    """The rows of `read_files` for the files that arrive in a folder.
+
+    Spark's file stream passes over files without bytes, and over names that start with `_` or `.`, which is how an
+    upload hides a file until it is complete. A batch job over the same folder gives those a verdict too.
+    """
     reader = spark.readStream.format("binaryFile").schema(_SCANNED_FILE)
     scan = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder)
-    return _labelled(_contents(scan), id_column, labels)
+    return _labelled(scan.select("path", "content"), id_column, labels)
 
 
 def origin_columns(files: DataFrame) -> list[str]:
     """The columns that describe a file."""
-    return [name for name in files.columns if name != "content"]
+    return [name for name in files.columns if name not in ("content", "rows_before")]
 
 
 def spread_lines(lines: DataFrame, id_column: str, number: str) -> DataFrame:
@@ -97,10 +103,6 @@ class FileLoad:
             raise InvalidInputError(f"File refused: {details}")
 
 
-def _contents(scan: DataFrame) -> DataFrame:
-    return scan.select(_plain_uri(F.col("_metadata.file_path")).alias("path"), "content")
-
-
 def _labelled(files: DataFrame, id_column: str, labels: Sequence[str]) -> DataFrame:
     path = F.col("path")
     file_id = F.coalesce(_label(F.substring_index(path, "/", -1), id_column), F.xxhash64(path))
@@ -111,10 +113,6 @@ def _label(path: Column, name: str) -> Column:
     return F.regexp_extract(path, rf".*\b{name}=(-?\d+)", 1).try_cast("bigint")
 
 
-def _plain_uri(uri: Column) -> Column:
-    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
-
-
 def _require_distinct_ids(listed: DataFrame, id_column: str) -> None:
     ends = listed.groupBy(id_column).agg(F.min("path").alias("one"), F.max("path").alias("other"))
     clash = ends.where(F.col("one") != F.col("other")).first()

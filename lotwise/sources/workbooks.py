@@ -48,7 +48,7 @@ def sheet_rows(files: DataFrame) -> DataFrame:
 def audit_workbooks(files: DataFrame) -> DataFrame:
     """One row per workbook: its `verdict`, its first `error_row` and `error_column`, and its `data_rows`.
 
-    The verdict is the first that applies of 'file', 'sheet', 'header', 'row' and 'accepted'.
+    The verdict is the first that applies of 'unreadable', 'file', 'sheet', 'header', 'row' and 'accepted'.
     """
     return _verdicts(_checked_rows(files), origin_columns(files))
 

@@ -14,6 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
+from lotwise.sources.files import UNREADABLE
+
 # Tasks get this module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,7 +35,7 @@ Cell = str | float | None
 def unpack_sheets(files: DataFrame, sheet_name: str) -> DataFrame:
     """Replace each workbook's `content` by two grids of its sheet's cells, `texts` and `numbers`.
 
-    `file_error` is 'file' for an unreadable workbook and 'sheet' if it has no sheet of that name. The format limits
+    `file_error` is 'file' for a malformed workbook and 'sheet' if it has no sheet of that name. The format limits
     a sheet to 65,536 rows, which bounds the work per file.
     """
     schema = (
@@ -56,8 +58,10 @@ def unpack_sheets(files: DataFrame, sheet_name: str) -> DataFrame:
     return files.mapInArrow(unpack, schema)
 
 
-def read_sheet(content: bytes, sheet_name: str) -> tuple[str | None, list[list[Cell]]]:
+def read_sheet(content: bytes | None, sheet_name: str) -> tuple[str | None, list[list[Cell]]]:
     """What kept the sheet from being read, if anything, and its rows from the first to the last with a value."""
+    if content is None:
+        return UNREADABLE, []
     try:
         stream = _workbook_stream(content)
         offsets, strings = _directory(stream)

@@ -19,6 +19,7 @@ _READERS = {
     "boolean": (r"(?i)true|false", str),
     "bigint": (r"[+-]?[0-9]+", lambda text: int(text) if -(2**63) <= int(text) < 2**63 else None),
     "double": (r"[-+.eE0-9]+", lambda text: float(text) if math.isfinite(float(text)) else None),
+    "price": (r"(?i)[-+.e0-9]+|[-+]?(inf|infinity|nan)", float),
     "date": (r"\d{4}-\d\d-\d\d", date.fromisoformat),
     "timestamp_ntz": (r".{10}T.{8}(\.\d+)?Z", lambda text: datetime.fromisoformat(text[:-1])),
 }
@@ -54,14 +55,20 @@ def export_lines(content: bytes) -> tuple[str | None, list[tuple[int, list[str]]
     lines = text.replace("\r\n", "\n").split("\n")
     if HEADER not in lines:
         return "header", []
-    cleaned = list(enumerate((line.replace("\xa0", " ").strip() for line in lines), 1))[lines.index(HEADER) + 1 :]
-    return None, [(number, next(csv.reader([line], delimiter=";"))) for number, line in cleaned if line]
+    skipped = lines.index(HEADER) + 1
+    body = "\n".join(line.replace("\xa0", " ").strip() for line in lines[skipped:])
+    reader, records, done = csv.reader(io.StringIO(body, newline="\n"), delimiter=";"), [], 0
+    for fields in reader:
+        if fields:
+            records.append((skipped + done + 1, fields))
+        done = reader.line_num
+    return None, records
 
 
 def typed_order(fields: list[str]) -> tuple[str | None, tuple]:
     """The first error of an order line, or else its twelve columns."""
     status, instrument, exchange, side, quantity, filled, limit, currency, stop, time = fields
-    price = read_value(limit.strip().replace(",", "."), "double")
+    price = read_value(limit.strip().replace(",", "."), "price")
     values = {
         "type": "StopLimit" if stop else "Limit" if limit else None,
         "side": SIDE_WORDS.get(side.strip().upper()),

@@ -1,6 +1,7 @@
 """Headed CSV files. All files built here are made up, the broken ones on purpose."""
 
 from datetime import date
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from lotwise.operators.profit import REPORT_INPUTS
 from lotwise.queries import loading
 from lotwise.schemas import ORDER, QUOTE, TARGET
+from lotwise.sources.csv_blocks import BLOCK_BYTES_SETTING
 from lotwise.sources.csv_files import (
     ORDER_LAYOUT,
     QUOTE_LAYOUT,
@@ -15,10 +17,11 @@ from lotwise.sources.csv_files import (
     Layout,
     infer_column_types,
     load_csv_files,
+    read_csv_files,
 )
 from tests.support import by_hand
-from tests.support.comparison import assert_same_rows
-from tests.support.rows import table
+from tests.support.comparison import assert_same_rows, rows_of
+from tests.support.rows import table, write_files
 
 HEADER = "instrument;upside;created_by;created_at\n"
 
@@ -88,6 +91,31 @@ def test_inference_takes_the_narrowest_type_that_fits_every_value(spark):
     )
 
 
+def test_a_number_beyond_the_range_of_a_double_is_still_inferred_as_one(spark):
+    assert infer_column_types(files(spark, ["a\n1e999\n2.5"])).first().inferred_type == "double"
+
+
+@pytest.mark.parametrize("block_bytes", [3, 50])
+def test_a_file_read_in_blocks_loads_as_the_whole_file_does(spark, configure, tmp_path, block_bytes):
+    random = Random(4)
+    fields = ["ż", "", '"a\nb"', '"\n\n;""\r\n"', 'stray"quote', '""', '"\n"', '"' + "x\n" * 40 + '"']
+    records = [f"{one};{other}{end}" for one in fields for other in fields for end in ("\n", "\r\n", "\n\n")]
+    headers = ["a;b\n", '\ufeff\r\n\n"b";a\r\n', '\ufeff"a";b\n']
+    bodies = ("".join(random.choices(records, k=count)) + random.choice(["", "y;z"]) for count in range(30))
+    texts = [random.choice(headers) + body for body in bodies]
+    texts += [texts[9] + "\nshort\n", texts[9] + '\nx;"never closed\n' + "x;y\n" * 30, "a;c\n" + "x;y\n" * 30]
+    contents = [*(text.encode() for text in texts), texts[20].encode() + b"\xff", b""]
+    layout = Layout({"a": "string", "b": "string"})
+
+    configure(BLOCK_BYTES_SETTING, block_bytes)
+    blocks = read_csv_files(spark, write_files(tmp_path, {f"file_id={n}": data for n, data in enumerate(contents)}))
+    assert blocks.count() > 5 * len(contents)
+    cut = load_csv_files(blocks.drop("path"), layout)
+    assert_same_rows(cut.rows, [(n, *row) for n, text in enumerate(texts) for row in by_hand.load_csv(text, layout)])
+    whole = load_csv_files(spark.createDataFrame(enumerate(contents), "file_id bigint, content binary"), layout)
+    assert_same_rows(cut.verdicts, rows_of(whole.verdicts))
+
+
 def test_stored_files_are_inferred_as_by_hand(spark, medium_dir, stored):
     expected = [(file["file_id"], *column) for file in stored for column in by_hand.inferred_columns(file["content"])]
     assert_same_rows(loading.csv_schema_inference(spark, medium_dir), expected)

@@ -2,17 +2,20 @@
 
 import codecs
 from datetime import datetime
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise import InvalidInputError, Tariff
+from lotwise.functions.delimited import split_fields
 from lotwise.operators.orders import normalize_orders
 from lotwise.operators.profit import profit_report
 from lotwise.plans.ingest import build_order_history, ingest_order_messages
 from lotwise.queries import loading
 from lotwise.schemas import ORDER
-from lotwise.sources.exports import HEADER, load_exports
+from lotwise.sources.exports import HEADER, load_exports, order_lines
 from tests.support import by_hand
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import export, order_line, table
@@ -56,6 +59,23 @@ def test_each_fault_gets_its_verdict_and_refuses_only_its_own_file(spark):
     assert_same_rows(load.rows.select("export_id", "line_no"), [(2, 4), (2, 6)])
 
 
+def test_the_hour_a_day_before_the_spring_clock_change_is_valid(spark):
+    load = load_exports(files(spark, [export(order_line(order_date="29.03.2025 02:30:00"))]))
+    assert_same_rows(load.rows.select("submission_time"), [(datetime(2025, 3, 29, 1, 30),)])
+
+
+def test_a_quoted_field_runs_over_line_breaks(spark):
+    random = Random(3)
+    parts = ['"', '"', ";", "\r\n", "\n", " ", "\xa0", "…", "ż"]
+    contents = [export("".join(random.choices(parts, k=random.randrange(16)))) for _ in range(1500)]
+    lines = order_lines(files(spark, contents)).select("export_id", "line_no", split_fields(F.col("line")))
+    expected = [(n, *line) for n, data in enumerate(contents, 1) for line in by_hand.export_lines(data)[1]]
+    assert_same_rows(lines, expected)
+
+    load = load_exports(files(spark, [export(order_line(instrument_symbol='"A \r\n\r\n B"'), GOOD)]))
+    assert_same_rows(load.rows.select("line_no", "instrument"), [(4, "A\n\nB"), (7, "ALFA")])
+
+
 def test_orders_do_not_depend_on_encoding_line_ends_or_preamble(spark):
     lines = [
         HEADER,

@@ -1,5 +1,6 @@
 """Exchange workbooks. All files built here are made up, the broken ones on purpose."""
 
+from collections import Counter
 from datetime import date
 from random import Random
 
@@ -75,7 +76,7 @@ def test_each_fault_gets_its_verdict_and_refuses_only_its_own_workbook(spark):
 def test_stored_workbooks_hold_coherent_quotes(spark, medium_dir):
     verdicts = loading.workbook_load_audit(spark, medium_dir).collect()
     rows = loading.scan_quote_workbooks(spark, medium_dir).collect()
-    assert sum(verdict.verdict == "accepted" for verdict in verdicts) > 0.75 * len(verdicts)
-    assert sum(verdict.data_rows or 0 for verdict in verdicts) == len(rows)
+    assert Counter(row.verdict for row in verdicts) == {"accepted": 41, "file": 2, "sheet": 2, "header": 2, "row": 3}
+    assert sum(verdict.data_rows or 0 for verdict in verdicts) == len(rows) == 955
     traded = [row for row in rows if row.row_error is None and row.volume > 0]
     assert sum(row.min_price <= row.opening_price <= row.max_price for row in traded) > 0.95 * len(traded) > 0
