@@ -31,12 +31,16 @@ def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
 _ARGUMENTS = {
     "query": {"type": _find_query, "help": "a module and function of lotwise.queries, like lots.fifo_lot_matching"},
     "input_folder": {"help": "a file, or a folder of files"},
+    "input_file": {"help": "one CSV file of any size"},
+    "portfolio": {"help": "the whole-number column that tells portfolios apart, like account_id"},
+    "--portfolio": {"help": "report per value of this whole-number column, like export_id, instead of per file"},
     "output_folder": {"help": "where the job keeps its results, each in a subfolder"},
     "data_dir": {"help": "the folder of the stored Parquet tables"},
     "investment": {"type": float, "help": "the sum invested in each target"},
     "targets_folder": {"help": "CSV files of price targets"},
     "workbook_folder": {"help": "the exchange's .xls workbooks"},
-    "key": {"choices": ["account_id", "export_id", "file_id"], "help": "what the reports were written for"},
+    "quotes_folder": {"help": "CSV files of normalised quotes"},
+    "key": {"help": "what the reports were written for, like account_id, export_id or file_id"},
     "value": {"type": int, "help": "the number of the account, export or file"},
     "--strict": {"action": "store_true", "help": "fail on a refused file, before anything is written"},
     "--file-per-report": {"action": "store_true", "help": "give every report its own file instead of a volume"},
@@ -60,6 +64,17 @@ def _report_accounts(
     reports.write_profit_table(orders, output_folder, tariff=tariff)
 
 
+def _report_order_files(spark: SparkSession, portfolio: str | None, **arguments) -> None:
+    """Write one profit report per file of normalised orders, or per portfolio.
+
+    For the files that ingest-orders wrote, give --portfolio export_id or --portfolio account_id.
+    """
+    if portfolio is None:
+        reports.report_order_files(spark, **arguments)
+    else:
+        reports.report_portfolios(spark, portfolio=portfolio, **arguments)
+
+
 def _show_report(spark: SparkSession, output_folder: str, key: str, value: int) -> None:
     """Print one written text report."""
     text = find_report(spark, f"{output_folder}/reports", key, value)
@@ -79,7 +94,12 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
         reports.report_upside_from_files,
         ("investment", "targets_folder", "workbook_folder", "output_folder", "--strict", *_COMMISSION, "--tax-rate"),
     ),
-    "profit-report": (reports.report_order_files, (*_FOLDERS, *_REPORT)),
+    "upside-report-from-csv": (
+        reports.report_upside_from_csv,
+        ("investment", "targets_folder", "quotes_folder", "output_folder", "--strict", *_COMMISSION, "--tax-rate"),
+    ),
+    "profit-report": (_report_order_files, (*_FOLDERS, "--portfolio", *_REPORT)),
+    "bulk-profit-report": (reports.report_bulk_orders, ("input_file", "portfolio", "output_folder", "--tax-rate")),
     "account-reports": (_report_accounts, ("data_dir", "output_folder", *_REPORT)),
     "show-report": (_show_report, ("output_folder", "key", "value")),
     "ingest-orders": (ingest.ingest_orders, (*_FOLDERS, *_COMMISSION)),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.money import exact_sum, ieee_divide, is_finite, round_cents, sum_where
 from lotwise.functions.times import whole_days_between
-from lotwise.operators.fills import executed_orders, is_buy, is_sell, priced_fills, traded_value
+from lotwise.operators.fills import executed_orders, is_buy, is_executed, is_sell, priced_fills, traded_value
 from lotwise.relational.ranking import top_per_key
 from lotwise.schemas import POSITION
 from lotwise.storage.scratch import checkpoint
@@ -48,20 +48,7 @@ def side_totals(orders: DataFrame, by: Sequence[str] = (), *figures: Column) ->
 
     All of them combine before the shuffle, so a hot key costs one row per task. Works on a stream too.
     """
-    return (
-        executed_orders(orders)
-        .groupBy(*by, "instrument")
-        .agg(
-            F.min("submission_time").alias("trade_period_start"),
-            F.max("submission_time").alias("trade_period_end"),
-            sum_where(is_buy(), F.col("filled_quantity")).alias("buy_quantity"),
-            sum_where(is_sell(), F.col("filled_quantity")).alias("sell_quantity"),
-            *_side_commissions(F.col("commission")),
-            _money_total(F.when(is_buy(), traded_value())).alias("purchase_value"),
-            _money_total(F.when(is_sell(), traded_value())).alias("sale_value"),
-            *figures,
-        )
-    )
+    return executed_orders(orders).groupBy(*by, "instrument").agg(*_side_figures(), *figures)
 
 
 def with_profit(totals: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
@@ -110,14 +97,17 @@ def in_report_order(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def portfolio_totals(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each portfolio's period and totals. They add up the rounded ledger rows, as tax is not linear in the orders."""
-    return ledger.groupBy(*by).agg(
-        F.min("trade_period_start").alias("period_start"),
-        F.max("trade_period_end").alias("period_end"),
-        _money_total(F.col("total_commission")).alias("commission_total"),
-        _money_total(F.col("tax_amount")).alias("tax_amount_total"),
-        _money_total(F.col("net_profit")).alias("net_profit_total"),
-        F.count("*").alias("instruments"),
-    )
+    return ledger.groupBy(*by).agg(*_portfolio_figures(), F.count("*").alias("instruments"))
+
+
+def account_totals(orders: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+    """`portfolio_totals` of every account, from one pass. An account without an executed order has 0 `instruments`."""
+    executed = is_executed().eqNullSafe(True)
+    blanked = (F.when(executed, F.col(name)).alias(name) for name in REPORT_INPUTS)
+    groups = orders.select(*ACCOUNT, executed.alias("executed"), *blanked).groupBy(*POSITION, "executed")
+    ledger = with_profit(groups.agg(*_side_figures()), tariff)
+    counted = ledger.withColumn("tax_amount", F.when(F.col("executed"), F.col("tax_amount")))
+    return counted.groupBy(*ACCOUNT).agg(*_portfolio_figures(), F.count_if("executed").alias("instruments"))
 
 
 def sold_shares_profit(orders: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
@@ -202,6 +192,28 @@ def profit_leaderboard(report: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
+def _side_figures() -> list[Column]:
+    return [
+        F.min("submission_time").alias("trade_period_start"),
+        F.max("submission_time").alias("trade_period_end"),
+        sum_where(is_buy(), F.col("filled_quantity")).alias("buy_quantity"),
+        sum_where(is_sell(), F.col("filled_quantity")).alias("sell_quantity"),
+        *_side_commissions(F.col("commission")),
+        _money_total(F.when(is_buy(), traded_value())).alias("purchase_value"),
+        _money_total(F.when(is_sell(), traded_value())).alias("sale_value"),
+    ]
+
+
+def _portfolio_figures() -> list[Column]:
+    return [
+        F.min("trade_period_start").alias("period_start"),
+        F.max("trade_period_end").alias("period_end"),
+        _money_total(F.col("total_commission")).alias("commission_total"),
+        _money_total(F.col("tax_amount")).alias("tax_amount_total"),
+        _money_total(F.col("net_profit")).alias("net_profit_total"),
+    ]
+
+
 def _money_total(amount: Column) -> Column:
     return round_cents(exact_sum(amount))
 

@@ -80,7 +80,7 @@ def screen_order_messages(
 
     With `strict`, fail on the rejected message with the lowest number instead.
     """
-    checked = checkpoint(check_orders(raw.drop("received_at"), tariff))
+    checked = _with_raw_rejects(check_orders(raw.drop("received_at"), tariff), "first_error")
     rejects = rejected_orders(checked).distinct()
     if strict and (first := rejects.orderBy("message_id").first()):
         raise InvalidInputError(f"Order message {first.message_id} is invalid: {first.first_error}")
@@ -89,7 +89,7 @@ def screen_order_messages(
 
 def screen_quote_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Check quote messages once, and return the typed quotes and the distinct rejects."""
-    checked = checkpoint(check_quotes(raw))
+    checked = _with_raw_rejects(check_quotes(raw), "error")
     rejects = checked.where(F.isnotnull("error")).select("message_id", "error", "raw.*").distinct()
     return checked.where(F.isnull("error")).select("message_id", *QUOTE), rejects
 
@@ -111,3 +111,8 @@ def build_order_history(exports: DataFrame, output_folder: str, tariff: Tariff =
     load = load_exports(exports.select("export_id", "account_id", "received_at", "content"), tariff)
     record_verdicts(load, output_folder, "exports")
     return replace_table(merge_overlapping_exports(load.rows), f"{output_folder}/order_history")
+
+
+def _with_raw_rejects(checked: DataFrame, error: str) -> DataFrame:
+    """Checkpoint checked rows. Only those with an error keep their raw fields."""
+    return checkpoint(checked.withColumn("raw", F.when(F.isnotnull(error), F.col("raw"))))

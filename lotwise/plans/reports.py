@@ -9,9 +9,10 @@ from lotwise.errors import NoExecutedOrdersError
 from lotwise.operators import profit, upside
 from lotwise.operators.fills import is_executed
 from lotwise.plans.ingest import ingest_quotes, record_verdicts, write_orders
+from lotwise.relational.joins import null_safe_join
 from lotwise.sinks.delimited import publish_csv, write_csv
 from lotwise.sinks.profit_text import read_reports, write_reports
-from lotwise.sources.csv_files import ORDER_LAYOUT, TARGET_LAYOUT, load_csv_files, read_csv_files
+from lotwise.sources.csv_files import ORDER_LAYOUT, QUOTE_LAYOUT, TARGET_LAYOUT, Layout, load_csv_files, read_csv_files
 from lotwise.sources.exports import load_exports, read_export_files
 from lotwise.sources.files import FileLoad
 from lotwise.storage.scratch import checkpoint
@@ -32,10 +33,9 @@ def write_portfolio_summary(orders: DataFrame, output_folder: str, tariff: Tarif
     Accounts without an executed order are listed in `idle_accounts`. If all are, the job fails before writing.
     """
     require_executed(orders)
-    activity = orders.groupBy("account_id").agg(F.bool_or(is_executed()).alias("active"))
-    write_csv(activity.where(~F.col("active")).drop("active"), f"{output_folder}/idle_accounts")
-    totals = profit.portfolio_totals(profit.instrument_ledger(orders, profit.ACCOUNT, tariff), profit.ACCOUNT)
-    return publish_csv(totals, f"{output_folder}/portfolio_summary")
+    totals, active = checkpoint(profit.account_totals(orders, tariff)), F.col("instruments") > 0
+    write_csv(totals.where(~active).select("account_id"), f"{output_folder}/idle_accounts")
+    return publish_csv(totals.where(active), f"{output_folder}/portfolio_summary")
 
 
 def write_account_reports(
@@ -79,13 +79,56 @@ def report_order_files(
 ) -> DataFrame:
     """Write one profit report per file of already normalised orders, and return the reports' rows.
 
-    Writes the text `reports`, `refused_orders` and `idle_files`.
+    Writes the text `reports`, `refused_orders` and `idle_files`. The files that `ingest_orders` writes mix many
+    portfolios; report on those with `report_portfolios`.
     """
     load = load_csv_files(read_csv_files(spark, input_folder), ORDER_LAYOUT)
     record_verdicts(load, output_folder, "orders", strict)
     return _report_each_file(load, ["file_id"], output_folder, tariff, file_per_report)
 
 
+def report_portfolios(
+    spark: SparkSession,
+    input_folder: str,
+    portfolio: str,
+    output_folder: str,
+    tariff: Tariff = STANDARD_TARIFF,
+    strict: bool = False,
+    file_per_report: bool = False,
+) -> DataFrame:
+    """Write one profit report per value of a whole-number column of normalised order files, such as `export_id`.
+
+    A file may mix portfolios and a portfolio may span files. Writes the text `reports`, `refused_orders` and
+    `idle_portfolios`. Returns the reports' rows with their `account_id`, if the files have one, and with their
+    portfolio's period and totals.
+    """
+    load = load_csv_files(read_csv_files(spark, input_folder), _portfolio_layout(portfolio))
+    record_verdicts(load, output_folder, "orders", strict)
+    by = list(dict.fromkeys([portfolio, "account_id"]))
+    sides = profit.side_totals(load.rows, [portfolio], *(F.max(name).alias(name) for name in by[1:]))
+    ledger = checkpoint(profit.with_profit(sides, tariff))
+    write_reports(ledger, f"{output_folder}/reports", portfolio, file_per_report)
+    totals = checkpoint(profit.portfolio_totals(ledger, [portfolio]).drop("instruments"))
+    idle = null_safe_join(load.rows.select(portfolio).distinct(), totals, [portfolio], "left_anti")
+    write_csv(idle, f"{output_folder}/idle_portfolios")
+    return null_safe_join(profit.report_columns(ledger, by), totals, [portfolio])
+
+
+def report_bulk_orders(
+    spark: SparkSession, input_file: str, portfolio: str, output_folder: str, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
+    """Turn one CSV file of any size, with the orders of all portfolios, into the sorted CSV table `profit_report`.
+
+    Many tasks read the file. If it is unreadable or invalid, the job fails with the reason before writing.
+    """
+    load = load_csv_files(read_csv_files(spark, input_file), _portfolio_layout(portfolio))
+    load.require_all_accepted()
+    sides = profit.side_totals(load.rows, [portfolio], F.count("*").alias("executed_orders"))
+    ledger = profit.with_profit(sides, tariff)
+    report = ledger.select(portfolio, "instrument", "executed_orders", *profit.REPORT_FIGURES)
+    return publish_csv(profit.in_report_order(report, [portfolio]), f"{output_folder}/profit_report")
+
+
 def write_upside_report(
     targets: DataFrame,
     quotes: DataFrame,
@@ -116,11 +159,33 @@ def report_upside_from_files(
         targets.require_all_accepted()
     quotes = ingest_quotes(spark, workbook_folder, output_folder, strict)
     record_verdicts(targets, output_folder, "targets")
+    return _report_upside(targets.rows, quotes, ["workbook_id"], output_folder, investment, tariff)
 
-    priced = upside.join_targets_to_quotes(targets.rows, upside.latest_day(quotes), "workbook_id")
-    valued = upside.with_projected_profit(priced, investment, tariff)
-    write_csv(upside.in_report_order(valued.select(*upside.REPORT_COLUMNS)), f"{output_folder}/upside_report")
-    return valued.select("file_id", "row_no", "workbook_id", *upside.REPORT_COLUMNS)
+
+def report_upside_from_csv(
+    spark: SparkSession,
+    investment: float,
+    targets_folder: str,
+    quotes_folder: str,
+    output_folder: str,
+    tariff: Tariff = STANDARD_TARIFF,
+    strict: bool = False,
+) -> DataFrame:
+    """Turn target CSV files and normalised quote CSV files into the upside report, with each row's origin.
+
+    Writes `refused_targets`, `refused_quotes` and `upside_report`.
+    """
+    loads = {
+        "targets": load_csv_files(read_csv_files(spark, targets_folder), TARGET_LAYOUT),
+        "quotes": load_csv_files(read_csv_files(spark, quotes_folder), QUOTE_LAYOUT),
+    }
+    if strict:
+        loads["quotes"].require_all_accepted()
+    for kind, load in loads.items():
+        record_verdicts(load, output_folder, kind, strict)
+    origin = {"file_id": "quote_file_id", "row_no": "quote_row_no"}
+    quotes = loads["quotes"].rows.withColumnsRenamed(origin)
+    return _report_upside(loads["targets"].rows, quotes, list(origin.values()), output_folder, investment, tariff)
 
 
 def require_executed(orders: DataFrame) -> None:
@@ -129,6 +194,21 @@ def require_executed(orders: DataFrame) -> None:
         raise NoExecutedOrdersError("No order is executed, so there is no trading period to report on")
 
 
+def _report_upside(
+    targets: DataFrame, quotes: DataFrame, origin: Sequence[str], output_folder: str, investment: float, tariff: Tariff
+) -> DataFrame:
+    priced = upside.join_targets_to_quotes(targets, upside.latest_day(quotes), *origin)
+    valued = upside.with_projected_profit(priced, investment, tariff)
+    write_csv(upside.in_report_order(valued.select(*upside.REPORT_COLUMNS)), f"{output_folder}/upside_report")
+    return valued.select("file_id", "row_no", *origin, *upside.REPORT_COLUMNS)
+
+
+def _portfolio_layout(portfolio: str) -> Layout:
+    """Files that this library wrote may hold any number that an order can have, NaN and infinities included."""
+    columns = {"account_id": "bigint", portfolio: "bigint", **ORDER_LAYOUT.columns}
+    return Layout(columns, optional={"account_id"} - {portfolio}, finite_only=False)
+
+
 def _report_each_file(
     load: FileLoad, by: Sequence[str], output_folder: str, tariff: Tariff, file_per_report: bool
 ) -> DataFrame:

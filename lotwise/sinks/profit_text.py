@@ -45,7 +45,7 @@ def write_reports(ledger: DataFrame, path: str, key: str, file_per_report: bool
         *(_amount_text(F.col(name)) for name in ("commission_total", "tax_amount_total", "net_profit_total")),
     )
     if not file_per_report:
-        banner = F.concat(F.lit(_heading(key)), F.col(key).cast("string"), F.lit("}\n"), banner)
+        banner = F.format_string("%s%s}\n%s", F.lit(_heading(key)), key, banner)
     types = dict(ledger.dtypes)
     figures = (_amount_text(F.col(name)) if types[name] == "double" else F.col(name) for name in REPORT_FIGURES)
     record = F.concat_ws(SEPARATOR, quote(F.col("instrument")), *figures)
@@ -53,13 +53,14 @@ def write_reports(ledger: DataFrame, path: str, key: str, file_per_report: bool
     banners = portfolio_totals(ledger, [key]).select(key, F.lit(0).alias("section"), banner.alias("value"))
     tables = ledger.select(key, F.lit(1).alias("section"), "instrument", record.alias("value"))
     lines = tables.unionByName(banners, allowMissingColumns=True)
-    folder = key
-    if not file_per_report:
+    if file_per_report:
+        folder, lines = key, lines.repartition(key)
+    else:
         folder, volumes = _VOLUME, shuffle_partitions(ledger.sparkSession)
+        lines = lines.repartitionById(volumes, _volume_number(F.col(key), volumes))
         lines = lines.withColumn(_VOLUME, _volume_name(F.col(key), volumes))
     (
-        lines.repartition(folder)
-        .sortWithinPartitions(folder, key, "section", "instrument")
+        lines.sortWithinPartitions(folder, key, "section", "instrument")
         .select(folder, "value")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", 0)
@@ -118,8 +119,12 @@ def _heading(key: str) -> str:
     return f'### {{"{key}":'
 
 
+def _volume_number(key: Column, volumes: int) -> Column:
+    return F.pmod(F.xxhash64(key.cast("bigint")), F.lit(volumes)).cast("int")
+
+
 def _volume_name(key: Column, volumes: int) -> Column:
-    return F.concat(F.pmod(F.xxhash64(key.cast("bigint")), F.lit(volumes)).cast("string"), F.lit(f"-of-{volumes}"))
+    return F.concat(_volume_number(key, volumes).cast("string"), F.lit(f"-of-{volumes}"))
 
 
 def _volume_count(spark: SparkSession, path: str) -> int | None:

@@ -1,5 +1,6 @@
 """The jobs that go from a folder of files to a folder of results. All files are made up, some broken on purpose."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -7,12 +8,16 @@ import pytest
 
 from lotwise import InvalidInputError
 from lotwise.cli import main
+from lotwise.operators.profit import REPORT_FIGURES
 from lotwise.plans import histories, ingest, reports
+from lotwise.queries import profit_sql
 from lotwise.schemas import QUOTE_NUMBERS
-from lotwise.sinks.delimited import read_csv
+from lotwise.sinks.delimited import read_csv, write_csv
 from lotwise.sinks.profit_text import find_report
+from lotwise.sources.csv_blocks import BLOCK_BYTES_SETTING
 from lotwise.sources.exports import read_export_files
-from tests.support.comparison import assert_same_rows
+from lotwise.sources.tables import read_orders
+from tests.support.comparison import assert_same_rows, rows_of, run_sql
 from tests.support.rows import export, order_line, table, write_files, written_lines
 from tests.support.workbooks import sheet_row, workbook
 
@@ -64,6 +69,52 @@ def test_exports_become_orders_and_reports_that_the_orders_alone_reproduce(spark
     assert_same_rows(again.drop("file_id"), [TRADED_FIGURES])
 
 
+def test_ingest_and_a_later_report_equal_the_trade_report_for_several_accounts(spark, tmp_path, out):
+    files = {f"export_id={n},account_id={n + 10}.csv": export(order_line()) for n in (1, 2, 3)}
+    files["export_id=4,account_id=11.csv"] = TRADED
+    not_finite = order_line(price_limit="inf"), order_line(instrument_symbol="", price_limit="nan")
+    files["export_id=5.csv"] = export(*not_finite)
+    files["export_id=6.csv"] = export(order_line(status="Anulowane"))
+    direct = rows_of(reports.report_exports(spark, write_files(tmp_path / "exports", files), out))
+
+    later = reports.report_portfolios(spark, f"{out}/orders", "export_id", f"{out}/later")
+    assert_same_rows(later.select("export_id", "account_id", "instrument", *REPORT_FIGURES), direct)
+    first, second = (find_report(spark, f"{folder}/reports", "export_id", 4) for folder in (out, f"{out}/later"))
+    assert first and first == second
+    assert written_lines(f"{out}/later/idle_portfolios") == ["export_id", "6"]
+
+    assert main(["profit-report", f"{out}/orders", f"{out}/accounts", "--portfolio", "account_id"]) == 0
+    assert ";110;100;" in find_report(spark, f"{out}/accounts/reports", "account_id", 11)
+
+
+def test_hidden_odd_and_unreadable_files_each_get_a_verdict(spark, tmp_path, out):
+    names = ["_a,export_id=1.csv", ".b,export_id=2.csv", "_c/export_id=3 12:30.csv"]
+    markers = ["_SUCCESS", ".export_id=9.csv.crc", "_temporary/0/export_id=8.csv"]
+    folder = write_files(tmp_path / "in", dict.fromkeys([*names, *markers, "export_id=4.csv"], TRADED))
+    os.truncate(f"{folder}/export_id=4.csv", 3 << 30)
+    os.mkfifo(f"{folder}/export_id=5.csv")
+
+    assert ingest.ingest_orders(spark, folder, out).count() == 6
+    assert_same_rows(verdicts(spark, f"{out}/accepted_exports", "export_id"), [(n, "accepted") for n in (1, 2, 3)])
+    assert_same_rows(verdicts(spark, f"{out}/refused_exports", "export_id"), [(4, "unreadable"), (5, "unreadable")])
+    for job in (ingest.ingest_quotes, ingest.ingest_target_files):
+        with pytest.raises(InvalidInputError, match="verdict=unreadable"):
+            job(spark, f"{folder}/export_id=5.csv", out, strict=True)
+
+
+def test_one_large_file_gives_the_report_of_the_stored_orders(spark, configure, awkward_dir, tmp_path, out):
+    write_csv(read_orders(spark, awkward_dir).replace("", "empty").coalesce(1), str(tmp_path / "bulk"))
+    (file,) = (tmp_path / "bulk").glob("part-*")
+    configure(BLOCK_BYTES_SETTING, 2000)
+    report = reports.report_bulk_orders(spark, str(file), "account_id", out)
+    expected = rows_of(run_sql(awkward_dir, profit_sql.PROFIT_REPORT))
+    assert_same_rows(report.drop("executed_orders").replace("empty", ""), expected)
+
+    file.write_bytes(file.read_bytes() + b"cut;off")
+    assert main(["bulk-profit-report", str(file), "account_id", f"{out}/never"]) == 1
+    assert not Path(out, "never").exists()
+
+
 def test_workbooks_and_target_files_become_the_upside_report(spark, tmp_path, workbooks, out):
     targets = write_files(tmp_path / "targets", {"file_id=1.csv": TARGETS, "file_id=2.csv": b"\xff\xfe"})
     report = reports.report_upside_from_files(spark, 1000, targets, workbooks, out)
@@ -81,6 +132,9 @@ def test_workbooks_and_target_files_become_the_upside_report(spark, tmp_path, wo
     assert_same_rows(verdicts(spark, f"{out}/refused_workbooks", "workbook_id"), [(2, "row")])
     assert_same_rows(verdicts(spark, f"{out}/refused_targets", "file_id"), [(2, "encoding")])
 
+    assert main(["upside-report-from-csv", "1000", targets, f"{out}/quotes", f"{out}/again"]) == 0
+    assert written_lines(f"{out}/again/upside_report") == written_lines(f"{out}/upside_report")
+
     stored = ingest.ingest_quote_files(spark, f"{out}/quotes", out)
     assert_same_rows(stored.select("quote_date"), [(date(2025, 10, 16),), (date(2025, 10, 17),)])
     assert Path(out, "quotes_by_date", "quote_date=2025-10-17").is_dir()
@@ -106,7 +160,8 @@ def test_two_files_may_not_share_a_number(spark, tmp_path):
 
 
 def test_the_archive_has_a_folder_per_month_and_each_row_once(spark, out):
-    orders = table(spark, "trade_orders", [{"instrument": ' a;"b"\r\n'}, {"price": 0.1 + 0.2, "currency": None}])
+    rows = [{"instrument": ' a;"b"\r\n', "exchange": "\uffff"}, {"price": 0.1 + 0.2, "currency": None}]
+    orders = table(spark, "trade_orders", rows)
     histories.archive_orders(orders, out)
     assert sorted(histories.archive_orders(orders, out).drop("month").collect()) == orders.drop("loaded_at").collect()
     assert [path.name for path in Path(out, "order_archive").iterdir() if path.is_dir()] == ["month=2025-01"]

@@ -1,5 +1,6 @@
 """The profit report and the upside report, on made-up trades whose figures were worked out on paper."""
 
+import csv
 import math
 from datetime import date, datetime
 from pathlib import Path
@@ -10,6 +11,10 @@ from lotwise import NoExecutedOrdersError, Tariff
 from lotwise.operators import profit, upside
 from lotwise.operators.targets import VALUATION
 from lotwise.plans import reports
+from lotwise.queries.profit_steps import sort_profit
+from lotwise.queries.upside import sort_upside
+from lotwise.schemas import TARGET_IDENTITY
+from lotwise.sinks.delimited import write_csv
 from lotwise.sinks.profit_text import describe_reports, find_report
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.rows import table, written_lines
@@ -145,3 +150,14 @@ def test_the_upside_report_is_sorted_and_takes_its_parameters(spark, out):
         "ALFA;89.0;17.62;12.0;10.0;50.0;desk;2025-01-10",
     ]
     assert len(rows_of(written)) == 3
+
+
+@pytest.mark.parametrize(("query", "order"), [(sort_profit, ["instrument"]), (sort_upside, TARGET_IDENTITY)])
+def test_the_order_of_a_report_runs_across_its_part_files(spark, configure, medium_dir, out, query, order):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_csv(query(spark, medium_dir), out)
+    parts, keys = sorted(Path(out).glob("part-*")), []
+    for part in parts:
+        with part.open(encoding="utf-8", newline="") as lines:
+            keys += [[row[name].encode() for name in order] for row in csv.DictReader(lines, delimiter=";")]
+    assert len(parts) >= 4 and keys == sorted(keys) and keys[0][0] == b""
