@@ -4,9 +4,13 @@ Every write goes to a numbered folder of its own, and counts only once Spark has
 A write that stops midway is therefore invisible and is simply done again, and writing a number that is already
 complete changes nothing. Streams number their writes by batch, which makes them exactly-once. A table has one
 writer at a time.
+
+The cost of a write or a lookup follows the batch and not the history. Every eighth write folds the last eight into
+one folder, every 64th the last 64, and so on, so a row is rewritten and a reader opens folders only logarithmically
+often. A table with a `partition` keeps each of its values in a subfolder, and a lookup opens only those it names.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +19,10 @@ from lotwise.relational.joins import null_safe_join
 from lotwise.relational.ranking import latest_per_key
 from lotwise.storage.folders import child_names, exists
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# A snapshot replaces all earlier folders, and a folded one those of the versions that it spans.
+_SNAPSHOT, _FOLDED, _CHANGES = "snapshot", "folded", "changes"
+_FOLD = 8
+_PARTITION = "_partition"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -29,10 +36,22 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def hash_bucket(buckets: int, *keys: str) -> Column:
+    """A `partition` that deals keys evenly. A table must keep its number of buckets for good."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+
+def distinct_values(rows: DataFrame, partition: Column) -> set[int]:
+    """The partitions that some rows fall in. The buckets or the calendar bound their number."""
+    return {value for (value,) in rows.select(partition).distinct().collect()}
+
+
 class _NumberedWrites:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
         self.spark = spark
         self.path = path
+        self.partition = partition
+        self._schemas = {}
 
     def last_version(self) -> int | None:
         """The number of the latest complete write, or None before the first."""
@@ -41,30 +60,66 @@ class _NumberedWrites:
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}-{kind}"
 
+    def _is_complete(self, version: int, kind: str) -> bool:
+        return exists(self.spark, f"{self._folder(version, kind)}/_SUCCESS")
+
     def _complete(self, up_to: int | None = None) -> list[tuple[int, str]]:
-        """The complete writes from the latest snapshot on, oldest first."""
+        """The fewest complete folders that make up a version, oldest first. A given version needs no listing."""
+        version = up_to
+        if version is None:
+            numbers = (name.partition("-")[0] for name in child_names(self.spark, self.path))
+            version = max((int(number) for number in numbers if number.isdigit()), default=-1)
         writes = []
-        for name in reversed(child_names(self.spark, self.path)):
-            number, _, kind = name.partition("-")
-            wanted = kind in (_SNAPSHOT, _CHANGES) and (up_to is None or int(number) <= up_to)
-            if wanted and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                writes.append((int(number), kind))
-                if kind == _SNAPSHOT:
-                    break
+        while version >= 0:
+            kind = next((kind for kind in (_SNAPSHOT, _FOLDED, _CHANGES) if self._is_complete(version, kind)), None)
+            if kind:
+                writes.append((version, kind))
+            version -= {_SNAPSHOT: version + 1, _FOLDED: _span(version)}.get(kind, 1)
         return writes[::-1]
 
-    def _scan(self, writes: Sequence[tuple[int, str]]) -> DataFrame:
+    def _scan(self, writes: Sequence[tuple[int, str]], partitions: Collection[int] | None = None) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet")
-        return self.spark.read.parquet(*(self._folder(*write) for write in writes))
+        paths = [self._folder(*write) for write in writes]
+        if self.partition is not None:
+            wanted = None if partitions is None else {f"{_PARTITION}={value}" for value in partitions}
+            present = ((path, name) for path in paths for name in child_names(self.spark, path) if "=" in name)
+            chosen = [f"{path}/{name}" for path, name in present if wanted is None or name in wanted]
+            paths = [f"{self.path}/schema", *chosen]
+        kind = writes[0][1]
+        if kind not in self._schemas:
+            self._schemas[kind] = self.spark.read.parquet(paths[0]).schema
+        return self.spark.read.schema(self._schemas[kind]).parquet(*paths)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = self._folder(version, kind)
-        if exists(self.spark, f"{folder}/_SUCCESS"):
+        if self._is_complete(version, kind):
             # A replayed batch must still be read to its end, or its stream would not save its state.
             rows.write.format("noop").mode("append").save()
-        else:
-            rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(folder)
+            return
+        writer = rows.write
+        if self.partition is not None:
+            # A partitioned write without rows leaves no file, so an empty one holds the columns.
+            if not exists(self.spark, f"{self.path}/schema/_SUCCESS"):
+                rows.limit(0).write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(f"{self.path}/schema")
+            partitioned = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+            writer = partitioned.write.partitionBy(_PARTITION)
+        writer.mode("overwrite").option(_MARK_SUCCESS, True).parquet(self._folder(version, kind))
+
+    def _add(self, rows: DataFrame, version: int) -> None:
+        self._write(rows, version, _CHANGES)
+        if _span(version) > 1:
+            writes = self._complete(version)
+            recent = [write for write in writes if write[0] > version - _span(version)]
+            if writes[-1][1] == _CHANGES and recent == writes:
+                self._write(self._snapshot(version), version, _SNAPSHOT)
+            elif writes[-1][1] == _CHANGES:
+                self._write(self._folded(self._scan(recent)), version, _FOLDED)
+
+    def _snapshot(self, version: int) -> DataFrame:
+        return self._scan(self._complete(version))
+
+    def _folded(self, changes: DataFrame) -> DataFrame:
+        return changes
 
     def _next_version(self) -> int:
         last = self.last_version()
@@ -76,56 +131,78 @@ class AppendTable(_NumberedWrites):
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add rows, unless this version has been added before."""
-        self._write(rows, version, _CHANGES)
+        self._add(rows, version)
+
+    def read(self, up_to: int | None = None, partitions: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those added up to a version, or those in some partitions."""
+        return self._scan(self._complete(up_to), partitions)
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """All rows, or those added up to a version."""
-        return self._scan(self._complete(up_to))
+    def added(self, version: int) -> DataFrame:
+        """The rows that one version added."""
+        return self._scan([(version, _CHANGES)])
 
 
 class UpsertTable(_NumberedWrites):
-    """A table with one row per key, in which nulls are equal keys.
+    """A table with one row per key, in which nulls are equal keys. Its `partition` may depend on the keys only.
 
-    An upsert writes only the rows that change; reading lays them over the latest snapshot. After `compact_after`
-    upserts a new snapshot is written. Folders numbered below the latest snapshot serve only to read earlier versions.
+    An upsert writes only the rows that change; reading lays them over the latest snapshot.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: Column | None = None):
+        super().__init__(spark, path, partition)
         self.keys = list(keys)
-        self.compact_after = compact_after
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole content, and return the number of that version."""
         version = self._next_version()
-        self._write(rows, version, _SNAPSHOT)
+        self._write(_stamped(rows, version), version, _SNAPSHOT)
+        self._schemas.clear()
         return version
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete_when: Column | None = None) -> None:
         """Insert or replace rows, at most one per key. Rows that meet `delete_when` remove their key instead."""
         version = self._next_version() if version is None else version
-        deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        self._write(rows.withColumns({"_version": F.lit(version), "_deleted": deleted}), version, _CHANGES)
-        if sum(kind == _CHANGES for _, kind in self._complete(version)) >= self.compact_after:
-            self._write(self.read(version), version, _SNAPSHOT)
+        self._add(_stamped(rows, version, delete_when), version)
 
-    def read(self, up_to: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as of a version.
+    def read(
+        self, up_to: int | None = None, matching: DataFrame | None = None, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The current rows, or the rows as of a version, or those in some partitions.
 
         `matching` holds values of some of the key columns. Only their rows are then resolved and returned.
         """
         writes = self._complete(up_to)
-        kinds = [kind for _, kind in writes]
+        snapshot = [write for write in writes if write[1] == _SNAPSHOT]
+        later = writes[len(snapshot) :]
 
-        def scan(kind: str) -> DataFrame:
-            rows = self._scan([write for write in writes if write[1] == kind])
+        def scan(chosen: Sequence[tuple[int, str]]) -> DataFrame:
+            rows = self._scan(chosen, partitions)
             return rows if matching is None else null_safe_join(rows, matching, matching.columns, "left_semi")
 
-        if _CHANGES not in kinds:
-            return scan(_SNAPSHOT)
-        changes = scan(_CHANGES)
-        latest = changes if kinds.count(_CHANGES) == 1 else latest_per_key(changes, self.keys, "_version")
-        changed = latest.where(~F.col("_deleted")).drop("_version", "_deleted")
-        if _SNAPSHOT not in kinds:
-            return changed
-        return null_safe_join(scan(_SNAPSHOT), changes.select(*self.keys), self.keys, "left_anti").unionByName(changed)
+        if not later:
+            return scan(snapshot).drop("_version", "_deleted")
+        changes = scan(later)
+        current = (changes if len(later) == 1 else self._folded(changes)).where(~F.col("_deleted"))
+        if snapshot:
+            unchanged = null_safe_join(scan(snapshot), changes.select(*self.keys), self.keys, "left_anti")
+            current = unchanged.unionByName(current, allowMissingColumns=True)
+        return current.drop("_version", "_deleted")
+
+    def _snapshot(self, version: int) -> DataFrame:
+        return _stamped(self.read(version), version)
+
+    def _folded(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, self.keys, "_version")
+
+
+def _stamped(rows: DataFrame, version: int, delete_when: Column | None = None) -> DataFrame:
+    deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
+    return rows.withColumns({"_version": F.lit(version), "_deleted": deleted})
+
+
+def _span(version: int) -> int:
+    """How many versions are folded into one folder after this one has been written."""
+    span = 1
+    while (version + 1) % (span * _FOLD) == 0:
+        span *= _FOLD
+    return span

@@ -7,11 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from lotwise.functions.times import epoch_seconds
 from lotwise.operators.fills import is_executed
 from lotwise.storage.scratch import checkpoint
-from lotwise.storage.tables import AppendTable, UpsertTable
+from lotwise.storage.tables import AppendTable, UpsertTable, distinct_values
 from lotwise.streaming.job import StreamJob
 
 _BURST = ("account_id", "started_at")
 _SLOT = ("account_id", "slot")
+# With the usual gap a period is about three weeks.
+_SLOTS_PER_PERIOD = 1024
 
 
 class TradingBurstStream(StreamJob):
@@ -21,13 +23,17 @@ class TradingBurstStream(StreamJob):
     or rewrite every burst in every batch, so the merging is done here. Time is cut into slots as long as the gap.
     The orders of one slot always share a burst, so a batch shrinks to one piece per account and slot before any
     sorting, however busy the account. `slots` records the instruments of each slot, for the distinct count.
+
+    Both tables are kept by period. A batch reads only the periods from which a burst could reach one of its orders,
+    which it knows from the longest burst so far in `lengths`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, gap_minutes: int = 30):
         super().__init__(spark, folder, interval)
         self.gap_minutes = gap_minutes
-        self.bursts = UpsertTable(spark, f"{folder}/bursts", _BURST)
-        self.slots = AppendTable(spark, f"{folder}/slots")
+        self.bursts = UpsertTable(spark, f"{folder}/bursts", _BURST, _period(self._slot_of("started_at")))
+        self.slots = AppendTable(spark, f"{folder}/slots", _period(F.col("slot")))
+        self.lengths = AppendTable(spark, f"{folder}/lengths")
 
     def start(self, orders: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of typed orders."""
@@ -47,8 +53,9 @@ class TradingBurstStream(StreamJob):
             F.count("*").alias("orders"),
             F.count_if(is_executed()).alias("executed"),
         )
+        periods = self._periods_in_reach(orders, batch_id)
         if batch_id > 0:
-            stored = self.bursts.read(up_to=batch_id - 1, matching=orders.select("account_id").distinct())
+            stored = self.bursts.read(batch_id - 1, orders.select("account_id").distinct(), periods)
             in_reach = F.col("ended_at") >= orders.select(F.min("submission_time") - self._gap()).scalar()
             pieces = pieces.unionByName(stored.where(in_reach).drop("instruments"), allowMissingColumns=True)
 
@@ -66,11 +73,17 @@ class TradingBurstStream(StreamJob):
             .drop("unchanged")
         )
         absorbed = chained.where(is_stored & (F.col("started_at") != F.col("burst_start"))).select(*_BURST)
-        first_slot = chained.select(F.min(self._slot_of("started_at"))).scalar()
-        slots = self.slots.read(up_to=batch_id).where(F.col("slot") >= first_slot)
-        changes = self._with_instruments(changed, slots).unionByName(absorbed, allowMissingColumns=True)
+        counted = checkpoint(self._with_instruments(changed, self.slots.read(batch_id, periods)))
+        longest = F.max(self._slot_of("ended_at") - self._slot_of("started_at")).alias("slots")
+        self.lengths.append(counted.agg(longest), batch_id)
+        changes = counted.unionByName(absorbed, allowMissingColumns=True)
         self.bursts.upsert(changes, batch_id, delete_when=F.isnull("ended_at"))
 
+    def _periods_in_reach(self, orders: DataFrame, batch_id: int) -> set[int]:
+        longest = self.lengths.read(batch_id - 1).agg(F.max("slots")).first()[0] if batch_id > 0 else None
+        slot, reach = F.col("slot"), (longest or 0) + 1
+        return distinct_values(orders, F.explode(F.sequence(_period(slot - reach), _period(slot + reach))))
+
     def _with_burst_start(self, pieces: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("account_id").orderBy("started_at", "slot")
         silence = F.col("started_at") - F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -91,3 +104,7 @@ class TradingBurstStream(StreamJob):
 
     def _slot_of(self, time: str) -> Column:
         return F.floor(epoch_seconds(F.col(time)) / (60 * self.gap_minutes))
+
+
+def _period(slot: Column) -> Column:
+    return F.floor(slot / _SLOTS_PER_PERIOD)

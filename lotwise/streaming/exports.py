@@ -7,22 +7,32 @@ from pyspark.sql.streaming import StreamingQuery
 from lotwise.functions.money import sum_where
 from lotwise.relational.joins import null_safe_join
 from lotwise.sources.exports import load_exports
-from lotwise.storage.tables import AppendTable
+from lotwise.storage.tables import AppendTable, distinct_values, hash_bucket
 from lotwise.streaming.job import StreamJob
 from lotwise.tariff import STANDARD_TARIFF, Tariff
 
+_DELIVERY = ("account_id", "digest")
+
 
 class ExportIngestStream(StreamJob):
     """Loads each delivery once. Files of one account with the same bytes are one delivery, however far apart.
 
     Every file is recorded in `files` with a digest of its content. A new delivery's orders go to `orders`, or its
-    verdict to `refused`.
+    verdict to `refused`. `files` is kept in `buckets` by digest, and a batch looks only in those of its own files.
+    Choose several times as many buckets as a batch has files, and keep the number.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, tariff: Tariff = STANDARD_TARIFF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval: str | None = None,
+        tariff: Tariff = STANDARD_TARIFF,
+        buckets: int = 16,
+    ):
         super().__init__(spark, folder, interval)
         self.tariff = tariff
-        self.files = AppendTable(spark, f"{folder}/files")
+        self.files = AppendTable(spark, f"{folder}/files", hash_bucket(buckets, "digest"))
         self.orders = AppendTable(spark, f"{folder}/orders")
         self.refused = AppendTable(spark, f"{folder}/refused")
 
@@ -51,9 +61,11 @@ class ExportIngestStream(StreamJob):
         # Deliveries are told apart on the small record of files, so the contents are never shuffled by digest.
         record = batch.withColumns({"digest": F.sha2("content", 256), "batch_id": F.lit(batch_id)}).drop("content")
         self.files.append(record, batch_id)
+        arrived = self.files.added(batch_id)
+        seen = self.files.read(batch_id, distinct_values(arrived, self.files.partition))
         new_deliveries = (
-            self.files.read(up_to=batch_id)
-            .groupBy("account_id", "digest")
+            null_safe_join(seen, arrived.select(*_DELIVERY).distinct(), _DELIVERY, "left_semi")
+            .groupBy(*_DELIVERY)
             .agg(F.min(F.struct("batch_id", "export_id")).alias("first"))
             .where(F.col("first.batch_id") == batch_id)
             .select("first.export_id")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotwise.operators.profit import ACCOUNT, portfolio_totals, report_columns, side_totals, with_profit
 from lotwise.schemas import POSITION
 from lotwise.storage.scratch import checkpoint
-from lotwise.storage.tables import UpsertTable
+from lotwise.storage.tables import UpsertTable, distinct_values, hash_bucket
 from lotwise.streaming.job import StreamJob
 from lotwise.tariff import STANDARD_TARIFF, Tariff
 
@@ -15,13 +15,21 @@ class ProfitReportStream(StreamJob):
     """Keeps the `ledger` per account and instrument and the `totals` per account.
 
     The stream's state is one row of exact, unrounded sums per position. The report spans all history, so there is
-    no watermark and no order is too late.
+    no watermark and no order is too late. The ledger is kept in `buckets` by account, and a batch reads only those
+    of its own accounts. Choose about one per gigabyte of ledger, and keep the number.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, tariff: Tariff = STANDARD_TARIFF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval: str | None = None,
+        tariff: Tariff = STANDARD_TARIFF,
+        buckets: int = 16,
+    ):
         super().__init__(spark, folder, interval)
         self.tariff = tariff
-        self.ledger = UpsertTable(spark, f"{folder}/ledger", POSITION)
+        self.ledger = UpsertTable(spark, f"{folder}/ledger", POSITION, hash_bucket(buckets, *ACCOUNT))
         self.totals = UpsertTable(spark, f"{folder}/totals", ACCOUNT)
 
     def start(self, orders: DataFrame) -> list[StreamingQuery]:
@@ -36,5 +44,6 @@ class ProfitReportStream(StreamJob):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         changed = checkpoint(with_profit(batch, self.tariff))
         self.ledger.upsert(changed, batch_id)
-        touched = self.ledger.read(up_to=batch_id, matching=changed.select(*ACCOUNT).distinct())
+        accounts = changed.select(*ACCOUNT).distinct()
+        touched = self.ledger.read(batch_id, accounts, distinct_values(changed, self.ledger.partition))
         self.totals.upsert(portfolio_totals(touched, ACCOUNT), batch_id)

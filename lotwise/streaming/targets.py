@@ -7,17 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 from lotwise.operators.quotes import identified_quotes, latest_closes
 from lotwise.operators.targets import COVERAGE, VALUATION, current_targets, with_actual_price
 from lotwise.operators.upside import DEFAULT_INVESTMENT, with_projected_profit
+from lotwise.relational.joins import salted_join
 from lotwise.schemas import QUOTE_IDENTITY, TARGET, TARGET_IDENTITY
 from lotwise.storage.scratch import checkpoint
-from lotwise.storage.tables import AppendTable, UpsertTable
+from lotwise.storage.tables import AppendTable, UpsertTable, distinct_values
 from lotwise.streaming.job import StreamJob
 from lotwise.tariff import STANDARD_TARIFF, Tariff
 
-# A price band is about 10% wide. A quote is filed under each band that it touches, or, if those are too many, under
-# one extra band in which every target has a copy.
-_BAND_WIDTH = 0.1
+# A price band is about 4% wide. A quote that spans more than a few of them visits only those that hold a target.
+_BAND_WIDTH = 0.04
 _MOST_BANDS = 8
-_WIDE_RANGES = -1
+_TARGETS_PER_SALT = 1000
+_CELL = ["instrument", "period", "band"]
+_RANGE = ("quote_id", *QUOTE_IDENTITY, "min_price", "max_price")
 
 
 class LiveUpsideStream(StreamJob):
@@ -59,49 +61,68 @@ class LiveUpsideStream(StreamJob):
 class TargetAlertStream(StreamJob):
     """Appends to `alerts` each quote whose traded range holds a target published 1 to `watch_days` days before.
 
-    Either side may come first and nothing is too late, so both stay in the stream's state. They are keyed by
-    instrument, period and price band. A quote thus meets only targets near it in both time and price, and a hot
-    instrument is spread over many keys.
+    Either side may come first and nothing is too late, so both are kept once, in the tables `quotes` and `targets`,
+    by periods as long as the watch. A batch reads only the periods that its own rows can reach. Within those, a quote
+    meets only the targets in the price bands that it touches, and a crowded band is salted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, watch_days: int = 30):
         super().__init__(spark, folder, interval)
         self.watch_days = watch_days
+        self.quotes = AppendTable(spark, f"{folder}/quotes", self._period(F.col("quote_date")))
+        self.targets = AppendTable(spark, f"{folder}/targets", self._period(F.col("created_at")))
         self.alerts = AppendTable(spark, f"{folder}/alerts")
 
     def start(self, quotes: DataFrame, targets: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of quotes and a stream of targets."""
+        traded = identified_quotes(quotes).where((F.col("volume") > 0) & (F.col("min_price") <= F.col("max_price")))
+        both = traded.select(*_RANGE).unionByName(targets.select(*TARGET).dropna(), allowMissingColumns=True)
+        return [self._start(both.writeStream.foreachBatch(self._raise), "alerts")]
 
-        def period(day: Column) -> Column:
-            return F.floor(F.unix_date(day) / self.watch_days)
+    def read(self) -> DataFrame:
+        """All alerts so far."""
+        return self.alerts.read()
 
-        first_day, last_day = F.date_add("created_at", 1), F.date_add("created_at", self.watch_days)
-        watched = (
-            targets.select(*TARGET)
-            .dropna()
-            .dropDuplicates()
-            .withColumn("period", F.explode(F.sequence(period(first_day), period(last_day))))
-            .withColumn("band", F.explode(F.array(_price_band("upside"), F.lit(_WIDE_RANGES))))
-        )
+    def _raise(self, batch: DataFrame, batch_id: int) -> None:
+        quotes = batch.where(F.isnotnull("quote_date")).select(*_RANGE)
+        targets = batch.where(F.isnull("quote_date")).select(*TARGET)
+        quoted = distinct_values(quotes, self.quotes.partition)
+        published = distinct_values(targets, self.targets.partition)
+        unseen = targets.distinct()
+        if batch_id > 0:
+            unseen = unseen.join(self.targets.read(batch_id - 1, published), list(TARGET), "left_anti")
+        self.quotes.append(quotes, batch_id)
+        self.targets.append(unseen, batch_id)
+
+        watched = self.targets.read(batch_id, quoted | {period - 1 for period in quoted})
+        alerts = self._touches(self.quotes.added(batch_id), watched)
+        if batch_id > 0:
+            waiting = self.quotes.read(batch_id - 1, published | {period + 1 for period in published})
+            alerts = alerts.unionByName(self._touches(waiting, self.targets.added(batch_id)))
+        self.alerts.append(alerts, batch_id)
+
+    def _touches(self, quotes: DataFrame, targets: DataFrame) -> DataFrame:
+        filed = targets.withColumns({"period": self.targets.partition, "band": _price_band("upside")})
+        cells = checkpoint(filed.groupBy(*_CELL).agg(F.ceil(F.count("*") / _TARGETS_PER_SALT).alias("salts")))
+        salted = salted_join(filed, cells, _CELL, list(TARGET)).withColumn("salt", F.pmod(F.xxhash64(*TARGET), "salts"))
+
+        first_day, last_day = F.date_sub("quote_date", self.watch_days), F.date_sub("quote_date", 1)
         low, high = _price_band("min_price"), _price_band("max_price")
-        bands = F.when(high - low < _MOST_BANDS, F.sequence(low, high)).otherwise(F.array(F.lit(_WIDE_RANGES)))
-        traded = (
-            identified_quotes(quotes)
-            .where((F.col("volume") > 0) & (F.col("min_price") <= F.col("max_price")))
-            .select("quote_id", *QUOTE_IDENTITY, "min_price", "max_price", period(F.col("quote_date")).alias("period"))
-            .withColumn("band", F.explode(bands))
-        )
-        alerts = (
-            traded.join(watched, ["instrument", "period", "band"])
-            .where(F.col("quote_date").between(first_day, last_day))
+        reaching = quotes.withColumn("period", F.explode(F.sequence(self._period(first_day), self._period(last_day))))
+        narrow = reaching.where(high - low < _MOST_BANDS).withColumn("band", F.explode(F.sequence(low, high)))
+        wide = reaching.where(high - low >= _MOST_BANDS).join(cells, _CELL[:2]).where(F.col("band").between(low, high))
+        return (
+            narrow.join(cells, _CELL)
+            .unionByName(wide)
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+            .join(salted, [*_CELL, "salt"])
+            .where(F.col("created_at").between(first_day, last_day))
             .where(F.col("upside").between(F.col("min_price"), F.col("max_price")))
             .select(*TARGET_IDENTITY, "upside", "quote_id", "quote_date")
         )
-        return [self._start(alerts.writeStream.foreachBatch(self.alerts.append), "alerts")]
 
-    def read(self) -> DataFrame:
-        """All alerts so far."""
-        return self.alerts.read()
+    def _period(self, day: Column) -> Column:
+        return F.floor(F.unix_date(day) / self.watch_days)
 
 
 def _price_band(price: str) -> Column:

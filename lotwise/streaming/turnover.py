@@ -1,13 +1,12 @@
-"""Daily traded value per instrument, from orders that arrive in the order of their loading."""
+"""Daily traded value per instrument, from orders that arrive in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.functions.money import sum_where
-from lotwise.functions.times import epoch_seconds
 from lotwise.operators.fills import is_buy, is_sell, priced_fills, submission_day, traded_value
-from lotwise.storage.tables import AppendTable, UpsertTable
+from lotwise.storage.tables import AppendTable
 from lotwise.streaming.job import StreamJob
 
 _DAY = ("instrument", "trade_date")
@@ -17,40 +16,36 @@ _FIGURES = ("fills", "bought", "sold", "turnover")
 class DailyTurnoverStream(StreamJob):
     """Keeps the daily `totals`, and sets fills loaded more than `grace_hours` after submission aside in `late_fills`.
 
-    Lateness is decided by a fill's own two times, not by the watermark, so it does not depend on the batches. The
-    watermark only lets go of the days that no punctual fill can reach any more.
+    Lateness is decided by a fill's own two times, so it depends neither on the batches nor on their order. Each batch
+    appends its own sums per instrument and day, and reading adds them up. That needs no state and no watermark.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, grace_hours: int = 72):
         super().__init__(spark, folder, interval)
         self.grace_hours = grace_hours
-        self.totals = UpsertTable(spark, f"{folder}/totals", [*_DAY, "booked_on"])
+        self.totals = AppendTable(spark, f"{folder}/totals")
         self.late_fills = AppendTable(spark, f"{folder}/late_fills")
 
     def start(self, orders: DataFrame) -> list[StreamingQuery]:
-        """Follow a stream of typed orders that comes in `loaded_at` order."""
-        fills = priced_fills(orders)
-        late = F.col("loaded_at") - F.col("submission_time") > F.make_dt_interval(hours=F.lit(self.grace_hours))
-        # A fill dated after its own loading is booked on the day of loading, or it would push the watermark ahead.
-        booked_at = F.timestamp_seconds(epoch_seconds(F.least("submission_time", "loaded_at")))
-        totals = (
+        """Follow a stream of typed orders."""
+        return [self._start(priced_fills(orders).writeStream.foreachBatch(self._book), "turnover")]
+
+    def read(self) -> DataFrame:
+        """One row per instrument and UTC day, open days included."""
+        return self.totals.read().groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in _FIGURES))
+
+    def _book(self, fills: DataFrame, batch_id: int) -> None:
+        delay = F.col("loaded_at") - F.col("submission_time")
+        late = (delay > F.make_dt_interval(hours=F.lit(self.grace_hours))).eqNullSafe(True)
+        sums = (
             fills.where(~late)
-            .withColumns({"booked_at": booked_at, "trade_date": submission_day()})
-            .withWatermark("booked_at", f"{self.grace_hours} hours")
-            .groupBy(*_DAY, F.window("booked_at", "1 day"))
+            .groupBy("instrument", submission_day().alias("trade_date"))
             .agg(
                 F.count("*").alias("fills"),
                 sum_where(is_buy(), F.col("filled_quantity")).alias("bought"),
                 sum_where(is_sell(), F.col("filled_quantity")).alias("sold"),
                 F.sum(traded_value()).alias("turnover"),
             )
-            .select(*_DAY, F.col("window.start").alias("booked_on"), *_FIGURES)
         )
-        return [
-            self._start(totals.writeStream.outputMode("update").foreachBatch(self.totals.upsert), "totals"),
-            self._start(fills.where(late).writeStream.foreachBatch(self.late_fills.append), "late_fills"),
-        ]
-
-    def read(self) -> DataFrame:
-        """One row per instrument and UTC day, open days included."""
-        return self.totals.read().groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in _FIGURES))
+        self.totals.append(sums, batch_id)
+        self.late_fills.append(fills.where(late), batch_id)

@@ -15,6 +15,10 @@ def pairs(spark, *rows):
     return spark.createDataFrame(rows, "key string, value int").coalesce(1)
 
 
+def folders_of(rows, above=0):
+    return {Path(file).parents[above].name for file in rows.inputFiles() if "/schema/" not in file}
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     one, other = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert one != other and one.startswith(shared_folder(spark) + "/")
@@ -27,18 +31,36 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_upserts_deletes_and_compaction(spark, out):
-    stored = UpsertTable(spark, out, ["key"], compact_after=3)
+    stored = UpsertTable(spark, out, ["key"])
     stored.replace(pairs(spark, ("a", 1), ("b", 1), (None, 1)))
     stored.upsert(pairs(spark, (None, 2), ("c", 2)))
     stored.upsert(pairs(spark, ("a", -1), ("c", None)), delete_when=F.col("value") < 0)
     assert_same_rows(stored.read(), [("b", 1), (None, 2), ("c", None)])
 
-    stored.upsert(pairs(spark, ("a", 4)))
-    assert Path(out, "0000000003-snapshot", "_SUCCESS").exists()
+    stored.upsert(pairs(spark, ("a", 4)), version=7)
+    assert folders_of(stored.read()) == {"0000000007-snapshot"}
     assert_same_rows(stored.read(), [("a", 4), ("b", 1), (None, 2), ("c", None)])
     wanted = pairs(spark, ("a", 0), (None, 0)).select("key")
     assert_same_rows(stored.read(up_to=1, matching=wanted), [("a", 1), (None, 2)])
 
+    stored.upsert(pairs(spark, ("b", -1), ("c", 5)), delete_when=F.col("value") < 0)
+    stored.upsert(pairs(spark, ("c", 6)), version=15)
+    assert folders_of(stored.read()) == {"0000000007-snapshot", "0000000015-folded"}
+    assert_same_rows(stored.read(), [("a", 4), (None, 2), ("c", 6)])
+
+
+def test_appended_folders_are_folded_and_a_lookup_opens_only_its_partitions(spark, out):
+    log = AppendTable(spark, out, partition=F.col("id") % 2)
+    versions = [0, 3, 7, 8, 15, 16]
+    for version in [*versions, 15]:
+        log.append(spark.range(version, version + 1), version)
+    log.append(spark.range(0), 17)
+    assert_same_rows(log.read(), zip(versions))
+    assert folders_of(log.read(), 1) == {"0000000007-snapshot", "0000000015-folded", "0000000016-changes"}
+    assert_same_rows(log.read(up_to=8, partitions=[1]), [(3,), (7,)])
+    assert folders_of(log.read(partitions=[1])) == {"_partition=1"}
+    assert log.added(17).isEmpty() and log.read(partitions=[]).columns == ["id"]
+
 
 def test_an_unfinished_write_is_invisible_and_a_repeated_one_is_ignored(spark, out):
     log = AppendTable(spark, out)

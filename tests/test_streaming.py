@@ -93,8 +93,9 @@ def test_an_older_message_never_overwrites_a_newer_state(spark, run, out):
     assert_same_rows(job.rejects.read().select("message_id", "first_error"), [(6, "status")])
 
 
-def test_turnover_counts_every_punctual_fill_and_sets_the_others_aside(spark, run, awkward_dir, out):
-    orders = pq.read_table(f"{awkward_dir}/trade_orders.parquet").sort_by("loaded_at")
+@pytest.mark.parametrize("order", ["ascending", "descending"])
+def test_turnover_counts_every_punctual_fill_and_sets_the_others_aside(spark, run, awkward_dir, out, order):
+    orders = pq.read_table(f"{awkward_dir}/trade_orders.parquet").sort_by([("loaded_at", order)])
     job = run(DailyTurnoverStream(spark, out), trade_orders=thirds(orders))
     late = "loaded_at > submission_time + INTERVAL 72 HOUR"
     totals = f"SELECT instrument, fill_date, count(*), sum(worth) FROM priced_fills WHERE NOT {late} GROUP BY ALL"
@@ -148,3 +149,45 @@ def test_a_late_order_joins_two_bursts(spark, run, out):
             for account, first, last, *counts in [*bursts, (2, 0, 0, 1, 0, 1)]
         ],
     )
+
+
+def test_a_burst_longer_than_a_period_is_continued(spark, run, out):
+    def orders(first, last):
+        times = (NOON + timedelta(minutes=30 * step) for step in range(first, last))
+        return [{"submission_time": time, "instrument": f"{time:%A}"} for time in times]
+
+    job = run(TradingBurstStream(spark, out), trade_orders=batches("trade_orders", orders(0, 2500), orders(2500, 2501)))
+    assert_same_rows(job.read(), [(1, NOON, NOON + timedelta(minutes=75_000), 2501, 2501, 7)])
+
+
+# A first batch, and a second that has nothing to do with it. The exports are made up.
+UNRELATED_BATCHES = [
+    (ProfitReportStream, {"trade_orders": [{"account_id": 1}, {"account_id": 2}]}),
+    (TradingBurstStream, {"trade_orders": [{}, {"submission_time": NOON + timedelta(days=200)}]}),
+    (ExportIngestStream, {"broker_exports": [{"content": export()}, {"account_id": 2, "content": b""}]}),
+    (
+        TargetAlertStream,
+        {
+            "quotes": [{}, {"quote_date": day(200)}],
+            "price_targets": [{"upside": 10.0}, {"upside": 10.0, "created_at": day(199)}],
+        },
+    ),
+]
+
+
+@pytest.mark.parametrize(("job_type", "inputs"), UNRELATED_BATCHES)
+def test_a_batch_does_not_read_the_partitions_of_an_unrelated_one(spark, configure, tmp_path, out, job_type, inputs):
+    configure("spark.sql.shuffle.partitions", 2)
+    job, intact = job_type(spark, out), {}
+    for number in range(2):
+        # Spoiled on purpose, so that reading any of these files would fail the batch.
+        for file in Path(out).glob("*/*/_partition=*/*.parquet"):
+            intact[file] = file.read_bytes()
+            file.write_bytes(b"spoiled")
+        for name, rows in inputs.items():
+            (tmp_path / name).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, [rows[number]]), tmp_path / name / f"{number}.parquet")
+        await_all(job.start(*(stream_table(spark, str(tmp_path / name), name) for name in inputs)))
+    for file, content in intact.items():
+        file.write_bytes(content)
+    assert intact and job.read().count() == 2
