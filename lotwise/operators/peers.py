@@ -51,8 +51,9 @@ def similar_portfolios(
 
     def search(items: DataFrame) -> DataFrame:
         shared, sizes = F.col("shared"), F.size("content_a") + F.size("content_b")
+        signatures = checkpoint(_signatures(items, min_similarity))
         return (
-            with_contents(candidate_pairs(_signatures(items, min_similarity), could_match, tile_rows), items)
+            with_contents(candidate_pairs(signatures, could_match, tile_rows), items)
             .withColumn("shared", F.size(F.array_intersect("content_a", "content_b")).cast("bigint"))
             .where(similar_enough(shared, sizes))
             .select("item_a", "item_b", shared, (shared / (sizes - shared)).alias("similarity"))

@@ -16,12 +16,15 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.storage.scratch import checkpoint
+
 # Tasks get this module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PLANES = 2048
 _SUMMARY_WORDS = 4
 _SUMMARY_BITS = 64 * _SUMMARY_WORDS
+_CODES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class Hyperplanes:
     @property
     def signature_bits(self) -> int:
         """How many planes make one signature."""
-        return min(max(self.vectors.bit_length() + 2, 8), 24)
+        return max(self.vectors.bit_length() + 2, 8)
 
     @property
     def signatures(self) -> int:
@@ -53,24 +56,34 @@ class Hyperplanes:
         return math.ceil(math.log(self.miss_rate) / math.log1p(-((1 - self._parting_chance) ** self.signature_bits)))
 
     def sign(self, items: DataFrame) -> DataFrame:
-        """From rows of `item` and `content`, one row per `item` and `signature`, with a `summary` for `could_match`."""
+        """From rows of `item` and `content`, one row per `item` and `signature`, with a `summary` for `could_match`.
 
-        def sign_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            random = np.random.default_rng(self.seed)
-            planes = random.standard_normal((self.dimensions, _PLANES))
-            picks = random.integers(_PLANES, size=(self.signature_bits, self.signatures))
-            for batch in batches:
+        Only the side that each vector takes of every plane is stored, in 256 bytes. A signature is a 64-bit hash of
+        some of those sides, so it may have any length, and is derived anew wherever it is needed.
+        """
+
+        def take_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            planes = np.random.default_rng(self.seed).standard_normal((self.dimensions, _PLANES))
+            for batch in _sliced(batches, _CODES_AT_ONCE // _PLANES):
                 vectors = batch["content"].flatten().to_numpy().reshape(len(batch), self.dimensions)
-                sides = vectors @ planes > 0
-                codes = np.arange(self.signatures, dtype=np.int64)
-                for picked in picks:
-                    codes = codes << 1 | sides[:, picked]
-                summary = np.packbits(sides[:, :_SUMMARY_BITS], axis=1).view(np.int64)
-                yield pa.record_batch({"item": batch["item"], "summary": _lists(summary), "codes": _lists(codes)})
+                sides = np.packbits(vectors @ planes > 0, axis=1).view(np.int64)
+                yield pa.record_batch({"item": batch["item"], "sides": _lists(sides)})
 
-        item_type = dict(items.dtypes)["item"]
-        signed = items.mapInArrow(sign_partition, f"item {item_type}, summary array<bigint>, codes array<bigint>")
-        return signed.select("item", "summary", F.explode("codes").alias("signature"))
+        def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            random = np.random.default_rng(self.seed + 1)
+            picks = random.integers(_PLANES, size=(self.signature_bits, self.signatures))
+            first, *weights = random.integers(2**63, size=(self.signature_bits + 1, self.signatures))
+            for batch in _sliced(batches, _CODES_AT_ONCE // self.signatures + 1):
+                sides = np.unpackbits(batch["sides"].flatten().to_numpy().view(np.uint8)).reshape(len(batch), _PLANES)
+                codes = first
+                for picked, weight in zip(picks, weights, strict=True):
+                    codes = codes ^ sides[:, picked] * weight
+                yield batch.append_column("codes", _lists(codes))
+
+        schema = f"item {dict(items.dtypes)['item']}, sides array<bigint>"
+        signed = checkpoint(items.mapInArrow(take_sides, schema)).mapInArrow(derive, f"{schema}, codes array<bigint>")
+        summary = F.slice("sides", 1, _SUMMARY_WORDS).alias("summary")
+        return signed.select("item", summary, "codes").select("item", "summary", F.explode("codes").alias("signature"))
 
     def could_match(self, one: Column, other: Column) -> Column:
         """False if two summaries differ in far more bits, by five standard deviations, than a close pair's would."""
@@ -79,6 +92,10 @@ class Hyperplanes:
         return differing <= expected + 5 * math.sqrt(expected * (1 - self._parting_chance))
 
 
+def _sliced(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch[start : start + rows] for batch in batches for start in range(0, len(batch), rows))
+
+
 def _lists(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())

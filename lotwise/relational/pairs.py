@@ -12,6 +12,8 @@ from lotwise.relational.joins import salted_join
 from lotwise.storage.scratch import checkpoint
 
 TILE_ROWS = 1000
+# Up to this many crowded groups are broadcast. More are joined by a shuffle.
+_BROADCAST_GROUPS = 500_000
 
 
 def candidate_pairs(
@@ -19,9 +21,10 @@ def candidate_pairs(
 ) -> DataFrame:
     """The distinct `item_a` < `item_b` that share a `signature` and whose `summary` values pass `could_match`.
 
-    The test is part of the join condition, so pairs that fail it are never produced as rows.
+    The test is part of the join condition, so pairs that fail it are never produced as rows. `entries` is read several
+    times, so it should be cheap to derive.
     """
-    tiled = _with_tiles(checkpoint(entries), "signature", "item", tile_rows)
+    tiled = _with_tiles(entries, "signature", "item", tile_rows)
     tile = F.col("tile")
 
     def side(name: str, other: str, other_tiles: Column) -> DataFrame:
@@ -93,9 +96,11 @@ def _join_both_sides(pairs: DataFrame, table: DataFrame, keys: list[str]) -> Dat
 
 def _with_tiles(rows: DataFrame, group: str, member: str, tile_rows: int) -> DataFrame:
     """Add the number of `tiles` that each row's group needs, and the row's own `tile`."""
-    crowded = rows.groupBy(group).agg(F.ceil(F.count("*") / tile_rows).alias("tiles")).where(F.col("tiles") > 1)
-    return (
-        salted_join(rows, crowded, [group], [member], "left")
-        .withColumn("tiles", F.coalesce("tiles", F.lit(1)))
-        .withColumn("tile", F.pmod(F.xxhash64(member), F.col("tiles")))
-    )
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    crowded = checkpoint(sizes.where(F.col("tiles") > 1))
+    if crowded.count() <= _BROADCAST_GROUPS:
+        marked = rows.join(F.broadcast(crowded), group, "left")
+    else:
+        marked = salted_join(rows, crowded, [group], [member], "left")
+    tiles = F.coalesce("tiles", F.lit(1))
+    return marked.withColumns({"tiles": tiles, "tile": F.pmod(F.xxhash64(member), tiles)})
