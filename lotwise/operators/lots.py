@@ -55,10 +55,9 @@ def fifo_lot_matching(orders: DataFrame) -> DataFrame:
     shares, covered, commission = F.col("filled_quantity"), F.col("covered_quantity"), F.col("commission")
     end = F.when(is_buy(), F.col("bought")).otherwise(F.col("bought") - F.col("held_quantity"))
     unit_value = F.col("price") + F.when(is_buy(), commission).otherwise(-commission) / shares
+    holdings = _with_holdings(orders)
     numbered = checkpoint(
-        _with_holdings(orders)
-        .rows()
-        .select(
+        holdings.rows().select(
             *POSITION,
             "order_side",
             (end - F.when(is_buy(), shares).otherwise(covered)).alias("start"),
@@ -69,7 +68,7 @@ def fifo_lot_matching(orders: DataFrame) -> DataFrame:
 
     fill, buy, sell = F.col("fill"), F.col("buy"), F.col("sell")
     matched = (
-        OrderedGroups.of(numbered.where(fill.end > F.col("start")), POSITION, ["start", "order_side"])
+        holdings.regrouped(numbered.where(fill.end > F.col("start")), ["start", "order_side"])
         .with_running(buy=running_max(F.when(is_buy(), fill)), sell=running_max(F.when(is_sell(), fill)))
         .rows()
         .where(sell.isNotNull())
@@ -93,9 +92,13 @@ def fifo_lot_matching(orders: DataFrame) -> DataFrame:
 
 def yearly_tax_statement(orders: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Each account's realised gain and tax per year of the market's calendar. Losses carry forward without limit."""
+    return tax_years(running_average_cost(orders), tariff)
+
+
+def tax_years(costed_fills: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+    """`yearly_tax_statement` from the rows of `running_average_cost`."""
     years = (
-        running_average_cost(orders)
-        .where(is_sell())
+        costed_fills.where(is_sell())
         .groupBy("account_id", F.year(to_market_time(F.col("submission_time"))).alias("tax_year"))
         .agg(
             F.count("*").alias("sells"),

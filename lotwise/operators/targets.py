@@ -11,6 +11,7 @@ from lotwise.operators.upside import DEFAULT_INVESTMENT, with_projected_profit
 from lotwise.relational.joins import as_of_join, interval_join, salted_join
 from lotwise.relational.ranking import mark_median, top_per_key
 from lotwise.schemas import QUOTE_IDENTITY, TARGET_IDENTITY
+from lotwise.storage.scratch import checkpoint
 from lotwise.tariff import STANDARD_TARIFF, Tariff
 
 COVERAGE = ("instrument", "created_by")
@@ -124,6 +125,46 @@ def upside_history(
     )
 
 
+def upside_paper_trading(
+    targets: DataFrame, quotes: DataFrame, investment: float = DEFAULT_INVESTMENT, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
+    """The trades of someone who follows an author's targets, each with its projected and its real profit.
+
+    A target counts from the day after it comes out. Shares are bought at a close at which it promises a profit, and
+    sold at a close that reaches it. No close can do both, so shares are held exactly when the latest such signal was
+    to buy, and the trades are the changes of signal. An unsold holding is valued at the latest close.
+    """
+    closes = checkpoint(_as_actual_price(daily_closes(quotes)))
+    last_day = F.least(F.lead("created_at").over(_by_publication()), last_session(quotes))
+    in_force = daily_targets(targets).withColumns({"first_day": F.date_add("created_at", 1), "last_day": last_day})
+    priced = interval_join(in_force, closes, "instrument", "first_day", "last_day", "quote_date")
+    by_day, buys = Window.partitionBy(*COVERAGE).orderBy("quote_date"), F.col("buys")
+    entries = (
+        with_projected_profit(priced, investment, tariff)
+        .withColumn("buys", F.nanvl("net_profit", F.lit(0.0)) > 0)
+        .where(buys | (F.col("actual_price") >= F.col("upside")))
+        .withColumn("turns", buys != F.lag(buys, 1, False).over(by_day))
+        .where(F.col("turns"))
+        .withColumn("sale", F.lead(F.struct("quote_date", "actual_price")).over(by_day))
+        .where(buys)
+        .select(*COVERAGE, "quote_date", "actual_price", F.struct("upside", "net_profit").alias("promise"), "sale")
+    )
+    latest = closes.groupBy("instrument").agg(F.max_by("actual_price", "quote_date").alias("latest_price"))
+    exits = salted_join(entries, latest, ["instrument"], ["created_by"])
+    exits = exits.withColumn("upside", F.coalesce("sale.actual_price", "latest_price"))
+    return with_projected_profit(exits, investment, tariff).select(
+        *COVERAGE,
+        F.col("quote_date").alias("entry_date"),
+        F.col("actual_price").alias("entry_price"),
+        "promise.upside",
+        "quantity",
+        F.col("promise.net_profit").alias("projected_profit"),
+        F.col("sale.quote_date").alias("exit_date"),
+        F.col("upside").alias("exit_price"),
+        "net_profit",
+    )
+
+
 def upside_ranking(
     targets: DataFrame,
     quotes: DataFrame,

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators import lots
+from lotwise.operators import harvest, lots
 from lotwise.plans.histories import write_tax_statements
 from lotwise.schemas import POSITION
-from lotwise.sources.tables import read_orders
+from lotwise.sources.tables import read_orders, read_quotes
 from lotwise.storage.scratch import scratch_folder
 
+TAX_YEAR = 2025
+
 
 def running_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holding, its moving average cost and the realised gain after every priced fill."""
@@ -26,6 +28,11 @@ def yearly_tax_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_tax_statements(read_orders(spark, data_dir), scratch_folder(spark, "tax"))
 
 
+def tax_loss_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which losing holdings each account should sell at the end of 2025, and the tax that this saves."""
+    return harvest.tax_loss_harvest(read_orders(spark, data_dir), read_quotes(spark, data_dir), TAX_YEAR)
+
+
 def oversell_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which an account had sold more shares than it had bought."""
     return lots.oversell_spells(read_orders(spark, data_dir))

@@ -28,6 +28,11 @@ def upside_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.upside_history(*_targets_and_quotes(spark, data_dir))
 
 
+def upside_paper_trading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following each analyst's targets would really have earned, beside what they promised."""
+    return targets.upside_paper_trading(*_targets_and_quotes(spark, data_dir))
+
+
 def upside_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each analyst's five most profitable current targets."""
     return targets.upside_ranking(*_targets_and_quotes(spark, data_dir))

@@ -1,5 +1,6 @@
 """Joins that Spark has no single operator for. None forces a broadcast: Spark decides that by size."""
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -7,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.session import shuffle_partitions
+
+_FEWEST_SALTS = 8
 _BUCKET_DAYS = 16
 
 
@@ -18,18 +22,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    salts: int = 8,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows to a much smaller lookup, dealing the rows of each key to several tasks by `spread_by`.
 
     Adaptive execution cannot split a skewed join whose other side was just aggregated on the join key. The salt
     spreads a hot key by itself and also gives both sides a shuffle of their own, which Spark can split further.
+    Every salt costs a copy of the lookup, so their number grows with the square root of the shuffle partitions.
     """
+    salts = max(math.isqrt(shuffle_partitions(rows.sparkSession)), _FEWEST_SALTS)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

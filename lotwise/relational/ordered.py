@@ -61,37 +61,42 @@ class OrderedGroups:
     order: Sequence[str]
     whole: DataFrame
     sliced: DataFrame | None = None
+    hot: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Count the groups, which runs one aggregation now, and slice those too large for a task."""
         spark = rows.sparkSession
-        partitions = shuffle_partitions(spark)
         oversized = (
             rows.groupBy(*keys)
             .agg(F.count("*").alias("_rows"))
             .where(F.col("_rows") > int(spark.conf.get(GROUP_ROWS_SETTING, _DEFAULT_GROUP_ROWS)))
             .orderBy(F.desc("_rows"))
-            .limit(partitions)
+            .limit(shuffle_partitions(spark))
             .select(*keys)
         )
         found = oversized.toArrow()
-        if found.num_rows == 0:
-            return cls(keys, order, rows)
-        hot = F.broadcast(spark.createDataFrame(found, oversized.schema))
-        sliced = (
-            null_safe_join(rows, hot, keys, "left_semi")
-            .repartitionByRange(partitions, *keys, *order)
-            .withColumn(_SLICE, F.spark_partition_id())
-        )
-        # The range bounds come from a sample, so the slices are fixed before they are read twice.
-        return cls(keys, order, null_safe_join(rows, hot, keys, "left_anti"), checkpoint(sliced))
+        hot = F.broadcast(spark.createDataFrame(found, oversized.schema)) if found.num_rows else None
+        return cls(keys, order, rows, hot=hot).regrouped(rows, order)
 
     @classmethod
     def bounded(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Skip the count for groups that are small by construction, such as those with one row per day."""
         return cls(keys, order, rows)
 
+    def regrouped(self, rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
+        """Other rows of the same keys, in groups no larger than these, without counting again."""
+        if self.hot is None:
+            return OrderedGroups(self.keys, order, rows)
+        sliced = (
+            null_safe_join(rows, self.hot, self.keys, "left_semi")
+            .repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *order)
+            .withColumn(_SLICE, F.spark_partition_id())
+        )
+        whole = null_safe_join(rows, self.hot, self.keys, "left_anti")
+        # The range bounds come from a sample, so the slices are fixed before they are read twice.
+        return OrderedGroups(self.keys, order, whole, checkpoint(sliced), self.hot)
+
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
         return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(_SLICE))

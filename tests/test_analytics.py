@@ -16,7 +16,10 @@ from lotwise.operators.correlations import correlated_instruments
 from lotwise.operators.peers import similar_portfolios
 from lotwise.operators.performance import money_weighted_return, portfolio_value_at_risk
 from lotwise.plans.histories import write_trader_sketches
-from lotwise.queries import portfolios, portfolios_sql, similarity, similarity_sql
+from lotwise.queries import lots_sql, portfolios, portfolios_sql, similarity, similarity_sql
+from lotwise.queries.common_sql import CLOSES, MARKET_TIME, TARGETS
+from lotwise.queries.lots import tax_loss_harvest
+from lotwise.queries.targets import upside_paper_trading
 from lotwise.sources.tables import read_orders
 from tests.support import by_hand
 from tests.support.comparison import assert_same_rows, assert_same_table, rows_of, run_sql
@@ -145,3 +148,64 @@ def test_correlated_instruments_are_true_pairs_and_nearly_all_of_them(spark):
 def test_stored_quotes_give_all_their_correlated_pairs(spark, medium_dir):
     expected = run_sql(medium_dir, similarity_sql.ALL_CORRELATED_PAIRS)
     assert_same_table(similarity.correlated_instruments(spark, medium_dir), expected)
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+def test_paper_trades_equal_going_through_the_closes_day_by_day(spark, request, tables):
+    def valued(price, target):
+        shares = float(round(1000 / price))
+        bought, sold = (round(shares * each * 100) / 100 for each in (price, target))
+        cost, proceeds = (
+            round((value + sign * round(max(value * 0.039, 5) * 100) / 100) * 100) / 100
+            for value, sign in ((bought, 1), (sold, -1))
+        )
+        tax = round(round((proceeds - cost) * 100) / 100 * 0.19 * 100) / 100
+        return shares, float(round(proceeds - cost - tax))
+
+    folder, closes, targets, expected = request.getfixturevalue(tables), defaultdict(list), defaultdict(list), []
+    daily_closes = f"WITH {CLOSES} SELECT instrument, quote_date, closing_price FROM closes"
+    for name, *close in rows_of(run_sql(folder, daily_closes)):
+        closes[name].append(close)
+    for name, author, *target in rows_of(run_sql(folder, f"WITH {TARGETS} SELECT * FROM targets")):
+        targets[name, author].append(target)
+    for (name, author), own in targets.items():
+        held = None
+        for day, price in sorted(closes[name]):
+            _, target = max((known for known in own if known[0] < day), default=(None, None))
+            if held and price >= target:
+                expected.append((name, author, *held, day, price, valued(held[1], price)[1]))
+                held = None
+            elif not held and target and valued(price, target)[1] > 0:
+                held = (day, price, target, *valued(price, target))
+        if held:
+            expected.append((name, author, *held, None, price, valued(held[1], price)[1]))
+    assert len(expected) > 20
+    assert_same_rows(upside_paper_trading(spark, folder), expected)
+
+
+def test_harvested_losses_equal_selling_share_by_share(spark, medium_dir):
+    sql = f"""
+        WITH {CLOSES}, held AS (
+            SELECT costs.* FROM ({lots_sql.RUNNING_AVERAGE_COST}) costs JOIN trade_orders USING (row_id)
+            WHERE year({MARKET_TIME}) <= 2025
+            QUALIFY row_number() OVER (
+                PARTITION BY costs.account_id, costs.instrument ORDER BY submission_time DESC, row_id DESC) = 1
+        )
+        SELECT account_id, taxable, instrument, held_quantity, average_cost, closing_price
+        FROM held JOIN closes USING (instrument) JOIN ({lots_sql.YEARLY_TAX_STATEMENT}) USING (account_id)
+        WHERE held_quantity > 0 AND tax_year = 2025 AND taxable >= 1
+          AND quote_date = (SELECT max(quote_date) FROM closes WHERE year(quote_date) = 2025)
+        ORDER BY closing_price / average_cost, instrument
+    """
+    lefts, sales = {}, defaultdict(list)
+    for account, taxable, name, held, cost, price in rows_of(run_sql(medium_dir, sql)):
+        shares, left = np.arange(1, held + 1), lefts.setdefault(account, taxable)
+        fees = np.maximum(shares * price * 0.039, 5)
+        losses = shares * (cost - price) + fees
+        if left > 0 and 0.19 * losses[-1] > fees[-1]:
+            sold = min(int(np.count_nonzero(losses < left)), held - 1)
+            lefts[account] = max(left - float(losses[sold]), 0.0)
+            figures = (price, float(fees[sold]), float(losses[sold]), lefts[account], 0.19 * (left - lefts[account]))
+            sales[account].append((account, name, len(sales[account]) + 1, sold + 1, *figures))
+    assert len(sales) > 3
+    assert_same_rows(tax_loss_harvest(spark, medium_dir), [sale for own in sales.values() for sale in own])
