@@ -1,16 +1,21 @@
 """Where each account should put its next investment.
 
-The budget is cut into equal tickets. A ticket's merit is the after-tax profit that it earns if the price goes some
-of the way to the analysts' consensus, less a charge for the yearly variance that it adds to the account's holdings.
-Every further ticket in one instrument adds more variance than the one before, so taking the tickets of greatest
-positive merit gives the best mean-variance split. An instrument's tickets are then spent on whole shares.
+The budget is cut into equal tickets, and an instrument is bought in lots: the fewest tickets that pay for a share.
+A lot's merit is its expected after-tax profit, less a charge for the yearly variance that it adds to the account's
+holdings. Every further lot of one instrument adds more variance than the one before. Of the lots that would be worth
+their risk by themselves, those of greatest merit per ticket are taken for as long as they fit. An instrument's tickets
+are then spent on whole shares.
+
+A consensus may not come true, and that is a risk too, which grows with the square of its distance from the price.
+So a wild or mistyped target loses on its merits, and no target or instrument has to be filtered out.
 
 Variance follows the single-index model (Sharpe, "A Simplified Model for Portfolio Analysis", 1963), leaving out the
-covariance between the new purchases. Merit then depends on the account in only two ways: through the beta of its
-holdings, taken to one decimal, and through a further charge on an instrument that it already holds. So the
-instruments are ranked once per beta. An account that holds h instruments and has k tickets finds them among the first
-h + k of its ranking, because the further charge can only demote the h that it holds. The choice is thus exact, yet
-accounts are never paired with all instruments.
+covariance between the new purchases. Merit then depends on the account in only two ways: through the market
+exposure of its holdings, taken in steps of about 10%, and through a further charge on an instrument that it already
+holds. So the instruments are ranked once per step and size of lot. An account that holds h instruments and has k
+tickets finds its best k among the first h + k of a ranking, and accounts are never paired with all instruments.
+
+Each account is advised by itself. What all of them together would do to a thin market is not weighed.
 """
 
 from dataclasses import dataclass
@@ -30,26 +35,24 @@ from lotwise.schemas import POSITION
 from lotwise.storage.scratch import checkpoint
 from lotwise.tariff import STANDARD_TARIFF, Tariff
 
-# The betas of holdings that are told apart, in tenths.
-_LOWEST_BETA, _HIGHEST_BETA = 0, 30
+_EXPOSURE_STEP = 0.1
 
 
 @dataclass(frozen=True)
 class Mandate:
     """How much to invest, in how many parts, and how cautiously.
 
-    `confidence` is the share of the way to the consensus that the price is expected to go. Targets older than
-    `target_days` are ignored, and a consensus above `max_target_ratio` times the price is taken for a typing error.
-    An instrument needs `min_returns` daily returns for its risk to be known.
+    `confidence` is the chance that the price reaches the consensus. `risk_aversion` is relative to the budget, so
+    the larger an account's holdings, the more a purchase must hedge them. An instrument needs `min_returns` daily
+    returns for its risk to be known. If `target_days` is given, older targets are ignored.
     """
 
     budget: float = 10_000.0
     tickets: int = 10
-    risk_aversion: float = 2.0
+    risk_aversion: float = 4.0
     confidence: float = 0.7
-    target_days: int = 180
-    max_target_ratio: float = 3.0
-    min_returns: int = 30
+    target_days: int | None = None
+    min_returns: int = 2
 
 
 DEFAULT_MANDATE = Mandate()
@@ -74,12 +77,11 @@ def instrument_risk(quotes: DataFrame, min_returns: int) -> DataFrame:
     )
 
 
-def single_tickets(quotes: DataFrame, targets: DataFrame, mandate: Mandate, tariff: Tariff) -> DataFrame:
-    """What one ticket buys of each targeted instrument that is quoted on the last session and that it can afford."""
-    recent = targets.where(F.col("created_at") >= F.date_sub(last_session(quotes), mandate.target_days))
-    targeted = last_session_closes(quotes).join(median_targets(recent), "instrument")
-    plausible = targeted.where(F.col("consensus") <= F.col("closing_price") * mandate.max_target_ratio)
-    return _with_purchase(plausible, F.lit(1), mandate, tariff).where(F.col("shares") > 0)
+def consensus_prices(quotes: DataFrame, targets: DataFrame, mandate: Mandate) -> DataFrame:
+    """The `closing_price` and `consensus` of each targeted instrument that is quoted on the last session."""
+    if mandate.target_days is not None:
+        targets = targets.where(F.col("created_at") >= F.date_sub(last_session(quotes), mandate.target_days))
+    return last_session_closes(quotes).join(median_targets(targets), "instrument")
 
 
 def allocate_budget(
@@ -89,88 +91,129 @@ def allocate_budget(
     mandate: Mandate = DEFAULT_MANDATE,
     tariff: Tariff = STANDARD_TARIFF,
 ) -> DataFrame:
-    """One row per account and instrument to buy. Money for which no ticket has merit stays unspent."""
-    risk = checkpoint(instrument_risk(quotes, mandate.min_returns))
-    positions = checkpoint(valued_positions(orders, quotes))
-    rankings = _rankings(single_tickets(quotes, targets, mandate, tariff).join(risk, "instrument"), mandate)
-    wanted = _account_exposure(orders, positions, risk, mandate.budget).withColumn(
-        "rank", F.explode(F.sequence(F.lit(1), F.col("positions") + mandate.tickets))
+    """One row per account and instrument to buy. Money for which no lot is worth its risk stays unspent."""
+    return choose_purchases(
+        orders.select("account_id").distinct(),
+        checkpoint(valued_positions(orders, quotes)),
+        consensus_prices(quotes, targets, mandate),
+        checkpoint(instrument_risk(quotes, mandate.min_returns)),
+        mandate,
+        tariff,
     )
 
-    def best(tickets: DataFrame, further_covariance: Column) -> DataFrame:
-        charged = tickets.withColumn("risk_charge", F.col("risk_charge") + _charge(further_covariance, mandate))
-        return top_per_key(charged.where(_merit() > 0), ["account_id"], [-_merit(), "instrument"], mandate.tickets)
 
-    shortlists = salted_join(wanted, rankings, ["beta_tenths", "rank"], ["account_id"])
-    held_share = F.coalesce("market_value", F.lit(0.0)) / F.col("wealth")
-    firsts = best(shortlists.join(positions, list(POSITION), "left"), F.col("own_variance") * held_share)
-    repeats = firsts.withColumn("earlier", F.explode(F.sequence(F.lit(0), mandate.tickets - F.col("place"))))
+def choose_purchases(
+    accounts: DataFrame, positions: DataFrame, prices: DataFrame, risk: DataFrame, mandate: Mandate, tariff: Tariff
+) -> DataFrame:
+    """`allocate_budget` from the rows of `valued_positions`, `consensus_prices` and `instrument_risk`."""
+    exposures = checkpoint(_account_exposure(accounts, positions, risk, mandate.budget))
+    # The steps are logarithmic, so the range of a double bounds their number.
+    steps = sorted(step for (step,) in exposures.select("step").distinct().collect())
+    rankings = _rankings(_lots(prices, mandate, tariff).join(risk, "instrument"), steps, mandate)
+    wanted = exposures.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("positions") + mandate.tickets)))
+
+    already_held = _charge(F.col("own_variance") * F.coalesce("market_value", F.lit(0.0)), mandate)
+    firsts = (
+        salted_join(wanted, rankings, ["step", "rank"], ["account_id"])
+        .join(positions, list(POSITION), "left")
+        .withColumn("risk_charge", F.col("risk_charge") + already_held)
+    )
+    earlier = F.col("earlier")
+    lots = (
+        top_per_key(firsts, ["account_id", "tickets"], [-_merit(), "instrument"], mandate.tickets)
+        .withColumn("earlier", F.explode(F.sequence(F.lit(0), F.floor(mandate.tickets / F.col("tickets")) - 1)))
+        .where(_is_worth_its_risk(earlier, mandate))
+        .withColumn("risk_charge", F.col("risk_charge") + _charge(_variance(mandate) * earlier * _value(), mandate))
+    )
     chosen = (
-        best(repeats, _variance() * F.col("earlier") / mandate.tickets)
+        _while_they_fit(lots, mandate.tickets)
         .groupBy(*POSITION, "closing_price", "consensus")
-        .agg(F.count("*").alias("tickets"), F.sum("risk_charge").alias("risk_charge"))
+        .agg(F.sum("tickets").alias("tickets"), F.sum("risk_charge").alias("risk_charge"))
     )
-    return _with_purchase(chosen, F.col("tickets"), mandate, tariff)
+    return _with_purchase(chosen, mandate, tariff)
 
 
-def _with_purchase(rows: DataFrame, tickets: Column, mandate: Mandate, tariff: Tariff) -> DataFrame:
-    """Add the whole `shares` that some tickets pay for, their `cost` with commission, and the `projected_profit`."""
-    money, price, shares = tickets * mandate.budget / mandate.tickets, F.col("closing_price"), F.col("shares")
+def _lots(prices: DataFrame, mandate: Mandate, tariff: Tariff) -> DataFrame:
+    """What the fewest `tickets` that pay for a share buy of each instrument that the budget can afford."""
+    one_share = F.col("closing_price") + tariff.commission(F.col("closing_price"))
+    sized = prices.where(one_share <= mandate.budget).withColumn(
+        "tickets", F.ceil(one_share / mandate.budget * mandate.tickets)
+    )
+    return _with_purchase(sized, mandate, tariff)
+
+
+def _with_purchase(rows: DataFrame, mandate: Mandate, tariff: Tariff) -> DataFrame:
+    """Add the whole `shares` that the `tickets` pay for, their `cost` with commission, and the `projected_profit`."""
+    money, price = F.col("tickets") * mandate.budget / mandate.tickets, F.col("closing_price")
     spendable = F.least(money / (1 + tariff.commission_rate), money - tariff.minimum_commission)
-    sale = shares * (price + mandate.confidence * (F.col("consensus") - price))
+    sale = F.col("shares") * (price + mandate.confidence * (F.col("consensus") - price))
     return (
         rows.withColumn("shares", F.floor(spendable / price))
-        .withColumn("cost", shares * price + tariff.commission(shares * price))
+        .withColumn("cost", _value() + tariff.commission(_value()))
         .withColumn("projected_profit", tariff.after_tax(sale - tariff.commission(sale) - F.col("cost")))
     )
 
 
+def _value() -> Column:
+    return F.col("shares") * F.col("closing_price")
+
+
 def _merit() -> Column:
-    return F.col("projected_profit") - F.col("risk_charge")
+    return (F.col("projected_profit") - F.col("risk_charge")) / F.col("tickets")
 
 
-def _variance() -> Column:
-    return F.col("beta") * F.col("beta") * F.col("market_variance") + F.col("own_variance")
+def _is_worth_its_risk(earlier_lots: Column, mandate: Mandate) -> Column:
+    """Whether a lot would have positive merit for an account without holdings."""
+    charge = _charge(_variance(mandate) * (earlier_lots + 0.5) * _value(), mandate)
+    return F.nanvl(F.col("projected_profit") - charge, F.lit(0.0)) > 0
 
 
-def _charge(covariance: Column, mandate: Mandate) -> Column:
-    return mandate.risk_aversion * F.col("shares") * F.col("closing_price") * covariance
+def _variance(mandate: Mandate) -> Column:
+    """The variance of a new purchase's return: the market's part, its own, and that of the consensus coming true."""
+    doubt = mandate.confidence * (1 - mandate.confidence) * F.pow(F.col("consensus") / F.col("closing_price") - 1, 2)
+    return F.col("beta") * F.col("beta") * F.col("market_variance") + F.col("own_variance") + doubt
 
 
-def _rankings(tickets: DataFrame, mandate: Mandate) -> DataFrame:
-    """For each beta of holdings, the instruments whose first ticket has positive merit, by `rank`.
+def _charge(covariance: Column, mandate: Mandate) -> Column:
+    """The charge on a lot whose return has this covariance with the money that is already at stake."""
+    return mandate.risk_aversion * _value() * covariance / mandate.budget
 
-    A purchase's variance with itself is charged at its share of the budget, which no account's wealth is below.
-    """
-    with_holdings = F.col("beta") * F.col("market_variance") * F.col("beta_tenths") / 10
+
+def _rankings(lots: DataFrame, steps: list[int], mandate: Mandate) -> DataFrame:
+    """For each step of exposure and size of lot, the instruments whose first lot is worth its risk, by `rank`."""
+    exposure = mandate.budget * F.sinh(F.col("step") * _EXPOSURE_STEP)
+    covariance = F.col("beta") * F.col("market_variance") * exposure + _variance(mandate) * _value() / 2
     offers = checkpoint(
-        tickets.withColumn("beta_tenths", F.explode(F.sequence(F.lit(_LOWEST_BETA), F.lit(_HIGHEST_BETA))))
-        .withColumn("risk_charge", _charge(with_holdings + _variance() / (2 * mandate.tickets), mandate))
-        .where(_merit() > 0)
+        lots.where(_is_worth_its_risk(F.lit(0), mandate))
+        .withColumn("step", F.explode(F.lit(steps).cast("array<int>")))
+        .withColumn("risk_charge", _charge(covariance, mandate))
         .withColumn("standing", -_merit())
     )
-    groups = OrderedGroups.of(offers, ["beta_tenths"], ["standing", "instrument"])
+    groups = OrderedGroups.of(offers, ["step", "tickets"], ["standing", "instrument"])
     return groups.with_running(rank=running_sum(F.lit(1))).rows()
 
 
-def _account_exposure(orders: DataFrame, positions: DataFrame, risk: DataFrame, budget: float) -> DataFrame:
-    """Every account's `wealth` with the budget, and the beta of that wealth. An unknown beta counts as 1."""
-    value = F.col("market_value")
+def _while_they_fit(lots: DataFrame, tickets: int) -> DataFrame:
+    """Go through each account's shortlisted lots, best first, and take those that it can still pay for."""
+    lot = F.struct((-_merit()).alias("standing"), "instrument", "closing_price", "consensus", "tickets", "risk_charge")
+
+    def take(taken: Column, offered: Column) -> Column:
+        needed = F.aggregate(taken.tickets, offered.tickets, lambda total, more: total + more)
+        return F.when(needed <= tickets, F.concat(taken, F.array(offered))).otherwise(taken)
+
+    offers = lots.groupBy("account_id").agg(F.sort_array(F.collect_list(lot)).alias("lots"))
+    return offers.select("account_id", F.inline(F.aggregate("lots", F.slice("lots", 1, 0), take)))
+
+
+def _account_exposure(accounts: DataFrame, positions: DataFrame, risk: DataFrame, budget: float) -> DataFrame:
+    """Every account's number of `positions` and the `step` of their value times beta. An unknown beta counts as 1."""
     holdings = (
         with_instrument_facts(positions, risk, "left")
         .groupBy("account_id")
         .agg(
             F.count("*").alias("positions"),
-            F.sum(value).alias("invested"),
-            F.sum(value * F.coalesce("beta", F.lit(1.0))).alias("exposure"),
+            F.sum(F.col("market_value") * F.coalesce("beta", F.lit(1.0))).alias("exposure"),
         )
     )
-    wealth = F.col("invested") + budget
-    tenths = F.least(F.greatest(F.rint(10 * F.col("exposure") / wealth), F.lit(_LOWEST_BETA)), F.lit(_HIGHEST_BETA))
-    return (
-        orders.select("account_id")
-        .distinct()
-        .join(holdings, "account_id", "left")
-        .fillna(0)
-        .select("account_id", "positions", wealth.alias("wealth"), tenths.cast("int").alias("beta_tenths"))
-    )
+    step = F.rint(F.asinh(F.col("exposure") / budget) / _EXPOSURE_STEP).try_cast("int").alias("step")
+    return accounts.join(holdings, "account_id", "left").select("account_id", "positions", step).fillna(0)

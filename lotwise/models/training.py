@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from lotwise.storage.scratch import checkpoint
 
-# With fewer training rows than this a fit says nothing, so a fixed rule is saved instead.
-_MIN_TRAINING_ROWS = 20
-
 
 def bounded(value: Column, limit: float) -> Column:
     """A feature held within plus and minus `limit`, so that a mistyped price cannot dominate; 0 if unknown."""
@@ -34,11 +31,11 @@ def logistic_regression() -> Estimator:
 def fit_and_save(estimator: Estimator, training: DataFrame, model_path: str, untrained: str) -> None:
     """Fit to rows of `features` and `label` and save the model in place of an earlier one.
 
-    `untrained` is the SQL expression that predicts while there is too little history to learn from.
+    `untrained` is the SQL expression that predicts if there is not a single row to learn from.
     """
     training = checkpoint(training)
-    enough = training.count() >= _MIN_TRAINING_ROWS
-    stage = estimator if enough else SQLTransformer(statement=f"SELECT *, {untrained} AS prediction FROM __THIS__")
+    default = SQLTransformer(statement=f"SELECT *, {untrained} AS prediction FROM __THIS__")
+    stage = default if training.isEmpty() else estimator
     Pipeline(stages=[stage]).fit(training).write().overwrite().save(model_path)
 
 

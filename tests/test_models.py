@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lotwise import STANDARD_TARIFF
+from lotwise import Tariff
 from lotwise.models import allocation
 from lotwise.models.anomalies import score_orders
 from lotwise.models.market_state import market_state
@@ -20,9 +20,10 @@ from lotwise.models.target_hits import target_features
 from lotwise.operators.backtests import target_hit_backtest
 from lotwise.operators.holdings import valued_positions
 from lotwise.queries import models
+from lotwise.queries.common_sql import CLOSES, TARGETS
 from lotwise.schemas import TARGET_IDENTITY
 from lotwise.sources.tables import read_orders, read_quotes, read_targets
-from tests.support.comparison import assert_same_rows
+from tests.support.comparison import assert_same_rows, rows_of, run_sql
 from tests.support.rows import table
 
 
@@ -70,7 +71,7 @@ def test_features_do_not_look_ahead(spark, awkward_dir):
         assert known and known == sorted(build(rewritten).collect())
 
 
-@pytest.mark.parametrize(("history", "least", "most"), [(0, 0.5, 0.5), (40, 0.9, 1.0)])
+@pytest.mark.parametrize(("history", "least", "most"), [(0, 0.5, 0.5), (1, 0.9, 1), (19, 0.9, 1), (40, 0.9, 1)])
 def test_without_history_or_without_a_failure_the_fill_model_still_answers(spark, out, history, least, most):
     recent = {"submission_time": datetime(2026, 1, 5), "instrument": None}
     orders = table(spark, "trade_orders", [*[{}] * history, recent])
@@ -119,33 +120,83 @@ def test_planted_mistakes_are_the_only_orders_flagged(spark):
     )
 
 
+def test_different_portfolios_get_different_instruments(spark):
+    """Worked on paper, without costs. A lot's merit is its profit less value * covariance / 4000.
+
+    Per ticket, an empty account finds SWING at 400 - 100 = 300, then 100; DEAR at (1500 - 1125) / 3 = 125; CALM at
+    100 - 10 = 90, then 70, 50 and 30. Holding 8000 of SWING takes 1600 off SWING and about 200 off DEAR. Holding 3000
+    of DEAR takes 750 off DEAR and about 150 off SWING.
+    """
+    prices = [("SWING", 100.0, 140.0), ("DEAR", 3000.0, 4500.0), ("CALM", 10.0, 11.0), ("TOO DEAR", 4001.0, 9000.0)]
+    risk = [("SWING", 2.0, 0.1, 0.4), ("DEAR", 1.0, 0.1, 0.9), ("CALM", 0.0, 0.1, 0.08), ("TOO DEAR", 0.0, 0.1, 0.0)]
+    held = [(1, "SWING", 8000.0), (2, "DEAR", 3000.0)]
+    chosen = allocation.choose_purchases(
+        spark.range(3).toDF("account_id"),
+        spark.createDataFrame(held, ["account_id", "instrument", "market_value"]),
+        spark.createDataFrame(prices, ["instrument", "closing_price", "consensus"]),
+        spark.createDataFrame(risk, ["instrument", "beta", "market_variance", "own_variance"]),
+        allocation.Mandate(budget=4000, tickets=4, risk_aversion=1.0, confidence=1.0),
+        Tariff(commission_rate=0, minimum_commission=0, tax_rate=0),
+    )
+    assert_same_rows(
+        chosen.select("account_id", "instrument", "shares", "cost"),
+        [
+            (0, "SWING", 10, 1000.0),
+            (0, "DEAR", 1, 3000.0),
+            (1, "CALM", 400, 4000.0),
+            (2, "SWING", 10, 1000.0),
+            (2, "CALM", 300, 3000.0),
+        ],
+    )
+
+
+def test_an_old_target_counts_and_a_hundredfold_one_loses_on_its_merits(spark):
+    days = [date(2025, 1, 1) + timedelta(days=day) for day in range(4)]
+    quotes = [{"instrument": name, "quote_date": day} for name in ("OLD", "TYPO") for day in days]
+    old = {"instrument": "OLD", "upside": 35.0, "created_at": date(2020, 1, 1)}
+    targets = [old, {"instrument": "TYPO", "upside": 1000.0}]
+    inputs = table(spark, "trade_orders", [{}]), table(spark, "quotes", quotes), table(spark, "price_targets", targets)
+    assert [row.instrument for row in allocation.allocate_budget(*inputs).collect()] == ["OLD"]
+
+
 def test_allocation_equals_weighing_every_instrument_for_every_account(spark, medium_dir):
-    mandate = allocation.Mandate(budget=8000, tickets=4, risk_aversion=1.0, confidence=1.0)
+    mandate = allocation.Mandate(budget=8000, tickets=4, confidence=0.8)
     orders, quotes, targets = (read(spark, medium_dir) for read in (read_orders, read_quotes, read_targets))
+    # Raised, so that many instruments compete for the tickets.
+    targets = targets.withColumn("upside", F.col("upside") * 2)
     risks = {row.instrument: row for row in allocation.instrument_risk(quotes, mandate.min_returns).collect()}
-    tickets = allocation.single_tickets(quotes, targets, mandate, STANDARD_TARIFF).collect()
+    every_consensus = f"""
+        WITH {CLOSES}, {TARGETS} SELECT instrument, closing_price, 2 * median(upside) FROM current_targets JOIN closes
+        USING (instrument) WHERE quote_date = (SELECT max(quote_date) FROM closes) GROUP BY ALL
+    """
+    offers = rows_of(run_sql(medium_dir, every_consensus))
     holdings = defaultdict(dict, {account: {} for (account,) in orders.select("account_id").distinct().collect()})
     for account, instrument, value in valued_positions(orders, quotes).collect():
         holdings[account][instrument] = value
 
     expected = []
     for account, held in holdings.items():
-        wealth = sum(held.values()) + mandate.budget
         exposure = sum(value * (risks[name].beta if name in risks else 1) for name, value in held.items())
-        account_beta = min(max(round(10 * exposure / wealth), 0), 30) / 10
-        merits = []
-        for ticket in (ticket for ticket in tickets if ticket.instrument in risks):
-            _, beta, market, own = risks[ticket.instrument]
-            added = beta * market * account_beta + own * held.get(ticket.instrument, 0) / wealth
-            for earlier in range(mandate.tickets):
-                with_itself = (beta**2 * market + own) * (earlier + 0.5) / mandate.tickets
-                charge = mandate.risk_aversion * ticket.shares * ticket.closing_price * (added + with_itself)
-                merits.append((charge - ticket.projected_profit, ticket.instrument))
-        best = Counter(name for standing, name in sorted(merits)[: mandate.tickets] if standing < 0)
-        expected += [(account, *entry) for entry in best.items()]
+        exposure = 8000 * math.sinh(round(10 * math.asinh(exposure / 8000)) / 10)
+        lots, taken = [], Counter()
+        for name, price, consensus in offers:
+            _, beta, market, own = risks[name]
+            tickets, gap = math.ceil(price * 1.039 / 2000), consensus / price - 1
+            value = tickets * 2000 / 1.039 // price * price
+            sale = value * (1 + 0.8 * gap)
+            profit = 0.81 * (sale - max(sale * 0.039, 5) - value * 1.039)
+            for earlier in range(4 // tickets):
+                with_itself = (beta**2 * market + own + 0.16 * gap**2) * value * (earlier + 0.5)
+                charge = 4 * value * (beta * market * exposure + own * held.get(name, 0) + with_itself) / 8000
+                if profit > 4 * value * with_itself / 8000:
+                    lots.append(((charge - profit) / tickets, name, tickets))
+        for _, name, tickets in sorted(lots):
+            if taken.total() + tickets <= 4:
+                taken[name] += tickets
+        expected += [(account, *entry) for entry in taken.items()]
 
     chosen = allocation.allocate_budget(orders, quotes, targets, mandate).toArrow()
-    assert len({row[1:] for row in expected}) > mandate.tickets
+    assert len({row[1:] for row in expected}) > mandate.tickets and {row[0] for row in expected} == set(holdings)
     assert_same_rows(chosen.select(["account_id", "instrument", "tickets"]), expected)
     for row in chosen.to_pylist():
         assert row["cost"] <= 2000 * row["tickets"] < (row["shares"] + 1) * row["closing_price"] * 1.039
