@@ -6,21 +6,16 @@ enough signatures are drawn for close vectors to share one almost surely.
 """
 
 import math
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.storage.scratch import checkpoint
 
-# Tasks get this module with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _PLANES = 2048
 _SUMMARY_WORDS = 4
 _SUMMARY_BITS = 64 * _SUMMARY_WORDS

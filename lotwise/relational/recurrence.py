@@ -4,17 +4,12 @@ Window functions cannot express `x = factor * previous x + term` without dividin
 underflows on long series. It is solved on Arrow batches instead, holding one batch at a time.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# Tasks get this module with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def solve_recurrences(rows: DataFrame, factor: str, terms: Sequence[str]) -> DataFrame:
     """Replace each of `terms` by the solution of its recurrence, in the order of each partition.

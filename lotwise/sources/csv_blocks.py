@@ -7,20 +7,15 @@ short pass over the surveys picks the true one. A file no longer than one range
 
 import codecs
 import re
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.delimited import RECORD_IN_LINES
 from lotwise.sources.listing import Listing, read_bytes
 
-# Tasks get this module with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Session setting: how many bytes of a CSV file one task reads at a time.
 BLOCK_BYTES_SETTING = "spark.lotwise.csvBlockBytes"
 _DEFAULT_BLOCK_BYTES = str(16 << 20)

@@ -13,7 +13,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -25,9 +24,6 @@ from lotwise.storage.folders import exists, qualified
 from lotwise.storage.scratch import checkpoint
 from lotwise.storage.task_files import resolve
 
-# Tasks get this module with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # What Spark and Hadoop leave beside the files that they write. Nothing else is passed over.
 _MARKERS = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
 

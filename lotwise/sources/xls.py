@@ -5,20 +5,15 @@ validity are left to Spark.
 """
 
 import struct
-import sys
 from collections import deque
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from lotwise.sources.files import UNREADABLE
 
-# Tasks get this module with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
 _LAST_SECTOR = 0xFFFFFFFA
 _SMALL_STREAM, _SMALL_SECTOR = 4096, 64

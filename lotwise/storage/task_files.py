@@ -1,14 +1,9 @@
 """Access to shared files from inside a task, where Spark's own readers are not at hand."""
 
 import re
-import sys
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark import cloudpickle
-
-# Tasks get this module with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
