@@ -3,10 +3,3 @@
 Operators take a DataFrame with `doc_id` and `text` and make no assumption about either: both may be null and both
 may repeat. Nothing else in the library imports this subpackage.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks get the code they need with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
