@@ -1,8 +1,8 @@
 """Cutting CSV files of any size into blocks of whole records, each of which is read by a task of its own.
 
 A line break may lie inside quotes, so where a record ends depends on all bytes before it. But a line can start in
-only two states, inside quotes or outside. Each range of a file is therefore surveyed in parallel for both, and a
-short pass over the surveys picks the true one. A file no longer than one range needs no survey.
+only two states, inside quotes or outside. Each range of a file is therefore probed in parallel for both, and a
+short pass over the probes picks the true one. A file no longer than one range needs no probe.
 """
 
 import codecs
@@ -28,7 +28,7 @@ _FIRST_LOOK_BYTES = 4096
 
 # The records that end in a range, the place after the last of them, and whether the range ends inside quotes.
 _FINDING = pa.struct({"records": pa.int64(), "last_end": pa.int64(), "open": pa.bool_()})
-_SURVEY = pa.struct({"outside": _FINDING, "inside": _FINDING})
+_PROBE = pa.struct({"outside": _FINDING, "inside": _FINDING})
 
 
 def read_blocks(listing: Listing, files: DataFrame) -> DataFrame:
@@ -47,15 +47,15 @@ def read_blocks(listing: Listing, files: DataFrame) -> DataFrame:
 
 
 def _cuts(listing: Listing, files: DataFrame, block_bytes: int) -> DataFrame:
-    """The `start` and `rows_before` of every block but a file's first. A failed survey gives a block without start."""
+    """The `start` and `rows_before` of every block but a file's first. A failed probe gives a block without start."""
     starts = F.sequence(F.lit(0), F.col("length") - block_bytes - 1, F.lit(block_bytes).cast("bigint"))
     ranges = files.where(F.col("length") > block_bytes).withColumn("start", F.explode(starts))
-    surveyed = listing.read(ranges.withColumn("end", F.col("start") + block_bytes), "survey", _SURVEY, _survey)
+    probed = listing.read(ranges.withColumn("end", F.col("start") + block_bytes), "probe", _PROBE, _probe)
 
     # A range sets the state, keeps it or flips it. The flips since the last setting thus give the state anywhere.
     in_file = Window.partitionBy("path").orderBy("start")
     earlier, so_far = (in_file.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
-    outside, inside = F.col("survey.outside"), F.col("survey.inside")
+    outside, inside = F.col("probe.outside"), F.col("probe.inside")
 
     def count_before(flag: Column) -> Column:
         return F.coalesce(F.sum(flag.cast("int")).over(earlier), F.lit(0))
@@ -63,15 +63,15 @@ def _cuts(listing: Listing, files: DataFrame, block_bytes: int) -> DataFrame:
     at_last_setting = F.max(F.when(outside.open == inside.open, F.col("flips"))).over(earlier)
     in_quotes = (F.col("flips") - F.coalesce(at_last_setting, F.lit(0))) % 2 == 1
     return (
-        surveyed.withColumn("flips", count_before(outside.open))
+        probed.withColumn("flips", count_before(outside.open))
         .withColumn("finding", F.when(in_quotes, inside).otherwise(outside))
         .withColumn("rows_before", F.sum("finding.records").over(so_far) - 1)
-        .where(F.isnull("survey") | (F.col("finding.records") > 0))
+        .where(F.isnull("probe") | (F.col("finding.records") > 0))
         .select(*files.columns, F.col("finding.last_end").alias("start"), "rows_before")
     )
 
 
-def _survey(file: pa.NativeFile, row: dict) -> tuple:
+def _probe(file: pa.NativeFile, row: dict) -> tuple:
     start, end = _line_start(file, row["start"]), _line_start(file, row["end"])
     data = read_bytes(file, start, end)
     if start == 0:

@@ -1,6 +1,6 @@
 """Listing a folder and reading its files, both on the executors.
 
-Spark's own file scan keeps every path on the driver, passes over hidden and empty files without a word, and fails
+Spark's own file scan keeps every path in one process, passes over hidden and empty files without a word, and fails
 as a whole on one file that it cannot open. Here the listing is a table, and a file that cannot be read is a row.
 """
 
