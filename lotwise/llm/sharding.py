@@ -78,7 +78,7 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _cell_bounds(docs: DataFrame, dimension: Column, total: int, bits: int) -> list[tuple]:
-    """The cells in use with their least values, from exact counts. At most 2^bits rows reach the driver."""
+    """The cells in use with their least values, from exact counts. Fetches at most 2^bits rows."""
     counts = docs.select(dimension.alias("value")).groupBy("value").agg(F.count("*").alias("rows"))
     middle = whole_division((2 * F.col("before") + F.col("rows")) * 2 ** (bits - 1), total)
     placed = with_offsets(counts, ["value"], before=F.col("rows")).where(F.col("value").isNotNull())
