@@ -70,6 +70,21 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(fresh)
 
 
+def sorted_order(keys: np.ndarray) -> np.ndarray:
+    """`argsort` for unsigned 64-bit keys that mostly differ in their high bits.
+
+    Sorting values is several times faster, so the places ride along in the low bits. A second, nearly idle pass
+    then orders the keys that those bits would have told apart.
+    """
+    places = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys & ~places
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= places
+    order = packed.view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")]
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries without nulls, and their offsets."""
     values = values.cast(pa.large_binary())

@@ -1,46 +1,51 @@
 """Read-only tables from 64-bit hashes to rows of counts, kept as sorted arrays in files that workers memory-map.
 
-A table is cut into shards by hash. In a shard, the leading bits of a hash choose a bucket of about a dozen entries
-and the next 32 are stored, so a hash that was never entered is mistaken for another less than once in 10^8
-lookups. Most entries have the same few counts, so each holds only a short code for its row: about six bytes in all.
+A table is sorted by hash and cut into equal ranges, its shards. In a shard, a hash's place in the range gives a bucket
+of about a dozen entries, and only its low 32 bits are stored. A hash that was never entered is thus mistaken for
+another less than once in 10^8 lookups. Most entries have the same few counts, so each holds only a short code for its
+row: about six bytes in all.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from lotwise.llm.arrays import offsets_of, row_hashes
+from lotwise.llm.arrays import offsets_of, row_hashes, run_starts, sorted_order
 from lotwise.llm.shared_files import file_content, new_file
 
-_SHARD_BITS = (1 << 31) - 1
+_LOW_HALF = 0xFFFFFFFF
 _BUCKET_SIZE_BITS = 4
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard that holds each hash."""
-    return ((hashes.astype(np.uint32) & _SHARD_BITS) % shards).astype(np.min_scalar_type(shards))
+    """The shard that holds each hash: the whole part of hash * shards / 2^64."""
+    return (hashes >> 32) * shards + ((hashes & _LOW_HALF) * shards >> 32) >> 32
 
 
 def shard_column(hashes: Column, shards: int) -> Column:
     """The same as `shard_of`, for a column."""
-    return (hashes.bitwiseAND(_SHARD_BITS) % shards).cast("int")
+    scaled = F.shiftrightunsigned(hashes, 32) * shards + F.shiftright(hashes.bitwiseAND(_LOW_HALF) * shards, 32)
+    return F.shiftright(scaled, 32).cast("int")
 
 
-def write_shard(folder: str, hashes: np.ndarray, counts: np.ndarray) -> str:
-    """Store sorted, distinct hashes, each with its column of `counts`, and return the name of the file."""
+def write_shard(folder: str, shards: int, hashes: np.ndarray, counts: np.ndarray) -> str:
+    """Store one shard's sorted, distinct hashes, each with its column of `counts`, and return the file's name."""
     bucket_bits = max(1, len(hashes).bit_length() - _BUCKET_SIZE_BITS)
-    buckets, remainders = _split(hashes, bucket_bits)
+    sizes = np.bincount(_bucket_of(hashes, shards, bucket_bits), minlength=1 << bucket_bits)
     kinds = pa.array(row_hashes(counts)).dictionary_encode()
     codes = (kinds.indices.to_numpy() + 1).astype(np.min_scalar_type(len(kinds.dictionary)))
     # Code 0 stands for an absent hash, all of whose counts are 0.
     rows = np.zeros((len(kinds.dictionary) + 1, len(counts)), np.int64)
     rows[codes] = counts.T
     arrays = {
-        "buckets": offsets_of(np.bincount(buckets, minlength=1 << bucket_bits)).astype(np.uint32),
-        "remainders": remainders,
+        "buckets": offsets_of(sizes).astype(np.uint32),
+        "remainders": np.pad(hashes.astype(np.uint32), (0, sizes.max())),
         "codes": codes,
         "rows": rows.ravel().astype(np.min_scalar_type(rows.max())),
     }
@@ -60,34 +65,34 @@ class HashTable:
     files: Mapping[int, str]
     _mapped: dict = field(default_factory=dict, init=False, repr=False)
 
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """The counts of each hash, as one row per column of the table."""
-        distinct = pa.array(hashes).dictionary_encode()
-        wanted = distinct.dictionary.to_numpy()
+    def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The counts of the distinct hashes, as one row per column of the table, and which of those each hash is."""
+        order = sorted_order(hashes)
+        starts = run_starts(hashes[order])
+        wanted, which = hashes[order[starts]], np.empty(len(hashes), np.int64)
+        which[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(hashes)))
+
         shard = shard_of(wanted, self.shards)
-        order = np.argsort(shard, kind="stable")
-        bounds = offsets_of(np.bincount(shard))
-        counts = np.zeros((len(wanted), self.columns), np.int64)
-        for number in self.files.keys() & set(np.flatnonzero(np.diff(bounds)).tolist()):
-            asking = order[bounds[number] : bounds[number + 1]]
-            counts[asking] = self._search(number, wanted[asking])
-        return counts.take(distinct.indices.to_numpy(), axis=0).T
+        counts = np.zeros((self.columns, len(wanted)), np.int64)
+        for start, end in pairwise([*run_starts(shard), len(wanted)]):
+            if (number := int(shard[start])) in self.files:
+                counts[:, start:end] = self._search(number, wanted[start:end]).T
+        return counts, which
 
     def _search(self, shard: int, hashes: np.ndarray) -> np.ndarray:
-        """Run the binary searches of all hashes in step, each within its bucket."""
+        """Compare each hash with all entries of its bucket at once."""
         if shard not in self._mapped:
             batch = pa.ipc.open_file(file_content(self.folder, self.files[shard])).get_batch(0)
-            self._mapped[shard] = [column.values.to_numpy() for column in batch.columns]
-        bucket_starts, remainders, codes, rows = self._mapped[shard]
-        buckets, wanted = _split(hashes, (len(bucket_starts) - 1).bit_length() - 1)
-        first, last = bucket_starts[buckets].astype(np.int64), bucket_starts[buckets + 1].astype(np.int64) - 1
-        place = np.minimum(first, last)
-        for power in reversed(range(int((last - place).max()).bit_length())):
-            probe = np.minimum(place + (1 << power), last)
-            place += (probe - place) * (remainders[probe] <= wanted)
-        found = (remainders[place] == wanted) & (first <= last)
-        return rows.reshape(-1, self.columns).take(codes[place] * found, axis=0)
-
-
-def _split(hashes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    return (hashes >> 64 - bucket_bits).view(np.int64), (hashes >> 32 - bucket_bits).astype(np.uint32)
+            starts, remainders, codes, rows = (column.values.to_numpy() for column in batch.columns)
+            stretches = sliding_window_view(remainders, len(remainders) - len(codes))
+            self._mapped[shard] = starts, remainders, stretches, codes, rows.reshape(-1, self.columns)
+        starts, remainders, stretches, codes, rows = self._mapped[shard]
+        bucket, wanted = _bucket_of(hashes, self.shards, (len(starts) - 1).bit_length() - 1), hashes.astype(np.uint32)
+        place = starts[bucket].astype(np.int64)
+        place += (stretches[place] == wanted[:, None]).argmax(axis=1)
+        found = (remainders[place] == wanted) & (place < starts[bucket + 1])
+        return rows.take(codes.take(place, mode="clip") * found, axis=0)
+
+
+def _bucket_of(hashes: np.ndarray, shards: int, bucket_bits: int) -> np.ndarray:
+    return (hashes * shards >> 64 - bucket_bits).view(np.int64)

@@ -23,7 +23,7 @@ from lotwise.llm.arrays import GOLDEN, chained, owners, sized_batches, words_of
 from lotwise.llm.documents import KEY_TYPE, document_key, text_or_empty
 from lotwise.llm.frames import store, with_ranks
 from lotwise.llm.hash_arrays import HashTable, shard_column, write_shard
-from lotwise.llm.ngram_blocks import BLOCK_SCHEMA, dealt_blocks, merged_blocks
+from lotwise.llm.ngram_blocks import BLOCK_SCHEMA, dealt_blocks, merged_blocks, unpacked_blocks
 from lotwise.session import shuffle_partitions
 from lotwise.storage.folders import qualified
 
@@ -103,23 +103,23 @@ class LanguageModel:
 
     def _scores(self, texts: pa.Array, vocabulary: HashTable, tables: Sequence[HashTable]) -> dict[str, np.ndarray]:
         tokens, offsets = _tokens(texts)
-        ids, seen = vocabulary.lookup(tokens)
-        padded, places = _padded(ids, offsets, len(tables))
+        (ids, seen), word = vocabulary.lookup(tokens)
+        padded, places = _padded(ids[word], offsets, len(tables))
 
         have = self.levels[0].counts_of_counts
-        context = np.array([[self.levels[0].total], [have[0]], [have[1]], [sum(have[2:])]])
+        contexts, context = np.array([[self.levels[0].total], [have[0]], [have[1]], [sum(have[2:])]]), 0
         probability = np.full(len(tokens), 1 / (self.distinct_tokens + 1))
         hashes = np.full(len(padded), GOLDEN)
         for level, table in zip(self.levels, tables, strict=True):
             hashes = chained(np.roll(hashes, 1), padded)
-            entries, discounts = table.lookup(hashes), level.discounts()
-            count, total = entries[0, places], context[0]
-            mass = count - discounts[np.minimum(count, 3)] + (discounts[1:] @ context[1:]) * probability
-            np.divide(mass, total, out=probability, where=total > 0)
-            context = entries[1:, places - 1]
-
-        base = (seen + 1) / (self.tokens + self.distinct_tokens + 1)
-        per_token = {"n_known": np.minimum(seen, 1), "base_score": np.log10(base), "score": np.log10(probability)}
+            (entries, entry), discounts = table.lookup(hashes), level.discounts()
+            own = (entries[0] - discounts.take(entries[0], mode="clip"))[entry[places]]
+            total, reserve = contexts[0][context], (discounts[1:] @ contexts[1:])[context]
+            np.divide(own + reserve * probability, total, out=probability, where=total > 0)
+            contexts, context = entries[1:], entry[places - 1]
+
+        base = np.log10((seen + 1) / (self.tokens + self.distinct_tokens + 1))
+        per_token = {"n_known": np.minimum(seen, 1)[word], "base_score": base[word], "score": np.log10(probability)}
         sums = {name: np.add.reduceat(values, offsets[:-1]) for name, values in per_token.items()}
         return {"n_tokens": np.diff(offsets), **sums}
 
@@ -149,7 +149,7 @@ def train_language_model(docs: DataFrame, folder: str, order: int = 3, shard_ent
     levels, shards = [], shards_for(tokens)
     blocks = _longest_grams(texts, _vocabulary_table(folder, vocabulary_shards, vocabulary_files), order, shards)
     for length in range(order, 0, -1):
-        counted = store(_write_level(blocks, f"{folder}/{length}-grams", length, _columns(length, order)))
+        counted = store(_write_level(blocks, f"{folder}/{length}-grams", shards, length, _columns(length, order)))
         written = counted.select("shard", "file", "total", "counts_of_counts").collect()
         have = [sum(row.counts_of_counts[kind] for row in written) for kind in range(5)]
         levels.insert(0, Level(shards, [row[:2] for row in written], sum(row.total for row in written), have))
@@ -198,7 +198,8 @@ def _write_vocabulary(ranked: DataFrame, folder: str, shards: int) -> list[tuple
         hashes = words["hash"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
         values = np.array([words["rank"].to_numpy() + _START_ID + 1, words["count"].to_numpy()])
-        return pa.table({"shard": words["shard"][:1], "file": [write_shard(folder, hashes[order], values[:, order])]})
+        name = write_shard(folder, shards, hashes[order], values[:, order])
+        return pa.table({"shard": words["shard"][:1], "file": [name]})
 
     dealt = ranked.withColumn("shard", shard_column(F.col("hash"), shards)).groupBy("shard")
     return [tuple(row) for row in dealt.applyInArrow(write, "shard int, file string").collect()]
@@ -208,14 +209,15 @@ def _longest_grams(texts: DataFrame, vocabulary: HashTable, order: int, shards:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, "text", _BATCH_BYTES):
             tokens, offsets = _tokens(batch["text"])
-            padded, places = _padded(vocabulary.lookup(tokens)[0], offsets, order)
+            (ids, _), word = vocabulary.lookup(tokens)
+            padded, places = _padded(ids[word], offsets, order)
             grams = [padded[places - back] for back in reversed(range(order))]
             yield dealt_blocks(grams, [np.ones(len(places), bool)], shards)
 
     return texts.mapInArrow(count, BLOCK_SCHEMA)
 
 
-def _write_level(blocks: DataFrame, folder: str, length: int, columns: int) -> DataFrame:
+def _write_level(blocks: DataFrame, folder: str, shards: int, length: int, columns: int) -> DataFrame:
     """Merge and store each shard. Its row keeps its n-grams as a block, from which the next level is counted."""
 
     def write(shard_blocks: pa.Table) -> pa.Table:
@@ -225,7 +227,7 @@ def _write_level(blocks: DataFrame, folder: str, length: int, columns: int) -> D
         return pa.table(
             {
                 "shard": shard_blocks["shard"][:1],
-                "file": [write_shard(folder, hashes, counts)],
+                "file": [write_shard(folder, shards, hashes, counts)],
                 "total": [counts[0].sum()],
                 "counts_of_counts": [np.bincount(np.minimum(counts[0], 5), minlength=6)[1:]],
                 "blocks": pa.ListArray.from_arrays([0, len(packed)], packed),
@@ -239,7 +241,7 @@ def _write_level(blocks: DataFrame, folder: str, length: int, columns: int) -> D
 def _shorter_grams(counted: DataFrame, length: int, shards: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (pa.table(batch[row : row + 1]) for batch in batches for row in range(batch.num_rows)):
-            _, grams, (counts,) = merged_blocks(block, length, 1)
+            *grams, counts = unpacked_blocks(block, length + 1)
             yield dealt_blocks(grams[1:], [counts > 0], shards)
             yield dealt_blocks(grams[:-1], [counts == 0, counts, counts == 1, counts == 2, counts > 2], shards)
 

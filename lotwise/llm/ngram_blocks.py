@@ -11,7 +11,15 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from lotwise.llm.arrays import byte_planes, byte_width, from_byte_planes, offsets_of, row_hashes, run_starts
+from lotwise.llm.arrays import (
+    byte_planes,
+    byte_width,
+    from_byte_planes,
+    offsets_of,
+    row_hashes,
+    run_starts,
+    sorted_order,
+)
 from lotwise.llm.hash_arrays import shard_of
 
 BLOCK_SCHEMA = "shard int, entries long, block binary"
@@ -28,7 +36,7 @@ def dealt_blocks(grams: Sequence[np.ndarray], counts: Sequence[np.ndarray], shar
     for ids in reversed(grams[:2]):
         small_ids = np.minimum(ids, (1 << _SORTED_ID_BITS) - 1).view(np.uint64)
         key = key >> _SORTED_ID_BITS | small_ids << 64 - _SORTED_ID_BITS
-    order = np.argsort(key >> shards.bit_length() | shard.astype(np.uint64) << 64 - shards.bit_length())
+    order = sorted_order(key >> shards.bit_length() | shard << 64 - shards.bit_length())
     kept, sums = _summed(hashes, counts, order)
 
     columns = [*(ids[kept] for ids in grams), *sums]
@@ -42,21 +50,24 @@ def dealt_blocks(grams: Sequence[np.ndarray], counts: Sequence[np.ndarray], shar
 
 
 def merged_blocks(blocks: pa.Table, length: int, columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams of blocks in the order of their hashes: those hashes, their ids and their summed counts.
+    """The distinct n-grams of blocks in the order of their hashes: those hashes, their ids and their summed counts."""
+    entries = unpacked_blocks(blocks, length + columns)
+    hashes = row_hashes(entries[:length])
+    kept, sums = _summed(hashes, entries[length:], sorted_order(hashes))
+    return hashes[kept], entries[:length].take(kept, axis=1), np.array(sums)
+
 
-    A block that has fewer than `columns` counts adds nothing to the last ones.
-    """
+def unpacked_blocks(blocks: pa.Table, columns: int) -> np.ndarray:
+    """The ids and then the counts of all entries. A block with fewer than `columns` has zeros in the last ones."""
     offsets = offsets_of(blocks["entries"].to_numpy())
-    entries = np.zeros((length + columns, offsets[-1]), np.int64)
+    entries = np.zeros((columns, offsets[-1]), np.int64)
     decompressor = zstandard.ZstdDecompressor()
     for block, (start, end) in zip(blocks["block"].to_pylist(), pairwise(offsets), strict=True):
         widths, packed = block[1 : 1 + block[0]], block[1 + block[0] :]
         planes = np.frombuffer(decompressor.decompress(packed), np.uint8).reshape(-1, end - start)
         for column, (first, last) in enumerate(pairwise(offsets_of(list(widths)))):
             entries[column, start:end] = from_byte_planes(planes[first:last], np.int64)
-    hashes = row_hashes(entries[:length])
-    kept, sums = _summed(hashes, entries[length:], np.argsort(hashes))
-    return hashes[kept], entries[:length].take(kept, axis=1), np.array(sums)
+    return entries
 
 
 def _summed(hashes: np.ndarray, counts: Sequence[np.ndarray], order: np.ndarray) -> tuple[np.ndarray, list]:

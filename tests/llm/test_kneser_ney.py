@@ -94,6 +94,7 @@ def test_hash_arrays_find_what_they_hold_and_nothing_else(tmp_path):
     hashes = np.unique(np.random.default_rng(1).integers(1 << 64, size=40_000, dtype=np.uint64))
     held, counts, folder = hashes[::2], np.array([np.arange(20_000) % 300, np.arange(20_000) << 30]), tmp_path.as_uri()
     chosen = {shard: shard_of(held, 3) == shard for shard in range(3)}
-    files = {shard: write_shard(folder, held[own], counts[:, own]) for shard, own in chosen.items()}
+    files = {shard: write_shard(folder, 3, held[own], counts[:, own]) for shard, own in chosen.items()}
     stored = HashTable(folder, 3, 2, files)
-    assert np.array_equal(stored.lookup(held[::-1]), counts[:, ::-1]) and not stored.lookup(hashes[1::2]).any()
+    found, which = stored.lookup(np.tile(held[::-1], 2))
+    assert np.array_equal(found[:, which], np.tile(counts[:, ::-1], 2)) and not stored.lookup(hashes[1::2])[0].any()
