@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.arrays import ranges, raw_bytes, run_starts, sized_batches, whole_groups
+from lotwise.llm.arrays import ranges, raw_bytes, sized_batches, whole_groups
 from lotwise.llm.documents import document_key, text_or_empty
 from lotwise.llm.frames import counted_join, store
 from lotwise.llm.suffix_sort import MAX_DEPTH, Runs, anchored_runs, repeated_suffixes
@@ -40,17 +40,12 @@ def remove_repeats(docs: DataFrame, depth: int = 400, group_runs: int = 1024) ->
     if not 2 <= depth <= MAX_DEPTH:
         raise ValueError(f"The depth must be from 2 to {MAX_DEPTH} bytes")
     texts = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("data"))
-    span = F.struct("start", (F.col("start") + F.col("windows") + depth - 1).alias("end"))
-    covered = store(
-        _repeated_windows(texts, depth, depth - depth // 6, group_runs)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(span)).alias("spans"))
-        .withColumn("spans", _merged(F.col("spans")))
-    )
+    covered = store(_spans(_repeated_windows(texts, depth, depth - depth // 6, group_runs), overhang=depth - 1))
     return (
         texts.join(covered, "key", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
-        .select("key", "key.doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", _uncovered().alias("kept"))
+        .withColumn("n_bytes", F.length("data").cast("long"))
+        .select("key", "key.doc_id", "n_bytes", "spans", _uncovered().alias("kept"))
     )
 
 
@@ -91,15 +86,12 @@ def _dealt_again(segments: DataFrame, depth: int, choices: int, group_runs: int)
         inner = _repeated_windows(corpus.select("key", "data"), depth, max(1, choices // _NARROWING), group_runs)
     else:
         inner = _sorted_by_anchor(corpus, depth)
-    repeats = store(
-        inner.groupBy(F.col("key").alias("segment"))
-        .agg(F.collect_set(F.struct(F.col("start").alias("offset"), "windows")).alias("repeats"))
-        .join(distinct.select("segment", "copies"), "segment")
-    )
+    repeats = store(_spans(inner).withColumnRenamed("key", "segment").join(distinct.drop("anchor", "data"), "segment"))
+    span = F.col("span")
     return (
         counted_join(named.select("key", "start", "segment"), repeats, "segment", "copies", ["key", "start"])
-        .select("key", "start", F.inline("repeats"))
-        .select("key", (F.col("start") + F.col("offset")).alias("start"), "windows")
+        .select("key", "start", F.explode("spans").alias("span"))
+        .select("key", (F.col("start") + span.start).alias("start"), (span.end - span.start).alias("windows"))
     )
 
 
@@ -149,6 +141,13 @@ def _window_columns(keys: pa.Array, starts: np.ndarray, windows: np.ndarray) ->
     return {"key": keys, "start": starts.astype(np.int32), "windows": windows.astype(np.int32)}
 
 
+def _spans(windows: DataFrame, overhang: int = 0) -> DataFrame:
+    """Per key, the maximal `spans` that the starts of its windows cover, each with the `overhang` bytes after it."""
+    span = F.struct("start", (F.col("start") + F.col("windows") + overhang).alias("end"))
+    gathered = windows.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    return gathered.withColumn("spans", _merged(F.col("spans")))
+
+
 def _merged(spans: Column) -> Column:
     """Join sorted spans that touch. Their windows are distinct, so their ends are sorted too."""
 
