@@ -42,7 +42,7 @@ def remove_repeats(docs: DataFrame, depth: int = 400, group_runs: int = 1024) ->
     texts = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("data"))
     covered = store(_spans(_repeated_windows(texts, depth, depth - depth // 6, group_runs), overhang=depth - 1))
     return (
-        texts.join(covered, "key", "left")
+        _beside_texts(texts, covered, "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .withColumn("n_bytes", F.length("data").cast("long"))
         .select("key", "key.doc_id", "n_bytes", "spans", _uncovered().alias("kept"))
@@ -64,7 +64,7 @@ def _repeated_windows(texts: DataFrame, depth: int, choices: int, group_runs: in
         .agg(F.sort_array(F.collect_set(F.struct("start", "windows", "anchor", "crowded"))).alias("runs"))
     )
     segment = F.substring("data", F.col("start") + 1, F.col("windows") + depth - 1)
-    segments = store(texts.join(doubtful, "key").select("key", "data", F.inline("runs")).withColumn("data", segment))
+    segments = store(_beside_texts(texts, doubtful).select("key", "data", F.inline("runs")).withColumn("data", segment))
     found = _sorted_by_anchor(segments.where(~F.col("crowded")), depth)
     if shared.where("crowded").isEmpty():
         return found
@@ -95,6 +95,11 @@ def _dealt_again(segments: DataFrame, depth: int, choices: int, group_runs: int)
     )
 
 
+def _beside_texts(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Findings grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort."""
+    return texts.join(findings.hint("shuffle_hash"), "key", how)
+
+
 def _runs(texts: DataFrame, depth: int, gram: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, "data", _SCAN_BYTES):
