@@ -154,8 +154,9 @@ def _search(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         members = _branched(roots.unionByName(labelled.join(unfinished, "id")), similarity)
         nodes = store(_mixed_nodes(members, similarity.block_sets))
         mixed = store(counted_join(members, nodes, "node", "members", ["id"]))
-        links = _links(_tiles(mixed).join(sets.select("id", "key"), "id").join(texts, "key"), similarity)
-        stars = connected_components(stars.unionByName(links))
+        # Hashing the tiles, which grow with the corpus, rules out their broadcast and spares the texts a sort.
+        tiles = _tiles(mixed).join(sets.select("id", "key"), "id").hint("shuffle_hash")
+        stars = connected_components(stars.unionByName(_links(texts.join(tiles, "key"), similarity)))
 
         unfinished = mixed.where(~F.col("small")).select("id", "node", "depth")
         open_depth = nodes.where(~F.col("small")).agg(F.max("depth")).first()[0] or 0
@@ -172,14 +173,19 @@ def _branched(members: DataFrame, similarity: Similarity) -> DataFrame:
         members = members.withColumn("branch", F.explode(F.when(forks, F.lit([0, 1])).otherwise(F.lit([0]))))
         members = members.withColumn("node", F.xxhash64("node", "branch", token))
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_SET)
-    return members.select("node", (F.col("depth") + _LEVELS_PER_WAVE).alias("level"), "id", "label", weight.alias("weight"))
+    level = F.col("depth") + _LEVELS_PER_WAVE
+    return members.select("node", level.alias("level"), "id", "label", weight.alias("weight"))
 
 
 def _mixed_nodes(members: DataFrame, block_sets: int) -> DataFrame:
     """The nodes that hold several components, with the blocks that their main component and the others fill."""
     return (
         members.groupBy("node", "level", "label")
-        .agg(F.count("*").alias("members"), F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("id")).alias("content"))
+        .agg(
+            F.count("*").alias("members"),
+            F.sum("weight").alias("weight"),
+            F.bit_xor(F.xxhash64("id")).alias("content"),
+        )
         .groupBy("node")
         .agg(
             F.max("level").alias("depth"),
