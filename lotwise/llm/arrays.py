@@ -37,7 +37,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def chained(hashes: np.ndarray | np.uint64, values: np.ndarray) -> np.ndarray:
     """The hashes of sequences, each extended by one more 64-bit value."""
-    return mix(hashes + values.view(np.uint64))
+    hashes = hashes + values.view(np.uint64)
+    hashes *= _MIX_FIRST
+    hashes ^= hashes >> 32
+    return hashes
 
 
 def row_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
@@ -47,7 +50,7 @@ def row_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several runs begins when they are laid end to end, and last their total length."""
-    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+    return np.cumulative_sum(lengths, dtype=np.int64, include_initial=True)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -70,19 +73,14 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(fresh)
 
 
-def sorted_order(keys: np.ndarray) -> np.ndarray:
-    """`argsort` for unsigned 64-bit keys that mostly differ in their high bits.
-
-    Sorting values is several times faster, so the places ride along in the low bits. A second, nearly idle pass
-    then orders the keys that those bits would have told apart.
-    """
+def nearly_sorted_order(keys: np.ndarray) -> np.ndarray:
+    """`argsort` by all but the lowest bits of 64-bit keys. The places ride in those, as sorting values is faster."""
     places = np.uint64((1 << len(keys).bit_length()) - 1)
     packed = keys & ~places
     packed |= np.arange(len(keys), dtype=np.uint64)
     packed.sort()
     packed &= places
-    order = packed.view(np.int64)
-    return order[np.argsort(keys[order], kind="stable")]
+    return packed.view(np.int64)
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,9 +102,14 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
+def bytes_of(values: np.ndarray) -> np.ndarray:
+    """A view of integers with one more axis, which holds the bytes of each, lowest first."""
+    return values[..., None].view(np.uint8)
+
+
 def byte_planes(values: np.ndarray, width: int) -> np.ndarray:
     """Transpose non-negative integers into `width` rows: all their lowest bytes, all their second bytes, and so on."""
-    return np.array([(values >> 8 * plane).astype(np.uint8) for plane in range(width)])
+    return np.ascontiguousarray(bytes_of(values)[:, :width].T)
 
 
 def from_byte_planes(planes: Iterable[np.ndarray], dtype: type) -> np.ndarray:

@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotwise.llm.arrays import offsets_of, row_hashes, run_starts, sorted_order
+from lotwise.llm.arrays import nearly_sorted_order, offsets_of, row_hashes, run_starts
 from lotwise.llm.shared_files import file_content, new_file
 
 _LOW_HALF = 0xFFFFFFFF
@@ -41,8 +41,10 @@ def write_shard(folder: str, shards: int, hashes: np.ndarray, counts: np.ndarray
     kinds = pa.array(row_hashes(counts)).dictionary_encode()
     codes = (kinds.indices.to_numpy() + 1).astype(np.min_scalar_type(len(kinds.dictionary)))
     # Code 0 stands for an absent hash, all of whose counts are 0.
-    rows = np.zeros((len(kinds.dictionary) + 1, len(counts)), np.int64)
-    rows[codes] = counts.T
+    examples = np.zeros(len(kinds.dictionary) + 1, np.int64)
+    examples[codes] = np.arange(len(codes))
+    rows = counts[:, examples].T
+    rows[0] = 0
     arrays = {
         "buckets": offsets_of(sizes).astype(np.uint32),
         "remainders": np.pad(hashes.astype(np.uint32), (0, sizes.max())),
@@ -67,10 +69,12 @@ class HashTable:
 
     def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The counts of the distinct hashes, as one row per column of the table, and which of those each hash is."""
-        order = sorted_order(hashes)
-        starts = run_starts(hashes[order])
-        wanted, which = hashes[order[starts]], np.empty(len(hashes), np.int64)
-        which[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(hashes)))
+        order = nearly_sorted_order(hashes)
+        starts = run_starts(ordered := hashes[order])
+        wanted, which = ordered[starts], np.empty(len(hashes), np.int32)
+        steps = np.zeros(len(hashes), np.int32)
+        steps[starts[1:]] = 1
+        which[order] = steps.cumsum(dtype=np.int32)
 
         shard = shard_of(wanted, self.shards)
         counts = np.zeros((self.columns, len(wanted)), np.int64)

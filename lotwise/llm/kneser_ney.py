@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm.arrays import GOLDEN, chained, owners, sized_batches, words_of
+from lotwise.llm.arrays import GOLDEN, chained, sized_batches, words_of
 from lotwise.llm.documents import KEY_TYPE, document_key, text_or_empty
 from lotwise.llm.frames import store, with_ranks
 from lotwise.llm.hash_arrays import HashTable, shard_column, write_shard
@@ -103,16 +103,14 @@ class LanguageModel:
 
     def _scores(self, texts: pa.Array, vocabulary: HashTable, tables: Sequence[HashTable]) -> dict[str, np.ndarray]:
         tokens, offsets = _tokens(texts)
-        (ids, seen), word = vocabulary.lookup(tokens)
-        padded, places = _padded(ids[word], offsets, len(tables))
+        ids, seen, word = _distinct_words(tokens, vocabulary)
+        padded_word, places = _padded(word, offsets, len(tables))
 
         have = self.levels[0].counts_of_counts
         contexts, context = np.array([[self.levels[0].total], [have[0]], [have[1]], [sum(have[2:])]]), 0
         probability = np.full(len(tokens), 1 / (self.distinct_tokens + 1))
-        hashes = np.full(len(padded), GOLDEN)
-        for level, table in zip(self.levels, tables, strict=True):
-            hashes = chained(np.roll(hashes, 1), padded)
-            (entries, entry), discounts = table.lookup(hashes), level.discounts()
+        for level, (entries, entry) in zip(self.levels, _entries(ids, padded_word, tables), strict=True):
+            discounts = level.discounts()
             own = (entries[0] - discounts.take(entries[0], mode="clip"))[entry[places]]
             total, reserve = contexts[0][context], (discounts[1:] @ contexts[1:])[context]
             np.divide(own + reserve * probability, total, out=probability, where=total > 0)
@@ -176,14 +174,32 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.offsets[1:], _END_HASH), words.offsets + np.arange(len(words.offsets))
 
 
-def _padded(ids: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids with start marks before each text, and where the ids now stand."""
-    places = np.arange(len(ids)) + (owners(offsets) + 1) * (order - 1)
-    padded = np.full(places[-1] + 1, _START_ID, np.int64)
-    padded[places] = ids
+def _distinct_words(tokens: np.ndarray, vocabulary: HashTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids and counts of the start mark and of a batch's distinct words, and which of those each token is."""
+    encoded = pa.array(tokens).dictionary_encode()
+    (ids, seen), entry = vocabulary.lookup(encoded.dictionary.to_numpy())
+    return np.append(_START_ID, ids[entry]), np.append(0, seen[entry]), encoded.indices.to_numpy().astype(np.int64) + 1
+
+
+def _padded(word: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words with start marks before each text, and where the words now stand."""
+    places = np.arange(len(word)) + np.repeat(np.arange(1, len(offsets)) * (order - 1), np.diff(offsets))
+    padded = np.zeros(places[-1] + 1, np.int64)
+    padded[places] = word
     return padded, places
 
 
+def _entries(ids: np.ndarray, word: np.ndarray, tables: Sequence[HashTable]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the entries of the n-grams, and which of them ends at each place."""
+    hashes = chained(GOLDEN, ids)
+    entries, entry = tables[0].lookup(hashes)
+    yield entries, entry[word]
+    hashes, ids = hashes[word], ids[word]
+    for table in tables[1:]:
+        hashes = chained(np.roll(hashes, 1), ids)
+        yield table.lookup(hashes)
+
+
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, "text", _BATCH_BYTES):
@@ -209,10 +225,10 @@ def _longest_grams(texts: DataFrame, vocabulary: HashTable, order: int, shards:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, "text", _BATCH_BYTES):
             tokens, offsets = _tokens(batch["text"])
-            (ids, _), word = vocabulary.lookup(tokens)
-            padded, places = _padded(ids[word], offsets, order)
-            grams = [padded[places - back] for back in reversed(range(order))]
-            yield dealt_blocks(grams, [np.ones(len(places), bool)], shards)
+            ids, _, word = _distinct_words(tokens, vocabulary)
+            padded_word, places = _padded(word, offsets, order)
+            padded = ids[padded_word]
+            yield dealt_blocks([padded[places - back] for back in reversed(range(order))], [], shards)
 
     return texts.mapInArrow(count, BLOCK_SCHEMA)
 
@@ -242,7 +258,7 @@ def _shorter_grams(counted: DataFrame, length: int, shards: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (pa.table(batch[row : row + 1]) for batch in batches for row in range(batch.num_rows)):
             *grams, counts = unpacked_blocks(block, length + 1)
-            yield dealt_blocks(grams[1:], [counts > 0], shards)
+            yield dealt_blocks(grams[1:], [], shards)
             yield dealt_blocks(grams[:-1], [counts == 0, counts, counts == 1, counts == 2, counts > 2], shards)
 
     return counted.select(F.inline("blocks")).mapInArrow(count, BLOCK_SCHEMA)

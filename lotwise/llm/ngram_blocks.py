@@ -4,6 +4,7 @@ Most n-grams occur once, so as rows of their own they would cost several times t
 ranks by frequency, and so mostly small; sorted and split into byte planes, a trigram takes about four bytes.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -14,30 +15,31 @@ import zstandard
 from lotwise.llm.arrays import (
     byte_planes,
     byte_width,
-    from_byte_planes,
-    offsets_of,
+    bytes_of,
+    nearly_sorted_order,
     row_hashes,
     run_starts,
-    sorted_order,
 )
 from lotwise.llm.hash_arrays import shard_of
 
 BLOCK_SCHEMA = "shard int, entries long, block binary"
 
-_SORTED_ID_BITS = 12
+_SORTED_HASH_BITS = 16
 
 
 def dealt_blocks(grams: Sequence[np.ndarray], counts: Sequence[np.ndarray], shards: int) -> pa.RecordBatch:
-    """Add up the counts of equal n-grams, given as one array of ids per position, and pack them by shard."""
+    """Add up the counts of equal n-grams, given as one array of ids per position, and pack them by shard.
+
+    Without any `counts`, the occurrences are counted.
+    """
     hashes = row_hashes(grams)
     shard = shard_of(hashes, shards)
     # One sort orders by shard, then by the leading ids as far as they are small, and brings equal n-grams together.
-    key = hashes
+    key, id_bits = hashes, max(1, (64 - shards.bit_length() - len(hashes).bit_length() - _SORTED_HASH_BITS) // 2)
     for ids in reversed(grams[:2]):
-        small_ids = np.minimum(ids, (1 << _SORTED_ID_BITS) - 1).view(np.uint64)
-        key = key >> _SORTED_ID_BITS | small_ids << 64 - _SORTED_ID_BITS
-    order = sorted_order(key >> shards.bit_length() | shard << 64 - shards.bit_length())
-    kept, sums = _summed(hashes, counts, order)
+        key = key >> id_bits | np.minimum(ids, (1 << id_bits) - 1).view(np.uint64) << 64 - id_bits
+    order = nearly_sorted_order(key >> shards.bit_length() | shard << 64 - shards.bit_length())
+    kept, sums = _summed(run_starts(hashes[order]), counts, order)
 
     columns = [*(ids[kept] for ids in grams), *sums]
     widths = [byte_width(column.max(initial=0)) for column in columns]
@@ -53,27 +55,40 @@ def merged_blocks(blocks: pa.Table, length: int, columns: int) -> tuple[np.ndarr
     """The distinct n-grams of blocks in the order of their hashes: those hashes, their ids and their summed counts."""
     entries = unpacked_blocks(blocks, length + columns)
     hashes = row_hashes(entries[:length])
-    kept, sums = _summed(hashes, entries[length:], sorted_order(hashes))
-    return hashes[kept], entries[:length].take(kept, axis=1), np.array(sums)
+    order = nearly_sorted_order(hashes)
+    exactly = np.argsort(hashes := hashes[order], kind="stable")
+    starts = run_starts(hashes := hashes[exactly])
+    kept, sums = _summed(starts, entries[length:], order[exactly])
+    return hashes[starts], entries[:length].take(kept, axis=1), np.array(sums)
 
 
 def unpacked_blocks(blocks: pa.Table, columns: int) -> np.ndarray:
     """The ids and then the counts of all entries. A block with fewer than `columns` has zeros in the last ones."""
-    offsets = offsets_of(blocks["entries"].to_numpy())
-    entries = np.zeros((columns, offsets[-1]), np.int64)
-    decompressor = zstandard.ZstdDecompressor()
-    for block, (start, end) in zip(blocks["block"].to_pylist(), pairwise(offsets), strict=True):
+    decompressor, by_layout = zstandard.ZstdDecompressor(), defaultdict(list)
+    for block in blocks["block"].to_pylist():
         widths, packed = block[1 : 1 + block[0]], block[1 + block[0] :]
-        planes = np.frombuffer(decompressor.decompress(packed), np.uint8).reshape(-1, end - start)
-        for column, (first, last) in enumerate(pairwise(offsets_of(list(widths)))):
-            entries[column, start:end] = from_byte_planes(planes[first:last], np.int64)
+        by_layout[widths].append(np.frombuffer(decompressor.decompress(packed), np.uint8).reshape(sum(widths), -1))
+    entries, start = np.zeros((columns, blocks["entries"].to_numpy().sum()), np.int64), 0
+    for widths, parts in by_layout.items():
+        planes = np.hstack(parts)
+        places = ((column, byte) for column, width in enumerate(widths) for byte in range(width))
+        for (column, byte), plane in zip(places, planes, strict=True):
+            bytes_of(entries)[column, start : start + len(plane), byte] = plane
+        start += planes.shape[1]
     return entries
 
 
-def _summed(hashes: np.ndarray, counts: Sequence[np.ndarray], order: np.ndarray) -> tuple[np.ndarray, list]:
-    """One entry of each run of equal hashes in `order`, and the runs' sums."""
-    bounds = np.append(run_starts(hashes[order]), len(order))
-    return order[bounds[:-1]], [np.diff(offsets_of(column[order])[bounds]) for column in counts]
+def _summed(starts: np.ndarray, counts: Sequence[np.ndarray], order: np.ndarray) -> tuple[np.ndarray, list]:
+    """The first entry of each run in `order`, and the runs' sums. Most runs have no other entry to add."""
+    kept, lengths = order[starts], np.diff(starts, append=len(order))
+    if not len(counts):
+        return kept, [lengths]
+    longer = np.flatnonzero(lengths > 1)
+    runs, others = np.repeat(longer, lengths[longer] - 1), np.delete(order, starts)
+    sums = [column[kept].astype(np.int64, copy=False) for column in counts]
+    for total, column in zip(sums, counts, strict=True):
+        np.add.at(total, runs, column[others].astype(np.int64, copy=False))
+    return kept, sums
 
 
 def _compressed(compressor: zstandard.ZstdCompressor, planes: np.ndarray) -> bytes:
