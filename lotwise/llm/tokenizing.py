@@ -1,12 +1,13 @@
 """Encoding many texts inside a task with a tokenizer of the `tokenizers` library.
 
-Byte-level BPE never merges across a space that comes before a word. With such a tokenizer a batch is therefore
-cut at those spaces, each distinct piece is encoded once, and the ids are gathered. They are the ids of the whole
-texts, for about a tenth of the work. Any other tokenizer is given the whole texts.
+Byte-level BPE never merges across the space before a word, nor across a word's end. With such a tokenizer a batch is
+therefore cut at those places, each distinct piece is encoded once, and the ids are gathered. They are the ids of the
+whole texts, for about a tenth of the work. Any other tokenizer is given the whole texts.
 """
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -26,7 +27,7 @@ _MAY_OPEN_SPACE = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, to be sent to tasks. `token_bytes` is set if texts may be cut at spaces."""
+    """A tokenizer's definition, to be sent to tasks. `token_bytes` is set if texts may be cut into pieces."""
 
     definition: str
     largest_id: int
@@ -39,7 +40,7 @@ class Vocabulary:
         ids = Tokenizer.from_str(definition).get_vocab()
         token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
         token_bytes[list(ids.values())] = [len(token) for token in ids]
-        return cls(definition, len(token_bytes) - 1, token_bytes if _splits_at_spaces(json.loads(definition)) else None)
+        return cls(definition, len(token_bytes) - 1, token_bytes if _splits_by_word(json.loads(definition)) else None)
 
 
 class Encoder:
@@ -68,7 +69,7 @@ class Encoder:
             yield np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(own) for own in ids])
 
     def _by_piece(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        opens_piece = _spaces_before_words(data)
+        opens_piece = _safe_cuts(data)
         opens_piece[offsets[offsets > 0] - 1] = False
         opens_piece[offsets] = True
         cuts = np.flatnonzero(opens_piece)
@@ -86,24 +87,27 @@ class Encoder:
 
     def _distinct_pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode pieces many at a time, and find each piece's ids again by the bytes that they stand for."""
-        may_follow = _spaces_before_words(data)[offsets] & (np.diff(offsets, append=len(data)) > 1)
+        may_follow = _safe_cuts(data)[offsets] & (np.diff(offsets, append=len(data)) > 1)
         may_follow[::_PIECES_PER_CALL] = False
         ids = np.concatenate([ids for ids, _ in self._whole(data, offsets[~may_follow])])
         return ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)
 
 
-def _spaces_before_words(data: np.ndarray) -> np.ndarray:
-    """For every place and for the end, whether it holds a space that is surely not followed by white space."""
-    opens_word = np.ones(256, bool)
-    opens_word[list(_MAY_OPEN_SPACE)] = False
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For every place and for the end, whether a space before a word stands there, or an ASCII word has just ended."""
+    opens_word = bytes(byte not in _MAY_OPEN_SPACE for byte in range(256))
+    is_letter = bytes(chr(byte) in string.ascii_letters for byte in range(256))
     found = np.zeros(len(data) + 1, bool)
     for start in range(0, len(data) - 1, _SLICE_BYTES):
         part = data[start : start + _SLICE_BYTES + 1]
-        found[start : start + len(part) - 1] = (part[:-1] == 0x20) & opens_word.take(part[1:])
+        opening, letter = (np.frombuffer(part.tobytes().translate(table), bool) for table in (opens_word, is_letter))
+        places = found[start : start + len(part)]
+        places[:-1] |= (part[:-1] == 0x20) & opening[1:]
+        places[1:] |= letter[:-1] & ~letter[1:] & (part[1:] < 0x80)
     return found
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _splits_by_word(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"

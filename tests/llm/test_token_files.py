@@ -40,7 +40,7 @@ def encoder():
     return Encoder(vocabulary)
 
 
-PARTS = [" ", " ", "\n", "\n\n", "\t", "\xa0", "\x85", "　", "the", "'s", "'", "é", "1", ".", "😀", "<|endoftext|>"]
+PARTS = [*" \n\t\xa0\x85\u3000'é1.😀re", " ", "\n\n", "the", "'s", "'r", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=500)
