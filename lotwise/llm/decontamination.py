@@ -3,10 +3,11 @@
 Each benchmark window is a set of word shingles, ordered by how rare they are in the corpus. A document must hold
 all of them to contain the window, so the necessary prefix of that order is one shingle long: the rarest. Only it is
 joined. Its place in the window says where the window would start, candidates that would not fit in their document
-are dropped, and the rest are verified word for word over a stretch of the window's size.
+are dropped, and the rest are verified word for word over a stretch of the window's size. A matching shingle takes
+the few words around it along, so with a benchmark of ordinary size no text is shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,6 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # What a window's shingles and row headers may take in a hash table, beside its text.
 _WINDOW_OVERHEAD_BYTES = 512
 
-_Join = Callable[[DataFrame, DataFrame, str], DataFrame]
-
 
 def benchmark_overlaps(
     docs: DataFrame,
@@ -45,27 +44,31 @@ def benchmark_overlaps(
     table_bytes, widths = windows.agg(
         F.sum(F.octet_length(F.concat_ws("", "phrase", "item_id")) + _WINDOW_OVERHEAD_BYTES), F.collect_set(width)
     ).first()
+    small = (table_bytes or 0) <= broadcast_bytes
 
     def join(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-        if (table_bytes or 0) <= broadcast_bytes:
-            return rows.join(F.broadcast(table), on)
-        return salted_join(rows, table, [on], ["key"])
+        return rows.join(F.broadcast(table), on) if small else salted_join(rows, table, [on], ["key"])
 
+    phrases = windows.select("phrase", "size").distinct().withColumn("words", F.split("phrase", " "))
+    window_shingles = _shingles(phrases, [width], shingle_words).drop("words")
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
-    phrases = windows.select("phrase", "size").distinct()
-    window_shingles = _shingles(phrases, F.split("phrase", " "), ["phrase", "size"], [width], shingle_words)
-    text_shingles = _shingles(texts, _words(), ["key"], [F.lit(n) for n in widths or [shingle_words]], shingle_words)
-    matches = store(join(text_shingles, window_shingles.select("shingle").distinct(), "shingle"))
+    text_widths = [F.lit(words) for words in widths or [shingle_words]]
+    text_shingles = _shingles(texts.select("key", _words().alias("words")), text_widths, shingle_words)
+    found = join(text_shingles, window_shingles.select("shingle").distinct(), "shingle")
+    matches = store(_in_context(found, window_words) if small else _fetched_in_context(found, texts, window_words))
+
+    start, size = F.col("place") - F.col("offset"), F.col("size")
+    span = F.struct(start.alias("start"), (start + size).alias("end"))
+    stretch = F.array_join(F.slice("context", window_words - F.col("offset"), size), " ")
     candidates = (
         join(matches, _prefixes(window_shingles, matches), "shingle")
-        .withColumn("start", F.col("place") - F.col("offset"))
-        .withColumn("end", F.col("start") + F.col("size"))
-        .where((F.col("start") >= 0) & (F.col("end") <= F.col("n_words")))
+        .where((start >= 0) & (start + size <= F.col("n_words")))
+        .select("key", span.alias("span"), stretch.alias("phrase"))
     )
     return store(
-        _verified(texts, candidates, windows, join)
+        join(candidates, windows.select("phrase", "item_id"), "phrase")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set("span")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(*(F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("span", "item_id")))
         .select("key", "spans", _covered_words(F.col("spans")).alias("n_hit"), "item_ids")
     )
 
@@ -106,20 +109,41 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _shingles(rows: DataFrame, words: Column, keep: Sequence[str], widths: Sequence[Column], widest: int) -> DataFrame:
-    """A hash for every run of words of each width, with its place and the number of all words."""
+def _shingles(rows: DataFrame, widths: Sequence[Column], widest: int) -> DataFrame:
+    """A row for every run of `words` of each width, with its `place` and its hash, the `shingle`."""
     place, width = F.col("place"), F.col("width")
     parts = (F.when(width > step, F.get("hashes", place + step)) for step in range(widest))
     return (
-        rows.select(*keep, F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"))
+        rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
         .withColumn("width", F.explode(F.array(*widths)))
         # The outer form keeps Catalyst from adding a test for emptiness, which would split each text again.
         .select("*", F.posexplode_outer("hashes").alias("place", "hash"))
         .where(place + width <= F.size("hashes"))
-        .select(*keep, "place", F.size("hashes").alias("n_words"), F.xxhash64(*parts).alias("shingle"))
+        .select(*rows.columns, "place", F.xxhash64(*parts).alias("shingle"))
+    )
+
+
+def _match(place: Column, shingle: Column, window_words: int) -> Column:
+    """A shingle with all the words that a window holding it could reach; null where the text has ended."""
+    context = F.array(*(F.get("words", place + step) for step in range(1 - window_words, window_words)))
+    return F.struct(
+        place.alias("place"), shingle.alias("shingle"), F.size("words").alias("n_words"), context.alias("context")
     )
 
 
+def _in_context(found: DataFrame, window_words: int) -> DataFrame:
+    """After a broadcast join, a match is still in the task that holds its document's words."""
+    match = _match(F.col("place"), F.col("shingle"), window_words)
+    return found.select("key", match.alias("match")).select("key", "match.*")
+
+
+def _fetched_in_context(found: DataFrame, texts: DataFrame, window_words: int) -> DataFrame:
+    """Shingles go through a shuffle without their document's words, so those that match return to their text."""
+    places = found.groupBy("key").agg(F.collect_set(F.struct("place", "shingle")).alias("places"))
+    matches = F.transform("places", lambda entry: _match(entry.place, entry.shingle, window_words))
+    return texts.join(places, "key").select("key", "places", _words().alias("words")).select("key", F.inline(matches))
+
+
 def _prefixes(window_shingles: DataFrame, matches: DataFrame) -> DataFrame:
     """Each window's rarest shingle, with its offset in the window and the window's size."""
     frequencies = matches.groupBy("shingle").agg(F.count("*").alias("frequency"))
@@ -134,22 +158,6 @@ def _prefixes(window_shingles: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _verified(texts: DataFrame, candidates: DataFrame, windows: DataFrame, join: _Join) -> DataFrame:
-    """The candidate spans whose words are a window's, with that window's items. Only their texts are split again."""
-    spans = candidates.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-
-    def spelled(span: Column) -> Column:
-        words = F.transform(F.sequence(span.start, span.end - 1), lambda place: F.get("words", place))
-        return F.struct(span.alias("span"), F.array_join(words, " ").alias("phrase"))
-
-    phrases = (
-        texts.join(store(spans), "key")
-        .select("key", "spans", _words().alias("words"))
-        .select("key", F.inline(F.transform("spans", spelled)))
-    )
-    return join(phrases, windows.select("phrase", "item_id"), "phrase")
-
-
 def _covered_words(spans: Column) -> Column:
     """How many words lie in at least one of the sorted spans."""
 
