@@ -46,8 +46,12 @@ def hilbert_shards(docs: DataFrame, dimensions: Sequence[Column], shards: int, b
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one Parquet file per shard, in slot order, into a folder that must not exist yet."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write one Parquet folder per shard, under a `path` that must not exist yet.
+
+    Tasks take ranges of slots, so a shard may be far larger than a task. By part number, its files are in slot order.
+    """
+    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(path)
 
 
 def shard_ranges(sharded: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:

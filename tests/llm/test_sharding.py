@@ -52,6 +52,15 @@ def test_a_filter_on_either_dimension_skips_most_written_shards(spark, out):
     assert len(files) == 16 and all(pq.read_table(file)["slot"].to_pylist() == list(range(256)) for file in files)
 
 
+def test_a_large_shard_is_written_by_several_tasks_in_slot_order(spark, configure, out):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_shards(spark.range(4000).selectExpr("id % 2 AS shard", "(3999 - id) div 2 AS slot"), out)
+    for shard in range(2):
+        files = sorted(Path(out).glob(f"shard={shard}/*.parquet"))
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert len(files) >= 4 and slots == list(range(2000))
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), (None, None)]])
 def test_tables_with_fewer_rows_than_shards_keep_their_columns(spark, rows):
     docs = frame(spark, rows)
