@@ -31,33 +31,47 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def hot_keys(counted: DataFrame, key: str, count: str) -> DataFrame:
+    """The rows of the most frequent keys: with P shuffle partitions at most 4P, which may be broadcast.
+
+    Any other key has few rows, or at most a quarter of an average partition.
+    """
+    most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(counted.sparkSession)
+    return counted.where(F.col(count) >= _ROWS_PER_SALT).orderBy(F.desc(count), key).limit(most)
+
+
 def counted_join(
-    rows: DataFrame, lookup: DataFrame, on: str, count: str, spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str,
+    count: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    hint: str | None = None,
 ) -> DataFrame:
     """Join rows to a lookup that has one row per key and holds in `count` how many of `rows` have that key.
 
-    With P shuffle partitions, the 4P most frequent keys are salted in proportion to their rows, and only their
-    list is broadcast. Any other key holds at most a quarter of an average partition.
+    The `hot_keys` are salted in proportion to their rows, and only their list is broadcast. The salt follows
+    `spread_by` and the partition that a row comes from, which parts even identical rows. `hint` is for the lookup.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     salts = F.least(F.floor(F.col(count) / _ROWS_PER_SALT) + 1, F.lit(partitions)).cast("int")
-    hot = (
-        lookup.where(F.col(count) >= _ROWS_PER_SALT)
-        .orderBy(F.desc(count), on)
-        .limit(_HOT_KEYS_PER_PARTITION * partitions)
-        .select(on, salts.alias("_salts"))
-    )
-    salt = F.pmod(F.hash(*spread_by), F.coalesce("_salts", F.lit(1)))
+    hot = hot_keys(lookup, on, count).select(on, salts.alias("_salts"))
+    salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.coalesce("_salts", F.lit(1)))
     salted = rows.join(F.broadcast(hot), on, "left").withColumn("_salt", salt).drop("_salts")
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [on, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint(hint) if hint else copies, [on, "_salt"], how).drop("_salt")
+
+
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Shuffle rows into ranges of an order. Rows that tie on all of it are parted by the partition they come from."""
+    return rows.repartitionByRange(*order, F.spark_partition_id())
 
 
 def with_ranks(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 in the given order, with one range shuffle. Also returns how many there are."""
-    numbered = store(
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
-    )
+    ordered = in_ranges(rows, order).sortWithinPartitions(*order)
+    numbered = store(ordered.withColumn(name, F.monotonically_increasing_id()))
     # Such an id holds the partition above bit 33, and the row's place in it below.
     part, place = F.shiftright(name, 33).cast("int"), F.col(name).bitwiseAND(2**33 - 1)
     before = _totals_before(numbered, part, {name: F.lit(1)})[name]
@@ -69,7 +83,7 @@ def with_offsets(rows: DataFrame, order: Sequence[Column | str], **amounts: Colu
 
     The rows are cut into ranges, so a leading key that holds most of them is spread like any other.
     """
-    sliced = store(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    sliced = store(in_ranges(rows, order).withColumn("_part", F.spark_partition_id()))
     before = _totals_before(sliced, F.col("_part"), amounts)
     earlier = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = {

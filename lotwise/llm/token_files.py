@@ -26,7 +26,7 @@ from lotwise.llm.arrays import (
     sized_slices,
 )
 from lotwise.llm.documents import text_or_empty
-from lotwise.llm.frames import store, with_offsets
+from lotwise.llm.frames import in_ranges, store, with_offsets
 from lotwise.llm.shared_files import file_content, new_file
 from lotwise.llm.tokenizing import Encoder, Vocabulary
 from lotwise.session import shuffle_partitions
@@ -83,7 +83,7 @@ def write_token_files(
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    ordered = texts.withColumn("tie", F.xxhash64("text")).repartitionByRange("doc_id", "tie")
+    ordered = in_ranges(texts.withColumn("tie", F.xxhash64("text")), ["doc_id", "tie"])
     files = store(ordered.sortWithinPartitions("doc_id", "tie").mapInArrow(write, _FILE_SCHEMA))
     index = with_offsets(files, ["task", "number"], start=F.col("n_ids")).drop("task", "number")
     index.withColumns({"planes": F.lit(planes), "block_ids": F.lit(block_ids)}).write.parquet(f"{folder}/index")

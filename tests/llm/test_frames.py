@@ -6,7 +6,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import functions as F
 
 from lotwise.llm.components import connected_components
-from lotwise.llm.frames import counted_join, with_offsets, with_ranks
+from lotwise.llm.frames import counted_join, in_ranges, with_offsets, with_ranks
 from tests.support.comparison import assert_same_rows, rows_of
 
 
@@ -19,6 +19,17 @@ def test_a_hot_key_is_joined_whole_and_by_many_tasks(spark, configure):
     assert sum(per_task) == 30_000 and max(per_task) < 10_000
 
 
+def test_identical_rows_are_joined_and_ordered_by_many_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(30_000, numPartitions=30).select((F.col("id") < 0).alias("key"))
+    for spread in (counted_join(rows, rows.groupBy("key").count(), "key", "count", []), in_ranges(rows, ["key"])):
+        per_task = [count for _, count in rows_of(spread.groupBy(F.spark_partition_id()).count())]
+        assert sum(per_task) == 30_000 and max(per_task) < 15_000
+    assert_same_rows(with_ranks(rows, ["key"], "rank")[0], [(False, rank) for rank in range(30_000)])
+    assert_same_rows(with_offsets(rows, ["key"], before=F.lit(2)), [(False, 2 * rank) for rank in range(30_000)])
+
+
 def test_ranks_and_offsets_run_across_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(500).select((F.col("id") * 7 % 500).alias("value"))
