@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lotwise.llm.arrays import run_starts, sized_batches, whole_groups
 from lotwise.llm.components import connected_components
 from lotwise.llm.documents import KEY_TYPE, document_key, take_documents, text_or_empty
-from lotwise.llm.frames import counted_join, store
+from lotwise.llm.frames import counted_join, hot_keys, store
 from lotwise.llm.shingle_sets import minwise_tokens, permutations, shingle_sets, similar_groups
 
 _TOKENS, _TOKEN_BYTES = 128, 4
@@ -80,8 +80,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     `keeper`, the key of the document that stays. Words are split at ASCII white space, with A to Z lower-cased.
 
     A text of too few words is one shingle. A null text or one without words is linked with nothing. Long texts are
-    compared whole. A null doc_id names a group only if it has no other id. Repeated rows share one verdict. An
-    empty table gives no rows, and other columns are ignored.
+    compared whole. A null doc_id names a group only if it has no other id. Repeated rows are compared once and
+    share one verdict. An empty table gives no rows, and other columns are ignored.
     """
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
     sketches = store(_sketches(texts, similarity))
@@ -91,7 +91,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         .agg(_least_key().alias("key"), F.first("tokens").alias("tokens"), F.count("*").alias("copies"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    labelled = _labelled(sets, _search(sets, texts, similarity))
+    labelled = _labelled(sets, _search(sets, _thinned(texts, worded), similarity))
     groups = store(labelled.groupBy("label").agg(_least_key().alias("keeper"), F.count("*").alias("sets")))
     keepers = store(counted_join(labelled, groups, "label", "sets", ["id"]).select("digest", "copies", "keeper"))
     wordless = sketches.where(F.col("n_shingles") == 0).select("key", "n_shingles", F.col("key").alias("keeper"))
@@ -124,6 +124,15 @@ def _labelled(sets: DataFrame, stars: DataFrame) -> DataFrame:
     return sets.join(stars, "id", "left").withColumn("label", F.coalesce("label", "id"))
 
 
+def _thinned(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The texts, with one row standing for each that is repeated often enough to make a hot key."""
+    hot = store(hot_keys(sketches.groupBy("key").count(), "key", "count"))
+    if hot.isEmpty():
+        return texts
+    once = store(texts.join(F.broadcast(hot), "key", "semi").distinct())
+    return texts.join(F.broadcast(hot), "key", "anti").unionByName(once)
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     multipliers = permutations(_TOKENS, similarity.seed)
 
@@ -218,8 +227,12 @@ def _tiles(mixed: DataFrame) -> DataFrame:
 def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the full sets of each tile, and link every set to one leader of its group."""
 
+    def without_repeats(batch: pa.RecordBatch) -> pa.RecordBatch:
+        firsts = run_starts(batch["tile"].to_numpy(), batch["id"].to_numpy())
+        return batch if len(firsts) == len(batch) else batch.take(firsts)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "tile", "text", _BATCH_BYTES):
+        for batch in whole_groups(map(without_repeats, batches), "tile", "text", _BATCH_BYTES):
             sets, ids = shingle_sets(batch["text"], similarity.shingle_words), batch["id"].to_numpy()
             bounds = itertools.pairwise([*run_starts(batch["tile"].to_numpy()), len(sets)])
             leaders = ids[np.concatenate([a + similar_groups(sets[a:b], similarity.percent) for a, b in bounds])]

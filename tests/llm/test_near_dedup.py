@@ -6,6 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lotwise.llm.near_dedup import Similarity, near_duplicates
 from lotwise.llm.queries import near_copies
@@ -66,6 +67,17 @@ def test_a_group_far_larger_than_a_tile_loses_no_link(spark):
     assert_same_rows(result.drop("key", "keeper"), by_all_pairs(rows, 5))
 
 
+def test_a_row_repeated_beyond_any_tile_is_compared_once(spark):
+    number = F.col("id")
+    text = F.when(number == 0, numbered("w", 0, 41)).when(number < 200, numbered("w", 0, 42))
+    docs = spark.range(100_200).select(
+        F.when(number < 200, F.least(number, F.lit(1))).alias("doc_id"),
+        text.otherwise(numbered("w", 0, 40)).alias("text"),
+    )
+    verdicts = near_duplicates(docs).groupBy("doc_id", "component_id", "kept").count()
+    assert_same_rows(verdicts, [(0, 0, True, 1), (1, 0, False, 199), (None, 0, False, 100_000)])
+
+
 def test_deeper_trees_and_higher_recall_take_more_trees():
     assert Similarity(recall=0.9).trees(4) < Similarity().trees(4) < Similarity().trees(16)
     assert Similarity(percent=100).trees(16) == 1
