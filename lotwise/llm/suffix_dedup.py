@@ -58,10 +58,11 @@ def _repeated_windows(texts: DataFrame, depth: int, choices: int, group_runs: in
         .where((F.col("runs") > 1) | F.col("recurs"))
         .select("anchor", "runs", (F.col("runs") > group_runs).alias("crowded"))
     )
+    run = F.struct("start", "windows", "anchor", "crowded")
     doubtful = store(
         counted_join(runs, shared, "anchor", "runs", ["key", "start"])
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "windows", "anchor", "crowded"))).alias("runs"))
+        .agg(F.sort_array(F.collect_set(run)).alias("runs"), _rows_of_key())
     )
     segment = F.substring("data", F.col("start") + 1, F.col("windows") + depth - 1)
     segments = store(_beside_texts(texts, doubtful).select("key", "data", F.inline("runs")).withColumn("data", segment))
@@ -97,7 +98,12 @@ def _dealt_again(segments: DataFrame, depth: int, choices: int, group_runs: int)
 
 def _beside_texts(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
     """Findings grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort."""
-    return texts.join(findings.hint("shuffle_hash"), "key", how)
+    return counted_join(texts, findings, "key", "rows", [], how, hint="shuffle_hash")
+
+
+def _rows_of_key() -> Column:
+    """Aggregate over findings: how often a row is repeated. Each of its repeats has one finding at its very start."""
+    return F.count_if(F.col("start") == 0).alias("rows")
 
 
 def _runs(texts: DataFrame, depth: int, gram: int) -> DataFrame:
@@ -149,7 +155,7 @@ def _window_columns(keys: pa.Array, starts: np.ndarray, windows: np.ndarray) ->
 def _spans(windows: DataFrame, overhang: int = 0) -> DataFrame:
     """Per key, the maximal `spans` that the starts of its windows cover, each with the `overhang` bytes after it."""
     span = F.struct("start", (F.col("start") + F.col("windows") + overhang).alias("end"))
-    gathered = windows.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    gathered = windows.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"), _rows_of_key())
     return gathered.withColumn("spans", _merged(F.col("spans")))
 
 

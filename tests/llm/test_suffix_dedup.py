@@ -74,6 +74,11 @@ def test_the_report_on_stored_and_odd_documents(spark, small_dir, tmp_path):
     assert_same_rows(repeated_passages(spark, write_tables(tmp_path, documents=table(rows))), expected)
 
 
+def test_a_row_repeated_often_enough_to_be_salted_keeps_every_repeat(spark):
+    rows = [*[(None, prose(1, 20))] * 1500, (1, f"{prose(2, 20)} {prose(1, 15)}"), (2, prose(3, 20))]
+    assert_same_rows(remove_repeats(frame(spark, rows), depth=40).drop("key"), by_counting(rows, 40))
+
+
 def test_crowded_anchors_are_dealt_again_without_changing_the_result(spark):
     shared = prose(2, 14)
     rows = [
