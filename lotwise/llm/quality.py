@@ -58,8 +58,8 @@ def train_quality_model(
     """Fit the field to `labels` (doc_id, quality 0 or 1).
 
     `sample_size` bounds the training set twice: at most so many labelled documents are drawn by hash, and of their
-    lines, cut into chains of up to eight, at most so many chains. Every document gives one chain before any gives a
-    second. Executors compute the features; the fit runs on those chains, some 2 kB each.
+    lines, cut into chains of up to eight, at most so many chains. Every document gives one chain, from a place drawn
+    by hash, before any gives a second. Executors compute the features; the fit runs on those chains, some 2 kB each.
 
     Labels with a null id or value, and ids that are labelled both ways, teach nothing. Repeated labels count once.
     Without any usable label every text scores 0.5. Other columns are ignored.
@@ -75,7 +75,8 @@ def train_quality_model(
     )
     labelled = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(store(verdicts)), "doc_id")
     order = ["turn", F.xxhash64("features", F.lit(seed)), "label"]
-    chains = labelled.mapInArrow(_chains, "turn long, label double, features binary")
+    drawn = labelled.withColumn("draw", F.hash("text", F.lit(seed)))
+    chains = drawn.mapInArrow(_chains, "turn long, label double, features binary")
     sample = store(chains.orderBy(*order).limit(sample_size)).toArrow()
 
     data, bounds = raw_bytes(sample["features"].combine_chunks())
@@ -89,8 +90,10 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sized_batches(batches, "text", _BATCH_BYTES):
         lines = lines_of(batch["text"])
         row = owners(lines.offsets)
-        turn, place = np.divmod(np.arange(len(row)) - lines.offsets[row], _CHAIN_LINES)
+        number, place = np.divmod(np.arange(len(row)) - lines.offsets[row], _CHAIN_LINES)
         starts = np.flatnonzero(place == 0)
+        owner = row[starts]
+        turn = (number[starts] + batch["draw"].to_numpy()[owner]) % np.bincount(owner)[owner]
         features = binary_array(lines.features.view(np.uint8).ravel(), np.append(starts, len(row)) * _LINE_BYTES)
-        label = batch["label"].take(row[starts])
-        yield pa.record_batch({"turn": turn[starts], "label": label, "features": features.cast(pa.binary())})
+        label = batch["label"].take(owner)
+        yield pa.record_batch({"turn": turn, "label": label, "features": features.cast(pa.binary())})

@@ -86,3 +86,14 @@ def test_without_labels_every_text_scores_one_half(spark):
     score = train_quality_model(empty, spark.createDataFrame(typed([], LABELS))).score(F.col("text"))
     assert rows_of(empty.select(score)) == []
     assert set(rows_of(frame(spark, odd_rows()).select(score))) == {(0.5,)}
+
+
+def test_a_full_sample_learns_from_all_parts_of_its_documents(spark):
+    # Made up for the test: pages that open alike and go on as prose or as advertising junk.
+    def page(number):
+        body = "\n".join(prose(100 * number + line, 20).replace("\n", " ") for line in range(48))
+        return "the same opening on every page.\n" * 16 + (body if number % 2 else body.upper().replace(" ", "!! $$ "))
+
+    labels = spark.createDataFrame(typed([(n, n % 2) for n in range(40)], LABELS))
+    model = train_quality_model(frame(spark, [(n, page(n)) for n in range(40)]), labels, sample_size=40)
+    assert list(model.scores(pa.array([page(n) for n in range(40, 50)])) >= 0.3) == [False, True] * 5
