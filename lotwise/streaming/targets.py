@@ -64,6 +64,9 @@ class TargetAlertStream(StreamJob):
     Either side may come first and nothing is too late, so both are kept once, in the tables `quotes` and `targets`,
     by periods as long as the watch. A batch reads only the periods that its own rows can reach. Within those, a quote
     meets only the targets in the price bands that it touches, and a crowded band is salted.
+
+    All joins are sort-merge joins. Spark judges a side by its compressed files, before it is repeated per period, band
+    and salt, and would broadcast millions of rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, watch_days: int = 30):
@@ -90,7 +93,7 @@ class TargetAlertStream(StreamJob):
         published = distinct_values(targets, self.targets.partition)
         unseen = targets.distinct()
         if batch_id > 0:
-            unseen = unseen.join(self.targets.read(batch_id - 1, published), list(TARGET), "left_anti")
+            unseen = unseen.join(self.targets.read(batch_id - 1, published).hint("merge"), list(TARGET), "left_anti")
         self.quotes.append(quotes, batch_id)
         self.targets.append(unseen, batch_id)
 
@@ -103,8 +106,11 @@ class TargetAlertStream(StreamJob):
 
     def _touches(self, quotes: DataFrame, targets: DataFrame) -> DataFrame:
         filed = targets.withColumns({"period": self.targets.partition, "band": _price_band("upside")})
-        cells = checkpoint(filed.groupBy(*_CELL).agg(F.ceil(F.count("*") / _TARGETS_PER_SALT).alias("salts")))
-        salted = salted_join(filed, cells, _CELL, list(TARGET)).withColumn("salt", F.pmod(F.xxhash64(*TARGET), "salts"))
+        salts = F.ceil(F.count("*") / _TARGETS_PER_SALT).alias("salts")
+        cells = checkpoint(filed.groupBy(*_CELL).agg(salts)).hint("merge")
+        salt = F.pmod(F.xxhash64(*TARGET), F.coalesce("salts", F.lit(1)))
+        crowded = cells.where(F.col("salts") > 1)
+        salted = salted_join(filed, crowded, _CELL, list(TARGET), "left").withColumn("salt", salt)
 
         first_day, last_day = F.date_sub("quote_date", self.watch_days), F.date_sub("quote_date", 1)
         low, high = _price_band("min_price"), _price_band("max_price")
@@ -115,7 +121,7 @@ class TargetAlertStream(StreamJob):
             narrow.join(cells, _CELL)
             .unionByName(wide)
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-            .join(salted, [*_CELL, "salt"])
+            .join(salted.hint("merge"), [*_CELL, "salt"])
             .where(F.col("created_at").between(first_day, last_day))
             .where(F.col("upside").between(F.col("min_price"), F.col("max_price")))
             .select(*TARGET_IDENTITY, "upside", "quote_id", "quote_date")

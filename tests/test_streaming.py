@@ -10,6 +10,7 @@ from lotwise.queries import profit_sql
 from lotwise.queries.common_sql import FILLS
 from lotwise.sources.exports import stream_export_files
 from lotwise.sources.tables import stream_table
+from lotwise.storage.tables import AppendTable
 from lotwise.streaming.bursts import TradingBurstStream
 from lotwise.streaming.exports import ExportIngestStream
 from lotwise.streaming.job import await_all
@@ -131,6 +132,28 @@ def test_alerts_are_raised_once_whichever_side_comes_first(spark, run, out):
     assert_same_rows(job.read().select("upside", "quote_id"), [(11.0, 1), (11.0, 30), (9.0, 30), (9.0, 31), (9.0, 3)])
 
 
+def test_alerts_of_crowded_and_sparse_bands_need_no_broadcast(spark, run, out, monkeypatch, capsys):
+    append = AppendTable.append
+
+    def explained_append(stored, rows, version):
+        rows.explain()
+        append(stored, rows, version)
+
+    monkeypatch.setattr(AppendTable, "append", explained_append)
+    crowd = [{"upside": 11.0, "created_by": f"author {n}", "created_at": day(0)} for n in range(1500)]
+    lone = {"upside": 9.0, "created_by": "lone", "created_at": day(0)}
+    narrow, wide = {"quote_id": 1, "quote_date": day(1)}, {"quote_id": 2, "quote_date": day(2), "min_price": 1.0}
+    job = run(
+        TargetAlertStream(spark, out),
+        quotes=batches("quotes", [narrow], [wide]),
+        price_targets=batches("price_targets", crowd, [lone]),
+    )
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    expected = [(target["created_by"], quote_id) for target in [*crowd, lone] for quote_id in (1, 2)]
+    assert_same_rows(job.read().select("created_by", "quote_id"), expected)
+
+
 def test_a_late_order_joins_two_bursts(spark, run, out):
     def orders(*entries):
         return [{"submission_time": NOON + timedelta(minutes=after), "instrument": name} for after, name in entries]
