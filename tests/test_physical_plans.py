@@ -8,6 +8,7 @@ from lotwise.operators import orders, profit, targets, upside
 from lotwise.operators.lots import running_average_cost
 from lotwise.sources.exports import audit_exports
 from lotwise.sources.tables import read_orders, read_quotes, read_table, read_targets
+from tests.support.rows import table
 
 
 @pytest.fixture
@@ -61,3 +62,9 @@ def test_nothing_that_grows_is_forced_into_a_broadcast(spark, small_dir, plan, c
     joining = (upside.upside_report, targets.upside_history, targets.upside_at_publication, targets.consensus_targets)
     for query in joining:
         assert not re.search("Broadcast|CartesianProduct", plan(query(*inputs)))
+
+
+def test_targets_repeated_over_their_days_are_not_broadcast_however_small_they_look(spark, plan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1g")
+    text = plan(targets.upside_history(table(spark, "price_targets", [{}]), table(spark, "quotes", [{}])))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
