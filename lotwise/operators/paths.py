@@ -5,13 +5,18 @@ series is packed into blocks of consecutive steps, and a whole block is joined,
 block is part of both shuffle keys, which also spreads a hot instrument and a hot account.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.schemas import POSITION
+from lotwise.storage.scratch import checkpoint
 
 # Three aggregates per step must stay below the hundred fields for which Spark still generates code.
 BLOCK_STEPS = 24
+# The sums of a block take about 600 bytes, so a task holds at most some 300 MB of them.
+_BLOCKS_PER_TASK = 500_000
 
 
 def whole_paths(points: DataFrame) -> DataFrame:
@@ -34,20 +39,27 @@ def sum_along_paths(spells: DataFrame, paths: DataFrame) -> DataFrame:
     A spell says that an account holds an `instrument` with a `weight` from `first_step` to `last_step`. `held`
     counts the spells of a step, `valued` those whose path has a value there, and `totals` is the weighted sum of
     these values, null without any.
+
+    A few shuffled bytes stand for a wide row of sums. So the blocks are counted now to set the number of tasks, and
+    are summed only once an account's have met: a task of the join would hold sums for nearly every row that it sees.
+    They are added in the order of their instruments, so that the last digit does not depend on the tasks.
     """
 
     def per_step(aggregate: str) -> Column:
         steps = ({"within": f"low <= {i} AND high >= {i}", "value": f"get(part, {i})"} for i in range(BLOCK_STEPS))
         return F.expr(f"array({', '.join(aggregate.format(**step) for step in steps)})")
 
-    block_start = F.col("block_start")
+    block_start, tasks = F.col("block_start"), _tasks_for(spells)
     parts = _with_blocks(paths, F.lit(0), F.size("path") - 1).select(
         "instrument", block_start, F.slice("path", block_start + 1, BLOCK_STEPS).alias("part")
     )
     return (
         _with_blocks(spells, F.col("first_step"), F.col("last_step"))
         .withColumns({"low": F.col("first_step") - block_start, "high": F.col("last_step") - block_start})
-        .join(parts, ["instrument", "block_start"], "left")
+        .repartition(tasks, "instrument", block_start)
+        .join(parts.repartition(tasks, "instrument", block_start).hint("merge"), ["instrument", "block_start"], "left")
+        .repartition(tasks, "account_id", block_start)
+        .sortWithinPartitions("instrument")
         .groupBy("account_id", block_start)
         .agg(
             per_step("count_if({within})").alias("held"),
@@ -71,7 +83,7 @@ def value_by_step(trades: DataFrame, closes: DataFrame, steps: int) -> DataFrame
     held = F.sum("shares").over(Window.partitionBy(*POSITION).orderBy("step"))
     spells = trades.select(*until_next(*POSITION), held.alias("weight")).where(F.col("weight") > 0)
     prices = closes.select(*until_next("instrument"), F.col("closing_price").alias("value"))
-    return sum_along_paths(spells, whole_paths(prices))
+    return sum_along_paths(checkpoint(spells), whole_paths(prices))
 
 
 def start_of_block(step: Column) -> Column:
@@ -79,6 +91,12 @@ def start_of_block(step: Column) -> Column:
     return step - F.pmod(step, F.lit(BLOCK_STEPS))
 
 
+def _tasks_for(spells: DataFrame) -> int:
+    touched = F.floor(F.col("last_step") / BLOCK_STEPS) - F.floor(F.col("first_step") / BLOCK_STEPS) + 1
+    blocks = spells.agg(F.sum(touched)).first()[0] or 0
+    return max(math.ceil(blocks / _BLOCKS_PER_TASK), spells.sparkSession.sparkContext.defaultParallelism)
+
+
 def _with_blocks(rows: DataFrame, first_step: Column, last_step: Column) -> DataFrame:
     starts = F.sequence(start_of_block(first_step), last_step, F.lit(BLOCK_STEPS))
     return rows.withColumn("block_start", F.explode(starts))
