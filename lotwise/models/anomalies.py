@@ -43,48 +43,56 @@ def score_orders(orders: DataFrame, quotes: DataFrame, threshold: float = 4.0) -
 
     An aspect that cannot be judged, such as the price of a market order, is null.
     """
-    own, others = F.col("of_account"), F.col("of_instrument")
-    usual_distance = F.greatest(F.col("typical_move") * _MOVES_PER_SPREAD, F.lit(_LEAST_PRICE_SPREAD))
-    from_close = F.abs(F.col("log_price") - F.log("closing_price")) / usual_distance
-    price = F.least(from_close, _departure("log_price", F.col("going_rate"), _LEAST_PRICE_SPREAD))
-    size = F.coalesce(*(_departure("log_value", summary, _LEAST_SIZE_SPREAD) for summary in (own, others)))
+    own = F.col("habit")
+    size = F.coalesce(_departure(_log_value(), own["quartiles"], _LEAST_SIZE_SPREAD), F.col("size_in_market"))
     aspects = {
-        "price": F.when(~is_positive_finite(F.col("price")), _IMPOSSIBLE).otherwise(price),
+        "price": F.when(~is_positive_finite(F.col("price")), _IMPOSSIBLE).otherwise(F.col("price_in_market")),
         "size": F.when(F.col("quantity") <= 0, _IMPOSSIBLE).otherwise(size),
-        "timing": _rarity_of_hour(own, others),
+        "timing": _rarity_of_hour(own, F.col("share_of_hour")),
     }
+    accounts = _habit(orders, ["account_id"], _log_value(), by_hour=True)
     reason = first_true({aspect: F.col(f"{aspect}_score") == F.col("score") for aspect in aspects})
     return (
-        _with_habits(orders, quotes)
+        salted_join(_against_market(orders, quotes), accounts, ["account_id"], ["row_id"], "left")
         .select(*_SHOWN, *(score.alias(f"{aspect}_score") for aspect, score in aspects.items()))
         .withColumn("score", F.greatest(*(f"{aspect}_score" for aspect in aspects)))
         .withColumn("reason", F.when(F.col("score") > threshold, reason))
     )
 
 
-def _with_habits(orders: DataFrame, quotes: DataFrame) -> DataFrame:
-    log_price = F.when(is_positive_finite(F.col("price")), F.log("price"))
-    described = orders.select(
+def _against_market(orders: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Every order judged by its instrument alone: `price_in_market`, `size_in_market` and the `share_of_hour`.
+
+    A habit is many times wider than an order, so each is reduced to these numbers before the orders are shuffled again.
+    """
+    usual_distance = F.greatest(F.col("typical_move") * _MOVES_PER_SPREAD, F.lit(_LEAST_PRICE_SPREAD))
+    from_close = F.abs(_log_price() - F.log("closing_price")) / usual_distance
+    rows = with_state_before_submission(orders.select(*_SHOWN), quotes).select(*_SHOWN, from_close.alias("from_close"))
+
+    habit, going_rate = F.col("habit"), F.try_element_at("going_rates", _month())
+    share = F.coalesce(habit["per_hour"][_hour()] / (habit["orders"] + _HOURS - 1), F.lit(1 / _HOURS))
+    return salted_join(rows, _instrument_habits(orders), ["instrument"], ["row_id"], "left").select(
         *_SHOWN,
-        log_price.alias("log_price"),
-        (log_price + F.log("quantity")).alias("log_value"),
-        month_start(F.col("submission_time")).alias("month"),
-        F.hour(to_market_time(F.col("submission_time"))).alias("hour"),
+        F.least("from_close", _departure(_log_price(), going_rate, _LEAST_PRICE_SPREAD)).alias("price_in_market"),
+        _departure(_log_value(), habit["quartiles"], _LEAST_SIZE_SPREAD).alias("size_in_market"),
+        share.alias("share_of_hour"),
     )
-    rows = with_state_before_submission(described, quotes)
-    for name, keys, value, by_hour in (
-        ("going_rate", ["instrument", "month"], "log_price", False),
-        ("of_instrument", ["instrument"], "log_value", True),
-        ("of_account", ["account_id"], "log_value", True),
-    ):
-        habit = _habit(described, keys, value, by_hour).withColumnRenamed("habit", name)
-        rows = salted_join(rows, habit, keys, ["row_id"], "left")
-    return rows
-
-
-def _habit(described: DataFrame, keys: list[str], value: str, by_hour: bool) -> DataFrame:
+
+
+def _instrument_habits(orders: DataFrame) -> DataFrame:
+    """Per instrument, its `habit` and its `going_rates`: the price quartiles by month, which the calendar bounds."""
+    going_rates = (
+        _habit(orders.withColumn("month", _month()), ["instrument", "month"], _log_price(), by_hour=False)
+        .where(F.isnotnull("month") & F.isnotnull("habit.quartiles"))
+        .groupBy("instrument")
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "habit.quartiles"))).alias("going_rates"))
+    )
+    return _habit(orders, ["instrument"], _log_value(), by_hour=True).join(going_rates, "instrument", "left")
+
+
+def _habit(orders: DataFrame, keys: list[str], value: Column, by_hour: bool) -> DataFrame:
     """Per key, the `quartiles` of a value and the number of `orders`, if wanted also `per_hour` of the day."""
-    cell = [(F.rint(F.col(value) / _BIN_WIDTH) * _BIN_WIDTH).alias("bin"), *(["hour"] if by_hour else [])]
+    cell = [(F.rint(value / _BIN_WIDTH) * _BIN_WIDTH).alias("bin"), *([_hour().alias("hour")] if by_hour else [])]
     enough = sum_where(F.isnotnull("bin"), F.col("orders")) >= _MIN_HABIT
     figures = [
         F.when(enough, F.percentile("bin", [0.25, 0.5, 0.75], F.col("orders"))).alias("quartiles"),
@@ -93,18 +101,32 @@ def _habit(described: DataFrame, keys: list[str], value: str, by_hour: bool) ->
     if by_hour:
         per_hour = (sum_where(F.col("hour") == hour, F.col("orders")) for hour in range(_HOURS))
         figures.append(F.array(*per_hour).alias("per_hour"))
-    histogram = described.groupBy(*keys, *cell).agg(F.count("*").alias("orders"))
+    histogram = orders.groupBy(*keys, *cell).agg(F.count("*").alias("orders"))
     return histogram.groupBy(*keys).agg(F.struct(*figures).alias("habit"))
 
 
-def _departure(name: str, summary: Column, least_spread: float) -> Column:
-    low, median, high = (summary["quartiles"][index] for index in range(3))
-    return F.abs(F.col(name) - median) / F.greatest((high - low) / _QUARTILE_SPAN, F.lit(least_spread))
+def _departure(value: Column, quartiles: Column, least_spread: float) -> Column:
+    low, median, high = (quartiles[index] for index in range(3))
+    return F.abs(value - median) / F.greatest((high - low) / _QUARTILE_SPAN, F.lit(least_spread))
 
 
-def _rarity_of_hour(own: Column, others: Column) -> Column:
+def _rarity_of_hour(own: Column, usual: Column) -> Column:
     """The order itself is left out of the account's count, or no hour could look rare in a small account."""
-    hour = F.col("hour")
-    usual = F.coalesce(others["per_hour"][hour] / (others["orders"] + _HOURS - 1), F.lit(1 / _HOURS))
-    chance = (own["per_hour"][hour] - 1 + _BLENDED_ORDERS * usual) / (own["orders"] - 1 + _BLENDED_ORDERS)
+    chance = (own["per_hour"][_hour()] - 1 + _BLENDED_ORDERS * usual) / (own["orders"] - 1 + _BLENDED_ORDERS)
     return F.sqrt(F.greatest(-2 * F.log(chance * _HOURS), F.lit(0.0)))
+
+
+def _log_price() -> Column:
+    return F.when(is_positive_finite(F.col("price")), F.log("price"))
+
+
+def _log_value() -> Column:
+    return _log_price() + F.log("quantity")
+
+
+def _month() -> Column:
+    return month_start(F.col("submission_time"))
+
+
+def _hour() -> Column:
+    return F.hour(to_market_time(F.col("submission_time")))

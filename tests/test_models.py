@@ -1,6 +1,7 @@
 """Models are judged on rows they did not learn from, and on made-up rows whose answer is known."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
@@ -120,6 +121,14 @@ def test_planted_mistakes_are_the_only_orders_flagged(spark):
     )
 
 
+def test_scored_orders_are_shuffled_three_times_and_never_with_their_habits(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    score_orders(table(spark, "trade_orders", [{}]), table(spark, "quotes", [{}])).explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput \[(\d+)\]: (.*row_id#.*)", capsys.readouterr().out)
+    assert len(shuffles) == 3
+    assert all(int(width) <= 10 and not re.search("habit|going_rate", columns) for width, columns in shuffles)
+
+
 def test_different_portfolios_get_different_instruments(spark):
     """Worked on paper, without costs. A lot's merit is its profit less value * covariance / 4000.
 
