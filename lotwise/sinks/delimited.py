@@ -34,13 +34,17 @@ _READ_OPTIONS = {
 
 
 def write_csv(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), records_per_file: int = _RECORDS_PER_FILE
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    records_per_file: int = _RECORDS_PER_FILE,
+    header: bool = True,
 ) -> None:
     """Replace the table at `path`. Sorted rows stay sorted, within each file and from one file name to the next."""
     times = {name: iso_text(F.col(name)) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = balanced.withColumns(times).write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(**_DIALECT, maxRecordsPerFile=records_per_file, partitionOverwriteMode="static").csv(path)
+    writer = balanced.withColumns(times).write.mode("overwrite").partitionBy(*partition_by).options(**_DIALECT)
+    writer.options(header=header, maxRecordsPerFile=records_per_file, partitionOverwriteMode="static").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:

@@ -107,15 +107,17 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 
 def _fields(headed: DataFrame, carried: list[str]) -> DataFrame:
-    """The `fields` of every record. The header is record 0, and a file without one keeps a row of nulls."""
+    """The `fields` of every record. The header is record 0, and a file without one keeps a row of nulls.
+
+    Blocks are of bounded size, so each is parsed by the task that read it. Only whole files need their records dealt.
+    """
     records = headed.select("*", F.posexplode_outer("records").alias("row_no", "record"))
     if "rows_before" in headed.columns:
         number = F.col("row_no")
         records = records.withColumn("row_no", F.when(number > 0, number + F.col("rows_before")).otherwise(number))
-    records = records.select(*carried, "row_no", "record")
-    return spread_lines(records, "file_id", "row_no").select(
-        *carried, "row_no", split_fields(F.col("record")).alias("fields")
-    )
+    else:
+        records = spread_lines(records.select(*carried, "row_no", "record"), "file_id", "row_no")
+    return records.select(*carried, "row_no", split_fields(F.col("record")).alias("fields"))
 
 
 def _checked_records(files: DataFrame, layout: Layout) -> DataFrame:

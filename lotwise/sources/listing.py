@@ -4,6 +4,7 @@ Spark's own file scan keeps every path in one process, passes over hidden and em
 as a whole on one file that it cannot open. Here the listing is a table, and a file that cannot be read is a row.
 """
 
+import math
 import re
 import sys
 from collections.abc import Callable, Iterator
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from lotwise.errors import InvalidInputError
-from lotwise.session import shuffle_partitions
+from lotwise.session import scan_bytes_per_task, shuffle_partitions
 from lotwise.storage.folders import exists, qualified
 from lotwise.storage.scratch import checkpoint
 from lotwise.storage.task_files import resolve
@@ -42,6 +43,7 @@ class Listing:
     root: str
     files: DataFrame
     longest: int
+    total_bytes: int
 
     @classmethod
     def of(cls, spark: SparkSession, location: str) -> "Listing":
@@ -49,13 +51,15 @@ class Listing:
         if not exists(spark, location):
             raise InvalidInputError(f"{location} does not exist")
         root = qualified(spark, location)
-        folders, levels, longest = spark.range(1, numPartitions=1).select(F.lit(root).alias("path")), [], 0
+        folders = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
+        levels, longest, total_bytes = [], 0, 0
         while True:
             levels.append(checkpoint(_entries(folders, root)))
-            deeper, length = levels[-1].agg(F.max("is_folder"), F.max("length")).first()
-            longest = max(longest, length or 0)
+            deeper, length, level_bytes = levels[-1].agg(F.max("is_folder"), F.max("length"), F.sum("length")).first()
+            longest, total_bytes = max(longest, length or 0), total_bytes + (level_bytes or 0)
             if not deeper:
-                return cls(root, reduce(DataFrame.union, levels).where(~F.col("is_folder")).drop("is_folder"), longest)
+                files = reduce(DataFrame.union, levels).where(~F.col("is_folder")).drop("is_folder")
+                return cls(root, files, longest, total_bytes)
             folders = _spread(levels[-1].where("is_folder").select("path"))
 
     def read(self, rows: DataFrame, name: str, kind: pa.DataType, read: _Reader) -> DataFrame:
@@ -73,7 +77,8 @@ class Listing:
                         yield batch[done - len(values) : done].append_column(name, pa.array(values, kind))
                         values, held = [], 0
 
-        return _spread(rows).mapInArrow(read_partition, StructType(list(rows.schema)).add(name, from_arrow_type(kind)))
+        dealt = _spread(rows, math.ceil(self.total_bytes / scan_bytes_per_task(rows.sparkSession)))
+        return dealt.mapInArrow(read_partition, StructType(list(rows.schema)).add(name, from_arrow_type(kind)))
 
 
 def read_bytes(file: pa.NativeFile, start: int, end: int) -> bytes:
@@ -83,10 +88,10 @@ def read_bytes(file: pa.NativeFile, start: int, end: int) -> bytes:
     return file.read_at(end - start, start)
 
 
-def _spread(rows: DataFrame) -> DataFrame:
+def _spread(rows: DataFrame, least_tasks: int = 1) -> DataFrame:
     """A few bytes of a listing stand for much work, so the number of tasks is not left to adaptive execution."""
     spark = rows.sparkSession
-    return rows.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), *rows.columns)
+    return rows.repartition(max(least_tasks, shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
 
 def _attempt(system: fs.FileSystem, path: str, row: dict, read: _Reader) -> Any:

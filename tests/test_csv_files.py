@@ -5,6 +5,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise.operators.profit import REPORT_INPUTS
 from lotwise.queries import loading
@@ -116,6 +117,17 @@ def test_a_file_read_in_blocks_loads_as_the_whole_file_does(spark, configure, tm
     assert_same_rows(cut.verdicts, rows_of(whole.verdicts))
 
 
+@pytest.mark.parametrize("records", [1000, 4000])
+def test_a_larger_file_is_loaded_by_more_tasks_and_not_by_larger_ones(spark, configure, tmp_path, records):
+    content = "a;b\n" + "".join(f"{number:07};x\n" for number in range(records))
+    configure(BLOCK_BYTES_SETTING, 500)
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    blocks = read_csv_files(spark, write_files(tmp_path, {"rows.csv": content.encode()}))
+    rows = load_csv_files(blocks, Layout({"a": "bigint"})).rows
+    assert_same_rows(rows.select("row_no", "a"), [(number + 1, number) for number in range(records)])
+    assert max(task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()) == 100
+
+
 def test_stored_files_are_inferred_as_by_hand(spark, medium_dir, stored):
     expected = [(file["file_id"], *column) for file in stored for column in by_hand.inferred_columns(file["content"])]
     assert_same_rows(loading.csv_schema_inference(spark, medium_dir), expected)
