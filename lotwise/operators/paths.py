time_weighted_return: value each account's month in one task

Symptom: The query shuffled about nine times the size of its input tables.
Evidence: On 0.08 GB it wrote and read 727 MB. Positions, repeated for every 24 days, moved by instrument (104 MB) and by account (155 MB). Their daily sums then moved twice more (86 and 118 MB).
Fix: A task now gets a group of accounts for some whole months, with their payments and one copy of the prices they need, and finishes the growth there. Daily portfolio value and value at risk share this step. Only the list of periods is broadcast, which the calendar bounds.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1106 -> 1299 s, shuffle 8.83 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 256 -> 369 MB; at 6 GB of input CPU 4899 -> 5470 s, shuffle 55.43 -> 31.76 GB, spill 6.67 -> 6.90 GB, read 3.83 -> 3.83 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 806 -> 906 MB; with hot keys, at 1 GB of input CPU 1002 -> 1134 s, shuffle 7.55 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 290 -> 201 MB.

@@ -1,22 +1,25 @@
 """Sums over an account's positions for every step of a timeline, such as its value on every session.
 
-Joining each position to each day's price would shuffle one row per position and day, twice. Instead an instrument's
-series is packed into blocks of consecutive steps, and a whole block is joined, shuffled and summed as one row. The
-block is part of both shuffle keys, which also spreads a hot instrument and a hot account.
+Joining each position to each day's price would shuffle one row per position and day, twice. Instead the grid of
+accounts and steps is cut into tiles, one per task. A tile gets its positions and one copy of the prices that they
+need, and sums them in blocks of consecutive steps. Tiles spread a hot instrument by account and a hot account by time.
 """
 
+import itertools
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwise.schemas import POSITION
 from lotwise.storage.scratch import checkpoint
 
-# Three aggregates per step must stay below the hundred fields for which Spark still generates code.
-BLOCK_STEPS = 24
-# The sums of a block take about 600 bytes, so a task holds at most some 300 MB of them.
-_BLOCKS_PER_TASK = 500_000
+# A block holds any month. Three aggregates per step must stay below the hundred fields for which Spark generates code.
+BLOCK_STEPS = 31
+# The sums of a step take about 25 bytes, so a task holds at most some 300 MB of them.
+_BLOCKS_PER_TASK = 12_000_000 // BLOCK_STEPS
 
 
 def whole_paths(points: DataFrame) -> DataFrame:
@@ -33,47 +36,67 @@ def whole_paths(points: DataFrame) -> DataFrame:
     return stretches.groupBy("instrument").agg(path.alias("path"), F.count("*").alias("points"))
 
 
-def sum_along_paths(spells: DataFrame, paths: DataFrame) -> DataFrame:
+def sum_along_paths(spells: DataFrame, paths: DataFrame, payments: Sequence[str] = ()) -> DataFrame:
     """One row per `account_id` and block of steps from `block_start`, with three arrays of one entry per step.
 
     A spell says that an account holds an `instrument` with a `weight` from `first_step` to `last_step`. `held`
     counts the spells of a step, `valued` those whose path has a value there, and `totals` is the weighted sum of
-    these values, null without any.
+    these values, null without any. Rows are partitioned by their `tile`, so grouping within it needs no shuffle.
 
-    A few shuffled bytes stand for a wide row of sums. So the blocks are counted now to set the number of tasks, and
-    are summed only once an account's have met: a task of the join would hold sums for nearly every row that it sees.
-    They are added in the order of their instruments, so that the last digit does not depend on the tasks.
-    """
+    `payments` names amounts that fall on a spell's first step; a spell that only pays ends the step before. Each
+    becomes a further array of sums, and `carried` is then the total of the step before the block, so that a row
+    explains every change of its totals by itself.
 
-    def per_step(aggregate: str) -> Column:
-        steps = ({"within": f"low <= {i} AND high >= {i}", "value": f"get(part, {i})"} for i in range(BLOCK_STEPS))
-        return F.expr(f"array({', '.join(aggregate.format(**step) for step in steps)})")
+    Sums are added in the order of their instruments, which the merge join gives, so that the last digit does not
+    depend on the tasks. `spells` is read several times.
+    """
+    first, last, block_start = F.col("first_step"), F.col("last_step"), F.col("block_start")
+    period_start, period_end, part_start = F.col("period_start"), F.col("period_end"), F.col("part_start")
+    # With payments a spell is carried one step past its end, and their further sums call for smaller tiles.
+    reach, tile_blocks = (last + 1, _BLOCKS_PER_TASK // 2) if payments else (last, _BLOCKS_PER_TASK)
+    tiled, tiles = _with_tiles(spells, reach, tile_blocks)
+    pieces = tiled.withColumns(
+        {
+            "first_step": F.greatest(first, period_start - 1),
+            "last_step": F.least(last, period_end),
+            **{name: F.when(first >= period_start, F.col(name)) for name in payments},
+        }
+    )
+    # The join gives far more than it reads, so Spark must not size its tasks by their input.
+    parts = (
+        pieces.groupBy("tile", "instrument")
+        .agg(F.min(first).alias("part_start"), F.max(last).alias("part_end"))
+        .repartition(tiles, "instrument")
+        .join(paths.repartition(tiles, "instrument").hint("merge"), "instrument")
+        .withColumn("part", F.slice("path", part_start + 1, F.col("part_end") - part_start + 1))
+        .select("tile", "instrument", part_start, "part")
+    )
 
-    block_start, tasks = F.col("block_start"), _tasks_for(spells)
-    parts = _with_blocks(paths, F.lit(0), F.size("path") - 1).select(
-        "instrument", block_start, F.slice("path", block_start + 1, BLOCK_STEPS).alias("part")
+    total = "sum(if({within}, weight * {value}, NULL))"
+    sums = [
+        _per_step("count_if({within})").alias("held"),
+        _per_step("count(if({within}, {value}, NULL))").alias("valued"),
+        _per_step(total).alias("totals"),
+    ]
+    if payments:
+        sums += [_per_step(f"sum(if({{starts}}, {name}, NULL))").alias(name) for name in payments]
+        sums += [F.expr(_at_step(total, -1)).alias("carried")]
+    priced = pieces.repartitionById(tiles, "tile").join(
+        parts.repartitionById(tiles, "tile").hint("merge"), ["tile", "instrument"], "left"
     )
     return (
-        _with_blocks(spells, F.col("first_step"), F.col("last_step"))
-        .withColumns({"low": F.col("first_step") - block_start, "high": F.col("last_step") - block_start})
-        .repartition(tasks, "instrument", block_start)
-        .join(parts.repartition(tasks, "instrument", block_start).hint("merge"), ["instrument", "block_start"], "left")
-        .repartition(tasks, "account_id", block_start)
-        .sortWithinPartitions("instrument")
-        .groupBy("account_id", block_start)
-        .agg(
-            per_step("count_if({within})").alias("held"),
-            per_step("count(if({within}, {value}, NULL))").alias("valued"),
-            per_step("sum(if({within}, weight * {value}, NULL))").alias("totals"),
-        )
+        _with_blocks(priced, F.greatest(first, period_start), F.least(reach, period_end))
+        .withColumns({"low": first - block_start, "high": last - block_start, "skipped": block_start - part_start})
+        .groupBy("tile", "account_id", block_start)
+        .agg(*sums)
     )
 
 
-def value_by_step(trades: DataFrame, closes: DataFrame, steps: int) -> DataFrame:
+def value_by_step(trades: DataFrame, closes: DataFrame, steps: int, payments: Sequence[str] = ()) -> DataFrame:
     """`sum_along_paths` for the shares held at the end of each step, at the latest close by then.
 
-    `trades` has one row per account, instrument and `step`, with the net `shares` bought. `closes` has one
-    `closing_price` per instrument and `step`.
+    `trades` has one row per account, instrument and `step`, with the net `shares` bought and any `payments`.
+    `closes` has one `closing_price` per instrument and `step`.
     """
 
     def until_next(*keys: str) -> list[Column]:
@@ -81,9 +104,13 @@ def value_by_step(trades: DataFrame, closes: DataFrame, steps: int) -> DataFrame
         return [*map(F.col, keys), F.col("step").alias("first_step"), (following - 1).alias("last_step")]
 
     held = F.sum("shares").over(Window.partitionBy(*POSITION).orderBy("step"))
-    spells = trades.select(*until_next(*POSITION), held.alias("weight")).where(F.col("weight") > 0)
+    spells, is_held = trades.select(*until_next(*POSITION), held.alias("weight"), *payments), F.col("weight") > 0
+    if payments:
+        spells = spells.withColumn("last_step", F.when(is_held, F.col("last_step")).otherwise(F.col("first_step") - 1))
+    else:
+        spells = spells.where(is_held)
     prices = closes.select(*until_next("instrument"), F.col("closing_price").alias("value"))
-    return sum_along_paths(checkpoint(spells), whole_paths(prices))
+    return sum_along_paths(checkpoint(spells), whole_paths(prices), payments).drop("tile")
 
 
 def start_of_block(step: Column) -> Column:
@@ -91,12 +118,54 @@ def start_of_block(step: Column) -> Column:
     return step - F.pmod(step, F.lit(BLOCK_STEPS))
 
 
-def _tasks_for(spells: DataFrame) -> int:
-    touched = F.floor(F.col("last_step") / BLOCK_STEPS) - F.floor(F.col("first_step") / BLOCK_STEPS) + 1
-    blocks = spells.agg(F.sum(touched)).first()[0] or 0
-    return max(math.ceil(blocks / _BLOCKS_PER_TASK), spells.sparkSession.sparkContext.defaultParallelism)
+def _with_tiles(spells: DataFrame, reach: Column, tile_blocks: int) -> tuple[DataFrame, int]:
+    """Each spell once for every period that it touches up to `reach`, with its `tile` there, and the number of tiles.
+
+    A few shuffled bytes stand for a wide row of sums, so the blocks are counted now. They are lined up by period and
+    by a hash of their account, and the line is cut into tiles of equal length.
+    """
+    counts = dict(_with_blocks(spells, F.col("first_step"), reach).groupBy("block_start").count().collect())
+    blocks = sum(counts.values())
+    tiles = _tasks_for(spells.sparkSession, blocks, tile_blocks)
+    tile_length = max(math.ceil(blocks / tiles), 1)
+    # Every period may cost a copy of a spell, and every tile of a period a copy of a price. A square grid has fewest.
+    periods = spells.sparkSession.createDataFrame(_periods(counts, math.ceil(math.sqrt(tiles))))
+    touches = (F.col("first_step") <= F.col("period_end")) & (reach >= F.col("period_start"))
+    place = F.col("blocks_before") + F.pmod(F.xxhash64("account_id"), F.col("blocks"))
+    tiled = spells.join(F.broadcast(periods), touches).withColumn("tile", (place / tile_length).cast("int"))
+    return tiled.drop("blocks_before", "blocks"), tiles
+
+
+def _periods(counts: dict[int, int], most: int) -> pa.Table:
+    """Runs of whole blocks with about equal work, from the count of each `block_start`. The calendar bounds them."""
+    starts = sorted(counts)
+    before = dict(zip(starts, itertools.accumulate((counts[start] for start in starts), initial=0), strict=False))
+    total = sum(counts.values())
+    runs = [list(run) for _, run in itertools.groupby(starts, lambda start: before[start] * most // total)]
+    return pa.table(
+        {
+            "period_start": pa.array([run[0] for run in runs], pa.int32()),
+            "period_end": pa.array([run[-1] + BLOCK_STEPS - 1 for run in runs], pa.int32()),
+            "blocks_before": pa.array([before[run[0]] for run in runs], pa.int64()),
+            "blocks": pa.array([sum(counts[start] for start in run) for run in runs], pa.int64()),
+        }
+    )
+
+
+def _tasks_for(spark: SparkSession, blocks: int, per_task: int) -> int:
+    return max(math.ceil(blocks / per_task), spark.sparkContext.defaultParallelism)
 
 
 def _with_blocks(rows: DataFrame, first_step: Column, last_step: Column) -> DataFrame:
     starts = F.sequence(start_of_block(first_step), last_step, F.lit(BLOCK_STEPS))
     return rows.withColumn("block_start", F.explode(starts))
+
+
+def _per_step(aggregate: str) -> Column:
+    return F.expr(f"array({', '.join(_at_step(aggregate, offset) for offset in range(BLOCK_STEPS))})")
+
+
+def _at_step(aggregate: str, offset: int) -> str:
+    return aggregate.format(
+        starts=f"low = {offset}", within=f"low <= {offset} AND high >= {offset}", value=f"get(part, skipped + {offset})"
+    )

@@ -4,6 +4,7 @@ Fills are reduced to one row per position and day first, so the calendar bounds
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,7 +15,7 @@ from lotwise.functions.money import array_sum, sum_where
 from lotwise.functions.times import month_start
 from lotwise.operators.fills import fills, is_buy, is_sell, priced_fills, share_change, submission_day, traded_value
 from lotwise.operators.holdings import valued_positions, with_instrument_facts
-from lotwise.operators.paths import BLOCK_STEPS, start_of_block, sum_along_paths, value_by_step, whole_paths
+from lotwise.operators.paths import BLOCK_STEPS, sum_along_paths, value_by_step, whole_paths
 from lotwise.operators.quotes import daily_closes, daily_returns, usable_quotes
 from lotwise.operators.sessions import Calendar
 from lotwise.schemas import POSITION
@@ -52,31 +53,29 @@ def daily_portfolio_value(orders: DataFrame, quotes: DataFrame) -> DataFrame:
 def time_weighted_return(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each account's growth per month, as the product of daily factors that payments in and out do not affect.
 
-    Purchases count from the start of their day and sales until its end.
+    Purchases count from the start of their day and sales until its end. Every month is summed as one block, so its
+    growth follows from a single row.
     """
-    book = _measurable_book(orders, quotes)
-    block_start, offset, step = F.col("block_start"), F.col("offset"), F.col("step")
-    payments = (
-        book.trades.groupBy("account_id", step)
-        .agg(F.struct(*_totals("paid_in", "paid_out")).alias("paid"))
-        .groupBy("account_id", start_of_block(step).alias("block_start"))
-        .agg(F.map_from_entries(F.collect_list(F.struct(step, "paid"))).alias("payments"))
-    )
-    # An account's blocks have a gap only after one that ends without holdings, so the row before is always right.
-    carried = F.lag(F.get("totals", BLOCK_STEPS - 1)).over(Window.partitionBy("account_id").orderBy(block_start))
-    value_before = F.when(offset == 0, F.col("carried")).otherwise(F.get("totals", offset - 1))
+
+    def plus(values: Column | str, payments: str) -> Column:
+        return F.zip_with(values, payments, lambda value, paid: _or_zero(value) + _or_zero(paid))
+
+    book = _measurable_book(orders, quotes, _step_in_monthly_blocks)
+    months = (book.last_day.year - book.first_day.year) * 12 + book.last_day.month - book.first_day.month + 1
+    month = F.add_months(month_start(F.lit(book.first_day)), (F.col("block_start") / BLOCK_STEPS).cast("int"))
+    days = F.dayofmonth(F.least(F.last_day(month), F.lit(book.last_day)))
+    invested = F.slice(plus(F.array_prepend("totals", F.col("carried")), "paid_in"), 1, days)
+    factors = F.zip_with(invested, plus("totals", "paid_out"), lambda start, end: F.when(start > 0, end / start))
     return (
-        value_by_step(book.trades, book.closes, book.days)
-        .join(payments, ["account_id", "block_start"], "full")
-        .withColumn("carried", carried)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_STEPS - 1))))
-        .withColumn("step", block_start + offset)
-        .withColumn("paid", F.try_element_at("payments", step))
-        .withColumn("invested", _or_zero(value_before) + _or_zero(F.col("paid.paid_in")))
-        .withColumn("returned", _or_zero(F.get("totals", offset)) + _or_zero(F.col("paid.paid_out")))
-        .where((F.col("invested") > 0) & (step < book.days))
-        .groupBy("account_id", month_start(F.date_add(F.lit(book.first_day), step)).alias("month"))
-        .agg(F.count("*").alias("invested_days"), F.product(F.col("returned") / F.col("invested")).alias("growth"))
+        value_by_step(book.trades, book.closes, months * BLOCK_STEPS, ["paid_in", "paid_out"])
+        .where((month <= F.lit(book.last_day)) & (F.array_max(invested) > 0))
+        .withColumn("factors", F.array_compact(factors))
+        .select(
+            "account_id",
+            month.alias("month"),
+            F.size("factors").cast("bigint").alias("invested_days"),
+            F.aggregate("factors", F.lit(1.0), lambda growth, factor: growth * factor).alias("growth"),
+        )
     )
 
 
@@ -85,11 +84,12 @@ def money_weighted_return(orders: DataFrame, quotes: DataFrame) -> DataFrame:
 
     It is found by bisection, and is `solved` only if it lies between 0.9 and 1.1.
     """
-    book = _measurable_book(orders, quotes)
-    age = book.days - 1 - F.col("step")
+    book = _measurable_book(orders, quotes, F.datediff)
+    age = (book.last_day - book.first_day).days - F.col("step")
     payment = F.struct(age.alias("age"), (F.col("paid_out") - F.col("paid_in")).alias("net"))
     accounts = (
-        book.trades.withColumn("end_value", F.when(F.col("is_last"), F.col("held") * F.col("last_close")))
+        checkpoint(book.trades)
+        .withColumn("end_value", F.when(F.col("is_last"), F.col("held") * F.col("last_close")))
         .groupBy("account_id", "step")
         .agg(*_totals("paid_in", "paid_out", "end_value"))
         .groupBy("account_id")
@@ -146,21 +146,23 @@ def portfolio_value_at_risk(orders: DataFrame, quotes: DataFrame, tail_percent:
 
 @dataclass(frozen=True)
 class _Book:
-    """Daily trades and closes, with `step` counting the calendar days of the quote history from `first_day`."""
+    """Daily trades and closes, with a `step` for each calendar day of the quote history."""
 
     trades: DataFrame
     closes: DataFrame
     first_day: date
-    days: int
+    last_day: date
 
 
-def _measurable_book(orders: DataFrame, quotes: DataFrame) -> _Book:
-    """The positions that can be valued on every day: they have a close from the start and never end a day short."""
+def _measurable_book(orders: DataFrame, quotes: DataFrame, step_of: Callable[[Column, Column], Column]) -> _Book:
+    """The positions that can be valued on every day: they have a close from the start and never end a day short.
+
+    `step_of` numbers the days in order, from a day and the first day of the quote history.
+    """
     first_day, last_day = usable_quotes(quotes).agg(F.min("quote_date"), F.max("quote_date")).first()
     if first_day is None:
         first_day = last_day = date.max
-    days = (last_day - first_day).days + 1
-    closes = checkpoint(daily_closes(quotes).withColumn("step", F.datediff("quote_date", F.lit(first_day))))
+    closes = checkpoint(daily_closes(quotes).withColumn("step", step_of(F.col("quote_date"), F.lit(first_day))))
     listings = closes.groupBy("instrument").agg(
         F.min("step").alias("listed_from"), F.max_by("closing_price", "step").alias("last_close")
     )
@@ -170,18 +172,27 @@ def _measurable_book(orders: DataFrame, quotes: DataFrame) -> _Book:
     trades = (
         priced_fills(orders)
         .where(submission_day() <= F.lit(last_day))
-        .groupBy(*POSITION, F.datediff(submission_day(), F.lit(first_day)).alias("step"))
+        .groupBy(*POSITION, step_of(submission_day(), F.lit(first_day)).alias("step"))
         .agg(
             F.sum(share_change()).alias("shares"),
             sum_where(is_buy(), traded_value() + F.col("commission")).alias("paid_in"),
             sum_where(is_sell(), traded_value() - F.col("commission")).alias("paid_out"),
         )
+    )
+    # The windows come after the join, so that later steps over a position find its trades together and in order.
+    measurable = (
+        with_instrument_facts(trades, listings)
         .withColumns({"held": F.sum("shares").over(so_far), "is_last": F.lead("step").over(so_far).isNull()})
         .withColumns({"least_held": F.min("held").over(all_days), "opened": F.min("step").over(all_days)})
-        .where(F.col("least_held") >= 0)
+        .where((F.col("least_held") >= 0) & (F.col("listed_from") <= F.col("opened")))
     )
-    measurable = with_instrument_facts(trades, listings).where(F.col("listed_from") <= F.col("opened"))
-    return _Book(checkpoint(measurable.drop("least_held", "opened", "listed_from")), closes, first_day, days)
+    return _Book(measurable.drop("least_held", "opened", "listed_from"), closes, first_day, last_day)
+
+
+def _step_in_monthly_blocks(day: Column, first_day: Column) -> Column:
+    """Steps that give each month from that of `first_day` a block. Nothing happens on a short month's spare steps."""
+    months = (F.year(day) - F.year(first_day)) * 12 + F.month(day) - F.month(first_day)
+    return months * BLOCK_STEPS + F.dayofmonth(day) - 1
 
 
 def _surplus_sign(growth: Column) -> Column:

@@ -22,3 +22,18 @@ def test_more_positions_get_more_tasks_instead_of_larger_ones(spark, monkeypatch
                 for start in (0, steps)
             ],
         )
+
+
+def test_one_large_account_is_spread_over_tasks_and_its_sums_keep_every_digit(spark, monkeypatch):
+    steps = 4 * paths.BLOCK_STEPS
+    quoted = [(f"I{n}", step, (n + step + 1) / 7) for n in range(40) for step in range(n, steps, 5)]
+    closes = spark.createDataFrame(quoted, "instrument string, step int, closing_price double")
+    bought = [(None, f"I{n}", 0, n + 1) for n in range(40)]
+    trades = spark.createDataFrame(bought, "account_id long, instrument string, step int, shares long")
+    in_few_tasks = paths.value_by_step(trades, closes, steps).orderBy("block_start").collect()
+    assert [(row.account_id, row.held) for row in in_few_tasks] == [(None, [40] * paths.BLOCK_STEPS)] * 4
+
+    monkeypatch.setattr(paths, "_BLOCKS_PER_TASK", 10)
+    sums = paths.value_by_step(trades, closes, steps)
+    assert max(map(len, sums.rdd.glom().collect())) == 1
+    assert sums.orderBy("block_start").collect() == in_few_tasks
