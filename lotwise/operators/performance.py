@@ -18,6 +18,7 @@ from lotwise.operators.holdings import valued_positions, with_instrument_facts
 from lotwise.operators.paths import BLOCK_STEPS, sum_along_paths, value_by_step, whole_paths
 from lotwise.operators.quotes import daily_closes, daily_returns, usable_quotes
 from lotwise.operators.sessions import Calendar
+from lotwise.relational.clustering import clustered
 from lotwise.schemas import POSITION
 from lotwise.storage.scratch import checkpoint
 
@@ -29,11 +30,10 @@ _HALVINGS = 32
 def daily_portfolio_value(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each account's open positions and their value on every session on which it holds any."""
     calendar = Calendar(usable_quotes(quotes))
-    trades = (
-        calendar.with_next_session_no(fills(orders), submission_day())
-        .groupBy(*POSITION, F.col("session_no").alias("step"))
-        .agg(F.sum(share_change()).alias("shares"))
+    changes = calendar.with_next_session_no(fills(orders), submission_day()).select(
+        *POSITION, F.col("session_no").alias("step"), share_change().alias("shares")
     )
+    trades = clustered(changes, POSITION, "step").groupBy(*POSITION, "step").agg(F.sum("shares").alias("shares"))
     closes = calendar.with_session_no(daily_closes(quotes)).withColumnRenamed("session_no", "step")
     values = (
         value_by_step(trades, closes, calendar.length)

@@ -76,3 +76,21 @@ def test_growth_counts_the_real_days_of_short_months_up_to_the_last_close(spark)
     in_2024 = [(1, 31, 1.0), (2, 29, 2.0), (3, 31, 1.5), (4, 30, 1.0), (5, 2, 0.5)]
     expected = [(1, date(2024, month, 1), days, growth) for month, days, growth in in_2024]
     assert_same_rows(time_weighted_return(orders, quotes), [(1, date(2023, 12, 1), 2, 1.0), *expected])
+
+
+def test_daily_trades_and_running_holdings_share_one_shuffle(spark, plan, monkeypatch):
+    monkeypatch.setattr(paths, "checkpoint", lambda rows: rows)
+    text = plan(daily_portfolio_value(table(spark, "trade_orders", [{}]), table(spark, "quotes", [{}])))
+    assert set(re.findall(r"Exchange hashpartitioning\((account_id.*), \d+\)", text)) == {"account_id, instrument"}
+
+
+def test_values_count_repeated_fills_corrected_closes_and_positions_without_a_price(spark):
+    orders = [*[order(0, row_id=77)] * 2, order(0, instrument=None), order(1, instrument="ABROAD")]
+    orders += [order(0, account_id=None, submission_time=None)]
+    quotes = [quote(0, 99.0), *[quote(0, 2.0, quote_id=77)] * 2, quote(2, 3.0), quote(2, None)]
+    quotes += [quote(3, 5.0, instrument=None), quote(3, 5.0, quote_date=None)]
+    third = JANUARY + timedelta(2)
+    assert_same_rows(
+        daily_portfolio_value(table(spark, "trade_orders", orders), table(spark, "quotes", quotes)),
+        [(1, JANUARY, 1, 0, 40.0), (1, third, 2, 1, 60.0), (None, JANUARY, 1, 0, 20.0), (None, third, 1, 0, 30.0)],
+    )

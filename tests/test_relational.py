@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from lotwise.relational import clustering
 from lotwise.relational.joins import as_of_join, interval_join, salted_join
 from lotwise.relational.ordered import GROUP_ROWS_SETTING, OrderedGroups, running_max, running_min, running_sum
 from lotwise.relational.pairs import candidate_pairs
@@ -116,3 +117,14 @@ def test_a_crowded_signature_gives_each_pair_once_across_its_tiles(spark):
     rows = spark.createDataFrame(entries, "item int, signature int, summary int")
     pairs = candidate_pairs(rows, lambda one, other: one == other, tile_rows=6)
     assert_same_rows(pairs, [(one, other) for one, other in combinations(range(40), 2) if one % 3 == other % 3])
+
+
+def test_clustering_adds_tasks_with_the_rows_and_leaves_repeats_and_hot_keys_to_be_combined(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_ROWS_PER_TASK", 100)
+    even = [(key or None, day) for key in range(100) for day in range(10)]
+    dealt = clustering.clustered(spark.createDataFrame(even, "key int, day int"), ["key"], "day")
+    assert dealt.rdd.getNumPartitions() == 10
+    assert_same_rows(dealt, even)
+    for odd in ([], even[:100] * 4, even + [(None, 1)] * 500):
+        rows = spark.createDataFrame(odd, "key int, day int")
+        assert clustering.clustered(rows, ["key"], "day") is rows
