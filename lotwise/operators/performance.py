portfolio_value_at_risk: shuffle only each account's worst days

Symptom: The query shuffled about six times the size of its input tables.
Evidence: On 0.08 GB it wrote and read 486 MB. Joining positions to returns took 267 MB, which the shared valuation step now reduces. Every account's loss on every day took another 131 MB, though only the worst twentieth is used.
Fix: The task that sums an account's losses for a period passes on only as many of the worst as the whole result needs (26 MB). The worst days overall are always among these, so the result is exact.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 970 -> 776 s, shuffle 8.53 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 254 -> 188 MB; at 6 GB of input CPU 3734 -> 3524 s, shuffle 64.70 -> 35.22 GB, spill 4.76 -> 5.83 GB, read 1.89 -> 1.89 GB, longest task 26 -> 37 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 796 -> 777 s, shuffle 8.14 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 256 -> 188 MB.

@@ -126,10 +126,14 @@ def portfolio_value_at_risk(orders: DataFrame, quotes: DataFrame, tail_percent:
 
     tail_days = max(1, math.ceil(calendar.length * tail_percent / 100))
     on_record = F.slice("totals", 1, calendar.length - F.col("block_start"))
+    worst = F.slice(F.reverse(F.sort_array(F.flatten(F.collect_list("losses")))), 1, tail_days)
+    # An account's worst days are among the worst of each tile, so only those are shuffled.
     tails = (
         gains.withColumn("losses", F.transform(on_record, lambda gain: 0.0 - _or_zero(gain)))
+        .groupBy("tile", "account_id")
+        .agg(worst.alias("losses"))
         .groupBy("account_id")
-        .agg(F.slice(F.reverse(F.sort_array(F.flatten(F.collect_list("losses")))), 1, tail_days).alias("tail"))
+        .agg(worst.alias("tail"))
     )
     return (
         positions.groupBy("account_id")

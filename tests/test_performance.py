@@ -94,3 +94,20 @@ def test_values_count_repeated_fills_corrected_closes_and_positions_without_a_pr
         daily_portfolio_value(table(spark, "trade_orders", orders), table(spark, "quotes", quotes)),
         [(1, JANUARY, 1, 0, 40.0), (1, third, 2, 1, 60.0), (None, JANUARY, 1, 0, 20.0), (None, third, 1, 0, 30.0)],
     )
+
+
+def test_losses_are_cut_to_the_worst_days_before_they_are_shuffled(spark, plan):
+    quotes = table(spark, "quotes", [quote(0, 10.0), quote(1, 9.0)])
+    text = plan(portfolio_value_at_risk(table(spark, "trade_orders", [{}]), quotes))
+    summing_task = text[: text.index("partial_sum(if")].rpartition("Exchange")[2]
+    assert "functions=[collect_list(losses" in summing_task
+
+
+def test_tied_worst_days_count_separately_whether_they_lie_together_or_apart(spark, monkeypatch):
+    monkeypatch.setattr(paths, "_BLOCKS_PER_TASK", 1)
+    falls = {"ALFA": {3: 4.0, 5: 4.0, 7: 4.0, 9: 6.0, 95: 7.0}, "BETA": {3: 4.0, 40: 4.0, 70: 4.0, 75: 6.0, 95: 7.0}}
+    quotes = [quote(day, lows.get(day, 8.0), instrument=name) for name, lows in falls.items() for day in range(101)]
+    orders = [order(0), order(0, instrument=None), *[order(0, account_id=2, instrument="BETA", row_id=77)] * 2]
+    orders += [order(0, account_id=None)]
+    risk = portfolio_value_at_risk(table(spark, "trade_orders", orders), table(spark, "quotes", quotes))
+    assert_same_rows(risk, [(1, 80.0, 10.0, 30.0), (2, 160.0, 20.0, 60.0), (None, 80.0, None, None)])
