money_weighted_return: drop short positions before the join again

Symptom: Reordering a shared step for time_weighted_return made this query shuffle a little more and use more memory in a task.
Evidence: It has no later window to gain from that order. The rise showed in the event log of a local run on skewed tables.
Fix: Only time_weighted_return runs its windows after the join to the listings. This query has its earlier order back.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1106 -> 1299 s, shuffle 8.83 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 256 -> 369 MB; at 6 GB of input CPU 4899 -> 5470 s, shuffle 55.43 -> 31.76 GB, spill 6.67 -> 6.90 GB, read 3.83 -> 3.83 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 806 -> 906 MB; with hot keys, at 1 GB of input CPU 1002 -> 1134 s, shuffle 7.55 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 290 -> 201 MB.

@@ -60,7 +60,7 @@ def time_weighted_return(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     def plus(values: Column | str, payments: str) -> Column:
         return F.zip_with(values, payments, lambda value, paid: _or_zero(value) + _or_zero(paid))
 
-    book = _measurable_book(orders, quotes, _step_in_monthly_blocks)
+    book = _measurable_book(orders, quotes, _step_in_monthly_blocks, by_position=True)
     months = (book.last_day.year - book.first_day.year) * 12 + book.last_day.month - book.first_day.month + 1
     month = F.add_months(month_start(F.lit(book.first_day)), (F.col("block_start") / BLOCK_STEPS).cast("int"))
     days = F.dayofmonth(F.least(F.last_day(month), F.lit(book.last_day)))
@@ -158,10 +158,13 @@ class _Book:
     last_day: date
 
 
-def _measurable_book(orders: DataFrame, quotes: DataFrame, step_of: Callable[[Column, Column], Column]) -> _Book:
+def _measurable_book(
+    orders: DataFrame, quotes: DataFrame, step_of: Callable[[Column, Column], Column], by_position: bool = False
+) -> _Book:
     """The positions that can be valued on every day: they have a close from the start and never end a day short.
 
-    `step_of` numbers the days in order, from a day and the first day of the quote history.
+    `step_of` numbers the days in order, from a day and the first day of the quote history. With `by_position` the
+    windows run after the join, so that further windows over a position need no shuffle.
     """
     first_day, last_day = usable_quotes(quotes).agg(F.min("quote_date"), F.max("quote_date")).first()
     if first_day is None:
@@ -173,6 +176,14 @@ def _measurable_book(orders: DataFrame, quotes: DataFrame, step_of: Callable[[Co
 
     so_far = Window.partitionBy(*POSITION).orderBy("step")
     all_days = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def never_short(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumns({"held": F.sum("shares").over(so_far), "is_last": F.lead("step").over(so_far).isNull()})
+            .withColumns({"least_held": F.min("held").over(all_days), "opened": F.min("step").over(all_days)})
+            .where(F.col("least_held") >= 0)
+        )
+
     trades = (
         priced_fills(orders)
         .where(submission_day() <= F.lit(last_day))
@@ -183,13 +194,11 @@ def _measurable_book(orders: DataFrame, quotes: DataFrame, step_of: Callable[[Co
             sum_where(is_sell(), traded_value() - F.col("commission")).alias("paid_out"),
         )
     )
-    # The windows come after the join, so that later steps over a position find its trades together and in order.
-    measurable = (
-        with_instrument_facts(trades, listings)
-        .withColumns({"held": F.sum("shares").over(so_far), "is_last": F.lead("step").over(so_far).isNull()})
-        .withColumns({"least_held": F.min("held").over(all_days), "opened": F.min("step").over(all_days)})
-        .where((F.col("least_held") >= 0) & (F.col("listed_from") <= F.col("opened")))
-    )
+    if by_position:
+        listed = never_short(with_instrument_facts(trades, listings))
+    else:
+        listed = with_instrument_facts(never_short(trades), listings)
+    measurable = listed.where(F.col("listed_from") <= F.col("opened"))
     return _Book(measurable.drop("least_held", "opened", "listed_from"), closes, first_day, last_day)
 
 
